@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from retail_marts.operators import checks, metrics, staging
+from retail_marts.operators import analytics, checks, metrics, staging
 from retail_marts.sources.raw import RawTables
 
 
@@ -84,3 +84,89 @@ def table_counts(spark: SparkSession, folder: str) -> DataFrame:
     raw = _raw(spark, folder)
     return checks.table_counts({name: raw.table(name) for name in
                                 ("raw_customers", "raw_stores", "raw_products", "raw_sales")})
+
+
+# ---- sales analytics ---------------------------------------------------------
+
+
+def daily_store_revenue(spark: SparkSession, folder: str) -> DataFrame:
+    return analytics.daily_store_revenue(_raw(spark, folder).sales)
+
+
+def store_rolling_7day_revenue(spark: SparkSession, folder: str) -> DataFrame:
+    return analytics.store_rolling_7day_revenue(_raw(spark, folder).sales)
+
+
+def month_over_month_store_growth(spark: SparkSession, folder: str) -> DataFrame:
+    return analytics.month_over_month_store_growth(_raw(spark, folder).sales)
+
+
+def basket_size_stats(spark: SparkSession, folder: str) -> DataFrame:
+    return analytics.basket_size_stats(_raw(spark, folder).sales)
+
+
+def weekday_revenue_profile(spark: SparkSession, folder: str) -> DataFrame:
+    return analytics.weekday_revenue_profile(_raw(spark, folder).sales)
+
+
+def monthly_category_revenue_rollup(spark: SparkSession, folder: str) -> DataFrame:
+    raw = _raw(spark, folder)
+    return analytics.monthly_category_revenue_rollup(raw.sales, raw.products)
+
+
+def return_rate_by_category(spark: SparkSession, folder: str) -> DataFrame:
+    raw = _raw(spark, folder)
+    return analytics.return_rate_by_category(raw.sales, raw.products)
+
+
+def top_products_per_category(spark: SparkSession, folder: str) -> DataFrame:
+    raw = _raw(spark, folder)
+    return analytics.top_products_per_category(raw.sales, raw.products)
+
+
+def product_revenue_rank(spark: SparkSession, folder: str) -> DataFrame:
+    raw = _raw(spark, folder)
+    return analytics.product_revenue_rank(raw.sales, raw.products)
+
+
+def customer_category_mix(spark: SparkSession, folder: str) -> DataFrame:
+    raw = _raw(spark, folder)
+    return analytics.customer_category_mix(raw.sales, raw.products)
+
+
+def store_type_location_cube(spark: SparkSession, folder: str) -> DataFrame:
+    raw = _raw(spark, folder)
+    return analytics.store_type_location_cube(raw.sales, raw.stores)
+
+
+def store_location_share(spark: SparkSession, folder: str) -> DataFrame:
+    raw = _raw(spark, folder)
+    return analytics.store_location_share(raw.sales, raw.stores)
+
+
+def customer_rfm_scores(spark: SparkSession, folder: str) -> DataFrame:
+    return analytics.customer_rfm_scores(_raw(spark, folder).sales)
+
+
+def customer_cohort_retention(spark: SparkSession, folder: str) -> DataFrame:
+    return analytics.customer_cohort_retention(_raw(spark, folder).sales)
+
+
+def new_vs_returning_monthly(spark: SparkSession, folder: str) -> DataFrame:
+    return analytics.new_vs_returning_monthly(_raw(spark, folder).sales)
+
+
+def customer_purchase_gaps(spark: SparkSession, folder: str) -> DataFrame:
+    return analytics.customer_purchase_gaps(_raw(spark, folder).sales)
+
+
+def running_customer_value(spark: SparkSession, folder: str) -> DataFrame:
+    return analytics.running_customer_value(_raw(spark, folder).sales)
+
+
+def customer_first_store(spark: SparkSession, folder: str) -> DataFrame:
+    return analytics.customer_first_store(_raw(spark, folder).sales)
+
+
+def pareto_customers(spark: SparkSession, folder: str) -> DataFrame:
+    return analytics.pareto_customers(_raw(spark, folder).sales)
