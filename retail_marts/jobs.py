@@ -11,8 +11,14 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from retail_marts.operators import analytics, checks, metrics, staging
+import os
+
+from retail_marts import schemas
+from retail_marts.operators import analytics, checks, metrics, quality, staging
+from retail_marts.plans import quality_tables, warehouse
+from retail_marts.session import checkpoint_root, work_folder
 from retail_marts.sources.raw import RawTables
+from retail_marts.sources.sinks import parquet_export as export_tables
 
 
 def _raw(spark: SparkSession, folder: str) -> RawTables:
@@ -170,3 +176,90 @@ def customer_first_store(spark: SparkSession, folder: str) -> DataFrame:
 
 def pareto_customers(spark: SparkSession, folder: str) -> DataFrame:
     return analytics.pareto_customers(_raw(spark, folder).sales)
+
+
+# ---- data quality --------------------------------------------------------------
+
+
+def sales_dedup(spark: SparkSession, folder: str) -> DataFrame:
+    """Writes the deduplicated lines as a table and returns it as read back."""
+    path = os.path.join(work_folder(spark, "sales_dedup"), "clean_sales")
+    return quality_tables.write_deduplicated_sales(_raw(spark, folder).sales, path)
+
+
+def sales_quarantine(spark: SparkSession, folder: str) -> DataFrame:
+    """Writes clean and quarantined lines; returns the quarantined ones."""
+    raw = _raw(spark, folder)
+    path = os.path.join(work_folder(spark, "sales_quarantine"), "routed_sales")
+    _, quarantined = quality_tables.write_quarantine(
+        raw.sales, raw.customers, raw.stores, raw.products, path
+    )
+    return quarantined
+
+
+def orphan_key_report(spark: SparkSession, folder: str) -> DataFrame:
+    raw = _raw(spark, folder)
+    return quality.orphan_key_report(raw.sales, raw.customers, raw.stores, raw.products)
+
+
+def amount_consistency_check(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.amount_consistency_check(_raw(spark, folder).sales)
+
+
+def price_deviation_audit(spark: SparkSession, folder: str) -> DataFrame:
+    raw = _raw(spark, folder)
+    return quality.price_deviation_audit(raw.sales, raw.products)
+
+
+def late_arrival_report(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.late_arrival_report(_raw(spark, folder).sales)
+
+
+def column_profile(spark: SparkSession, folder: str) -> DataFrame:
+    raw = _raw(spark, folder)
+    return quality.column_profile({name: raw.table(name) for name in quality.PROFILED_TABLES})
+
+
+def email_normalized_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.email_normalized_duplicates(_raw(spark, folder).customers)
+
+
+def customers_without_purchases(spark: SparkSession, folder: str) -> DataFrame:
+    raw = _raw(spark, folder)
+    return quality.customers_without_purchases(raw.customers, raw.sales)
+
+
+def products_never_sold(spark: SparkSession, folder: str) -> DataFrame:
+    raw = _raw(spark, folder)
+    return quality.products_never_sold(raw.products, raw.sales)
+
+
+# ---- warehouse build ------------------------------------------------------------
+
+
+def _warehouse_root(spark: SparkSession) -> str:
+    return os.path.join(checkpoint_root(spark), "retail_marts", "warehouse")
+
+
+def load_raw_tables(spark: SparkSession, folder: str) -> DataFrame:
+    """Loads the raw files into catalog tables raw.*; reports rows and current rows."""
+    return warehouse.load_raw_tables(spark, folder, _warehouse_root(spark))
+
+
+def publish_models(spark: SparkSession, folder: str) -> DataFrame:
+    """Loads the raw tables from ``folder``, then publishes the seven views."""
+    warehouse.load_raw_tables(spark, folder, _warehouse_root(spark))
+    return warehouse.publish_models(spark)
+
+
+def warehouse_refresh(spark: SparkSession, folder: str) -> DataFrame:
+    """Loads the raw tables from ``folder``, publishes the views and runs the checks."""
+    warehouse.load_raw_tables(spark, folder, _warehouse_root(spark))
+    return warehouse.warehouse_refresh(spark)
+
+
+def parquet_export(spark: SparkSession, folder: str) -> DataFrame:
+    """Exports the four raw tables, conformed to their schemas, to a fresh folder."""
+    raw = _raw(spark, folder)
+    out = work_folder(spark, "parquet_export")
+    return export_tables({name: raw.typed(name) for name in schemas.RAW_TABLES}, out)
