@@ -14,11 +14,12 @@ from pyspark.sql import DataFrame, SparkSession
 import os
 
 from retail_marts import schemas
-from retail_marts.operators import analytics, checks, metrics, quality, staging
+from retail_marts.operators import analytics, checks, metrics, quality, scd2, staging
 from retail_marts.plans import quality_tables, warehouse
 from retail_marts.session import checkpoint_root, work_folder
 from retail_marts.sources.raw import RawTables
 from retail_marts.sources.sinks import parquet_export as export_tables
+from retail_marts.sources.sinks import raw_table_replace
 
 
 def _raw(spark: SparkSession, folder: str) -> RawTables:
@@ -263,3 +264,50 @@ def parquet_export(spark: SparkSession, folder: str) -> DataFrame:
     raw = _raw(spark, folder)
     out = work_folder(spark, "parquet_export")
     return export_tables({name: raw.typed(name) for name in schemas.RAW_TABLES}, out)
+
+
+# ---- type 2 history ---------------------------------------------------------------
+
+
+def current_customers_dedup(spark: SparkSession, folder: str) -> DataFrame:
+    return scd2.current_customers_dedup(_raw(spark, folder).customers)
+
+
+def customer_dimension_as_of(spark: SparkSession, folder: str) -> DataFrame:
+    return scd2.customer_dimension_as_of(_raw(spark, folder).customers)
+
+
+def point_in_time_sales(spark: SparkSession, folder: str) -> DataFrame:
+    raw = _raw(spark, folder)
+    return scd2.point_in_time_sales(raw.sales, raw.customers, raw.stores)
+
+
+def tier_revenue_at_sale(spark: SparkSession, folder: str) -> DataFrame:
+    raw = _raw(spark, folder)
+    return scd2.tier_revenue_at_sale(raw.sales, raw.customers)
+
+
+def customer_tier_transitions(spark: SparkSession, folder: str) -> DataFrame:
+    return scd2.customer_tier_transitions(_raw(spark, folder).customers)
+
+
+def store_change_history(spark: SparkSession, folder: str) -> DataFrame:
+    return scd2.store_change_history(_raw(spark, folder).stores)
+
+
+def scd2_integrity_check(spark: SparkSession, folder: str) -> DataFrame:
+    raw = _raw(spark, folder)
+    return scd2.scd2_integrity_check(raw.customers, raw.stores)
+
+
+def latest_customer_update(spark: SparkSession, folder: str) -> DataFrame:
+    return scd2.latest_customer_update(_raw(spark, folder).customer_updates)
+
+
+def scd2_customer_merge(spark: SparkSession, folder: str) -> DataFrame:
+    """Merges the change feed into the customer history and stores the result as a
+    new version of table ``warehouse.customers_history``; returns that version."""
+    raw = _raw(spark, folder)
+    merged = scd2.scd2_customer_merge(raw.customers, raw.customer_updates)
+    raw_table_replace(merged, "customers_history", _warehouse_root(spark), "warehouse")
+    return spark.table("warehouse.customers_history")

@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from retail_marts.functions.dates import iso_weekday, month_start, months_between_starts
 from retail_marts.functions.money import as_money, money_sum, money_total
 from retail_marts.operators.ordering import dense_rank_all, rank_all, running_totals
-from retail_marts.operators.staging import current_rows
+from retail_marts.operators.scd2 import latest_current_attributes
 from retail_marts.sources.raw import nonnull
 
 AS_OF = dt.date(2024, 12, 31)
@@ -46,19 +46,6 @@ def _dbl(c: str | Column) -> Column:
     return (F.col(c) if isinstance(c, str) else c).cast("double")
 
 
-def latest_current_attributes(dim: DataFrame, key: str, ranked: list[str], carried: list[str]) -> DataFrame:
-    """One row per key from its current rows: the latest ``valid_from`` wins, then
-    the greater value of each ``ranked`` column in turn (NULL lowest).
-
-    ``max_by`` over a struct key is an ordinary aggregate, so it is combined
-    map-side and never gathers all rows of a key in one place.
-    """
-    order = F.struct(F.col("valid_from"), *[F.col(c) for c in ranked], *[F.col(c) for c in carried])
-    value = F.struct(*[F.col(c) for c in ranked + carried])
-    picked = current_rows(dim).groupBy(key).agg(F.max_by(value, order).alias("_v"))
-    return picked.select(key, *[F.col(f"_v.{c}").alias(c) for c in ranked + carried])
-
-
 # ---- per store and day ---------------------------------------------------
 
 
