@@ -15,7 +15,8 @@ import os
 
 from retail_marts import schemas
 from retail_marts.operators import analytics, checks, metrics, quality, scd2, staging
-from retail_marts.plans import quality_tables, warehouse
+from retail_marts.plans import incremental, quality_tables, warehouse
+from retail_marts.streaming import customer_updates, sales_stream
 from retail_marts.session import checkpoint_root, work_folder
 from retail_marts.sources.raw import RawTables
 from retail_marts.sources.sinks import parquet_export as export_tables
@@ -311,3 +312,49 @@ def scd2_customer_merge(spark: SparkSession, folder: str) -> DataFrame:
     merged = scd2.scd2_customer_merge(raw.customers, raw.customer_updates)
     raw_table_replace(merged, "customers_history", _warehouse_root(spark), "warehouse")
     return spark.table("warehouse.customers_history")
+
+
+# ---- streams and incremental tables -----------------------------------------------
+
+
+def streaming_sales_ingest(spark: SparkSession, folder: str) -> DataFrame:
+    """Streams the sales file into a clean table, dropping re-deliveries; returns the table."""
+    root = work_folder(spark, "streaming_sales_ingest")
+    table = os.path.join(root, "clean_sales")
+    stream = sales_stream.read_sales_stream(spark, folder, "raw_sales.parquet")
+    sales_stream.start_sales_ingest(stream, table, os.path.join(root, "checkpoint")).awaitTermination()
+    return spark.read.schema(schemas.SALES_DELIVERED).parquet(table)
+
+
+def streaming_store_daily_revenue(spark: SparkSession, folder: str) -> DataFrame:
+    """Streams the sales file into live store-day revenue; returns every store-day's total."""
+    root = work_folder(spark, "streaming_store_daily_revenue")
+    job = sales_stream.StoreDailyRevenue(spark, root)
+    stream = sales_stream.read_sales_stream(spark, folder, "raw_sales.parquet")
+    sales_stream.start_store_daily_revenue(stream, job, os.path.join(root, "checkpoint")).awaitTermination()
+    return job.result()
+
+
+def streaming_customer_updates_merge(spark: SparkSession, folder: str) -> DataFrame:
+    """Streams the change feed into the customer history; returns the final history."""
+    root = work_folder(spark, "streaming_customer_updates_merge")
+    job = customer_updates.CustomerHistoryMerge(spark, _raw(spark, folder).customers, os.path.join(root, "state"))
+    stream = customer_updates.read_updates_stream(spark, folder, "raw_customer_updates.parquet")
+    customer_updates.start_customer_history_merge(stream, job, os.path.join(root, "checkpoint")).awaitTermination()
+    return job.result()
+
+
+def incremental_customer_metrics(spark: SparkSession, folder: str) -> DataFrame:
+    """Maintains customer_metrics month of arrivals by month; returns the final table."""
+    raw = _raw(spark, folder)
+    job = incremental.IncrementalCustomerMetrics(spark, work_folder(spark, "incremental_customer_metrics"), raw.customers)
+    job.run(raw.sales, incremental.batch_bounds(raw.sales, "month"))
+    return job.result()
+
+
+def incremental_daily_revenue_upsert(spark: SparkSession, folder: str) -> DataFrame:
+    """Merges each month of arrivals into store-by-day revenue; returns the final table."""
+    raw = _raw(spark, folder)
+    job = incremental.IncrementalDailyRevenue(spark, work_folder(spark, "incremental_daily_revenue_upsert"))
+    job.run(raw.sales, incremental.batch_bounds(raw.sales, "month"))
+    return job.result()
