@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 import os
 
 from retail_marts import schemas
-from retail_marts.operators import analytics, checks, metrics, quality, scd2, staging
+from retail_marts.operators import analytics, builders, checks, metrics, quality, scd2, staging
 from retail_marts.plans import incremental, quality_tables, warehouse
 from retail_marts.streaming import customer_updates, sales_stream
 from retail_marts.session import checkpoint_root, work_folder
@@ -358,3 +358,40 @@ def incremental_daily_revenue_upsert(spark: SparkSession, folder: str) -> DataFr
     job = incremental.IncrementalDailyRevenue(spark, work_folder(spark, "incremental_daily_revenue_upsert"))
     job.run(raw.sales, incremental.batch_bounds(raw.sales, "month"))
     return job.result()
+
+
+# ---- builders and pricing ----------------------------------------------------------
+
+
+def price_lookup(spark: SparkSession, folder: str) -> DataFrame:
+    """Fails, as it should, when any line's product is missing from the catalog."""
+    raw = _raw(spark, folder)
+    return builders.price_lookup(raw.sales, raw.products)
+
+
+def price_sales(spark: SparkSession, folder: str) -> DataFrame:
+    raw = _raw(spark, folder)
+    return builders.price_sales(raw.sales, raw.products)
+
+
+def assign_foreign_keys(spark: SparkSession, folder: str) -> DataFrame:
+    raw = _raw(spark, folder)
+    return builders.assign_foreign_keys(raw.sales, raw.customers)
+
+
+def customer_history(spark: SparkSession, folder: str) -> DataFrame:
+    return builders.customer_history(_raw(spark, folder).customers)
+
+
+def store_history(spark: SparkSession, folder: str) -> DataFrame:
+    return builders.store_history(_raw(spark, folder).stores)
+
+
+def product_catalog(spark: SparkSession, folder: str) -> DataFrame:
+    return builders.product_catalog(_raw(spark, folder).products)
+
+
+def sales_fact(spark: SparkSession, folder: str) -> DataFrame:
+    """As many generated sales as raw_sales has lines, over the raw dimensions."""
+    raw = _raw(spark, folder)
+    return builders.sales_fact(raw.customers, raw.stores, raw.products, raw.sales.count())
