@@ -14,7 +14,18 @@ from pyspark.sql import DataFrame, SparkSession
 import os
 
 from retail_marts import schemas
-from retail_marts.operators import analytics, builders, checks, metrics, quality, scd2, staging
+from retail_marts.operators import (
+    analytics,
+    approx,
+    baskets,
+    builders,
+    checks,
+    identity,
+    metrics,
+    quality,
+    scd2,
+    staging,
+)
 from retail_marts.plans import incremental, quality_tables, warehouse
 from retail_marts.streaming import customer_updates, sales_stream
 from retail_marts.session import checkpoint_root, work_folder
@@ -395,3 +406,40 @@ def sales_fact(spark: SparkSession, folder: str) -> DataFrame:
     """As many generated sales as raw_sales has lines, over the raw dimensions."""
     raw = _raw(spark, folder)
     return builders.sales_fact(raw.customers, raw.stores, raw.products, raw.sales.count())
+
+
+# ---- baskets, sketches, samples and identities ----------------------------------------
+
+
+def product_pair_affinity(spark: SparkSession, folder: str) -> DataFrame:
+    return baskets.product_pair_affinity(_raw(spark, folder).sales)
+
+
+def frequent_itemsets(spark: SparkSession, folder: str) -> DataFrame:
+    return baskets.frequent_itemsets(_raw(spark, folder).sales)
+
+
+def association_rules(spark: SparkSession, folder: str) -> DataFrame:
+    return baskets.association_rules(_raw(spark, folder).sales)
+
+
+def approx_store_reach(spark: SparkSession, folder: str) -> DataFrame:
+    return approx.approx_store_reach(_raw(spark, folder).sales)
+
+
+def approx_amount_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+    raw = _raw(spark, folder)
+    return approx.approx_amount_quantiles(raw.sales, raw.products)
+
+
+def heavy_hitter_products(spark: SparkSession, folder: str) -> DataFrame:
+    return approx.heavy_hitter_products(_raw(spark, folder).sales)
+
+
+def stratified_sales_sample(spark: SparkSession, folder: str) -> DataFrame:
+    return approx.stratified_sales_sample(_raw(spark, folder).sales)
+
+
+def customer_identity_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    checkpoint_root(spark)
+    return identity.customer_identity_clusters(_raw(spark, folder).customers)
