@@ -19,13 +19,13 @@ Design rules followed throughout:
 from __future__ import annotations
 
 import datetime as dt
-from decimal import Decimal
+from fractions import Fraction
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from retail_marts.functions.dates import iso_weekday, month_start, months_between_starts
-from retail_marts.functions.money import as_money, money_sum, money_total
+from retail_marts.functions.money import cents_sum, from_cents, money_sum, money_total
 from retail_marts.operators.ordering import dense_rank_all, rank_all, running_totals
 from retail_marts.operators.scd2 import latest_current_attributes
 from retail_marts.sources.raw import nonnull
@@ -34,16 +34,17 @@ AS_OF = dt.date(2024, 12, 31)
 
 
 def _dec_sum(c: str = "amount") -> Column:
-    """Exact decimal sum of money, kept as a decimal for further arithmetic."""
-    return F.sum(as_money(c))
+    """Exact sum of money in whole cents, kept as an integer for further arithmetic."""
+    return cents_sum(c)
 
 
 def _dec0(c: Column) -> Column:
-    return F.coalesce(c, F.lit(0).cast("decimal(18,2)"))
+    return F.coalesce(c, F.lit(0).cast("long"))
 
 
 def _dbl(c: str | Column) -> Column:
-    return (F.col(c) if isinstance(c, str) else c).cast("double")
+    """A cents total as a money double."""
+    return from_cents(c)
 
 
 # ---- per store and day ---------------------------------------------------
@@ -326,10 +327,10 @@ def product_revenue_rank(sales: DataFrame, products: DataFrame) -> DataFrame:
         .join(revenue, "product_id", "left")
         .select("product_id", _dec0(F.col("_rev")).alias("_rev"))
     )
-    total = catalog.agg(F.sum("_rev")).first()[0] or Decimal(0)
+    total = catalog.agg(F.sum("_rev")).first()[0] or 0
     with_revenue = catalog.select("product_id", _dbl("_rev").alias("revenue"))
     ranked = dense_rank_all(with_revenue, "revenue", "revenue_rank", descending=True)
-    share = F.try_divide(F.col("revenue"), F.lit(float(total))) if total != 0 else F.lit(None)
+    share = F.try_divide(F.col("revenue"), _dbl(F.lit(total))) if total != 0 else F.lit(None)
     return ranked.select(
         "product_id",
         "revenue",
@@ -697,7 +698,7 @@ SELECT customer_id, first_sale_date, first_store_id, first_transaction_id FROM (
 """
 
 
-def pareto_customers(sales: DataFrame, share: str = "0.8") -> DataFrame:
+def pareto_customers(sales: DataFrame, share: Fraction = Fraction(4, 5)) -> DataFrame:
     """The fewest customers whose revenue reaches ``share`` of all customer revenue."""
     revenue = (
         sales.where(F.col("customer_id").isNotNull())
@@ -705,17 +706,18 @@ def pareto_customers(sales: DataFrame, share: str = "0.8") -> DataFrame:
         .agg(_dec0(_dec_sum()).alias("_rev"))
     )
     stats = revenue.agg(F.count(F.lit(1)).alias("n"), F.sum("_rev").alias("t")).first()
-    customers, total = stats["n"], stats["t"] if stats["t"] is not None else Decimal(0)
-    threshold = F.lit(total * Decimal(share)).cast("decimal(38,4)")
+    customers, total = stats["n"], stats["t"] or 0
     ordered = running_totals(
         revenue,
         [F.col("_rev").desc(), F.col("customer_id").asc()],
         {"_k": F.lit(1).cast("long"), "_cum": F.col("_rev")},
     )
-    top = ordered.where(F.col("_cum") >= threshold).agg(F.min("_k").alias("top_customers"))
+    # cum >= share * total, in whole cents and integers only.
+    reached = F.col("_cum") * F.lit(share.denominator) >= F.lit(total * share.numerator)
+    top = ordered.where(reached).agg(F.min("_k").alias("top_customers"))
     return top.select(
         F.lit(customers).cast("long").alias("customers"),
-        F.lit(float(total)).alias("total_revenue"),
+        _dbl(F.lit(total).cast("long")).alias("total_revenue"),
         F.col("top_customers").cast("long").alias("top_customers"),
         F.try_divide(F.col("top_customers").cast("double"), F.lit(float(customers))).alias("top_share"),
     )

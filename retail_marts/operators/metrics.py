@@ -28,12 +28,10 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from retail_marts.functions.money import MONEY_MEAN_SQL as _MONEY_MEAN
+from retail_marts.functions.money import MONEY_SUM_SQL as _MONEY_SUM
 from retail_marts.operators.staging import current_rows
 
-# Exact money sum (see retail_marts.functions.money) as SQL text.
-_MONEY_SUM = "CAST(sum(CAST(amount AS DECIMAL(18,2))) AS DOUBLE)"
-_MONEY_MEAN = f"try_divide({_MONEY_SUM}, CAST(count(amount) AS DOUBLE))"
-
 
 @dataclass(frozen=True)
 class Measure:

@@ -21,12 +21,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from retail_marts.functions.money import as_money
+from retail_marts.functions.money import cents_sum, from_cents
 from retail_marts.operators.metrics import CUSTOMER_METRICS
 from retail_marts.operators.staging import current_rows
 from retail_marts.sources.versioned import VersionedTables
 
-_DEC = T.DecimalType(28, 2)
+# Money partials are kept in whole cents.
+_DEC = T.LongType()
 
 
 def batch_bounds(sales: DataFrame, unit: str = "month") -> list[int]:
@@ -89,7 +90,7 @@ def _customer_basket_partials(lines: DataFrame) -> DataFrame:
         lines.where(F.col("customer_id").isNotNull())
         .groupBy("customer_id", "transaction_id")
         .agg(
-            F.sum(as_money("amount")).cast(_DEC).alias("amount_sum"),
+            cents_sum("amount").alias("amount_sum"),
             F.count("amount").alias("amount_count"),
             F.min("sale_date").alias("first_date"),
             F.max("sale_date").alias("last_date"),
@@ -122,7 +123,7 @@ class IncrementalCustomerMetrics(_BatchedJob):
             F.max("last_date").alias("last_purchase_date"),
         )
         j = members.join(totals, "customer_id", "left")
-        value = F.col("_sum").cast("double")
+        value = from_cents("_sum")
         return j.select(
             "customer_id", *CUSTOMER_METRICS.attributes,
             F.coalesce(F.col("total_purchases"), F.lit(0).cast("long")).alias("total_purchases"),
@@ -183,7 +184,7 @@ def _day_basket_partials(lines: DataFrame) -> DataFrame:
         .agg(
             F.count(F.lit(1)).alias("lines"),
             F.sum("quantity").alias("units"),
-            F.sum(as_money("amount")).cast(_DEC).alias("revenue"),
+            cents_sum("amount").alias("revenue"),
         )
     )
 
@@ -193,7 +194,7 @@ def _daily_from(baskets: DataFrame) -> DataFrame:
         F.sum("lines").alias("lines"),
         F.count(F.lit(1)).alias("transactions"),
         F.coalesce(F.sum("units"), F.lit(0).cast("long")).alias("units"),
-        F.coalesce(F.sum("revenue").cast("double"), F.lit(0.0)).alias("revenue"),
+        F.coalesce(from_cents(F.sum("revenue")), F.lit(0.0)).alias("revenue"),
     )
 
 

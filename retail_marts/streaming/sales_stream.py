@@ -30,7 +30,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from retail_marts import schemas
 from retail_marts.functions.dates import MICROS_PER_HOUR, day_start_micros
-from retail_marts.functions.money import as_money
+from retail_marts.functions.money import cents_sum, from_cents
 from retail_marts.sources.versioned import VersionedTables
 
 SALES_COLUMNS = schemas.column_names(schemas.SALES_DELIVERED)
@@ -67,7 +67,7 @@ OPEN_DAYS = T.StructType(
         T.StructField("store_id", T.LongType()),
         T.StructField("sale_date", T.DateType()),
         T.StructField("lines", T.LongType()),
-        T.StructField("revenue", T.DecimalType(28, 2)),
+        T.StructField("revenue", T.LongType()),  # whole cents
     ]
 )
 CLOSED_DAYS = OPEN_DAYS
@@ -105,7 +105,7 @@ class StoreDailyRevenue:
         if arrived is not None:
             watermark = arrived if watermark is None else max(watermark, arrived)
         new = lines.where(on_time).groupBy("store_id", "sale_date").agg(
-            F.count(F.lit(1)).alias("lines"), F.sum(as_money("amount")).alias("revenue")
+            F.count(F.lit(1)).alias("lines"), cents_sum("amount").alias("revenue")
         )
         totals = (
             open_days.unionByName(new.select([F.col(f.name).cast(f.dataType) for f in OPEN_DAYS.fields]))
@@ -128,13 +128,13 @@ class StoreDailyRevenue:
         """Closed days emitted so far plus the days still open, one row each."""
         last = self.tables.latest()
         if last is None:
-            return self.spark.createDataFrame([], OPEN_DAYS).withColumn("revenue", F.col("revenue").cast("double"))
+            return self.spark.createDataFrame([], OPEN_DAYS).withColumn("revenue", from_cents("revenue"))
         emitted = self.tables.read_all("closed_days", CLOSED_DAYS, last)
         still_open = self.tables.read("open_days", last, OPEN_DAYS)
         both = emitted.unionByName(still_open)
         return both.groupBy("store_id", "sale_date").agg(
             F.sum("lines").alias("lines"),
-            F.coalesce(F.sum("revenue").cast("double"), F.lit(0.0)).alias("revenue"),
+            F.coalesce(from_cents(F.sum("revenue")), F.lit(0.0)).alias("revenue"),
         )
 
     def late_lines(self) -> DataFrame:
