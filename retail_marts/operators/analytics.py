@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 
 from retail_marts.functions.dates import iso_weekday, month_start, months_between_starts
 from retail_marts.functions.money import cents_sum, from_cents, money_sum, money_total
-from retail_marts.operators.ordering import dense_rank_all, rank_all, running_totals
+from retail_marts.operators.ordering import dense_rank_all, quantile_bucket, running_totals
 from retail_marts.operators.scd2 import latest_current_attributes
 from retail_marts.sources.raw import nonnull
 
@@ -476,24 +476,27 @@ def customer_rfm_scores(sales: DataFrame, as_of: dt.date = AS_OF) -> DataFrame:
     """Recency, frequency and monetary scores 1..5 (5 best) for every buying customer.
 
     A score is ``1 + floor(5 * (r - 1) / n)`` where ``r - 1`` counts the
-    customers strictly worse on that measure; ties share a score.
+    customers strictly worse on that measure; ties share a score. The
+    per-customer measures are checkpointed once, then each score is a
+    comparison with that measure's four exact cut points.
     """
-    base = _buyer_lines(sales).groupBy("customer_id").agg(
-        F.datediff(F.lit(as_of), F.max("sale_date")).alias("recency_days"),
-        F.count_distinct("transaction_id").alias("frequency"),
-        money_total("amount").alias("monetary"),
+    base = (
+        _buyer_lines(sales)
+        .groupBy("customer_id")
+        .agg(
+            F.datediff(F.lit(as_of), F.max("sale_date")).alias("recency_days"),
+            F.count_distinct("transaction_id").alias("frequency"),
+            money_total("amount").alias("monetary"),
+        )
+        .checkpoint()
     )
     n = base.count()
-    scored = rank_all(base, "recency_days", "_r", descending=True)
-    scored = rank_all(scored, "frequency", "_f")
-    scored = rank_all(scored, "monetary", "_m")
-
-    def score(r: str) -> Column:
-        return (F.floor(F.lit(5) * (F.col(r) - 1) / F.lit(max(n, 1))) + 1).cast("int")
-
-    out = scored.select(
+    r = quantile_bucket(base, "recency_days", 5, n, higher_is_better=False)
+    f = quantile_bucket(base, "frequency", 5, n)
+    m = quantile_bucket(base, "monetary", 5, n)
+    out = base.select(
         "customer_id", "recency_days", "frequency", "monetary",
-        score("_r").alias("r_score"), score("_f").alias("f_score"), score("_m").alias("m_score"),
+        r.alias("r_score"), f.alias("f_score"), m.alias("m_score"),
     )
     return out.withColumn("rfm", F.concat_ws("", "r_score", "f_score", "m_score"))
 

@@ -88,3 +88,31 @@ def rank_all(df: DataFrame, value: str, out: str, descending: bool = False) -> D
 def dense_rank_all(df: DataFrame, value: str, out: str, descending: bool = False) -> DataFrame:
     """Add ``out`` = the position of ``value`` among the distinct values, from 1."""
     return _value_ranks(df, value, descending, dense=True, out=out)
+
+
+def quantile_bucket(
+    df: DataFrame, value: str, buckets: int, n: int, higher_is_better: bool = True
+) -> Column:
+    """An expression giving ``1 + floor(buckets * w / n)`` for each row, where ``w``
+    counts the ``n`` rows whose ``value`` is strictly worse (lower when higher is
+    better, else higher); equal values share a bucket.
+
+    The bucket only changes at ``buckets - 1`` cut points, found exactly from
+    the running counts over the distinct values; just those cut points reach
+    the driver, and rows are bucketed by comparing with them, without a join.
+    """
+    hist = df.groupBy(value).agg(F.count(F.lit(1)).alias("_n"))
+    order = [F.col(value).asc_nulls_first() if higher_is_better else F.col(value).desc_nulls_last()]
+    cum = running_total(hist, order, F.col("_n"), "_upto").withColumn("_worse", F.col("_upto") - F.col("_n"))
+    pick = F.min if higher_is_better else F.max
+    cuts = cum.agg(
+        *[pick(F.when(F.col("_worse") * buckets >= F.lit(s * n), F.col(value))).alias(f"_c{s}") for s in range(1, buckets)]
+    ).first()
+    bucket = F.lit(1)
+    for s in range(1, buckets):
+        cut = cuts[f"_c{s}"]
+        if cut is None:
+            continue
+        reached = F.col(value) >= F.lit(cut) if higher_is_better else F.col(value) <= F.lit(cut)
+        bucket = bucket + reached.cast("int")
+    return bucket.cast("int")
