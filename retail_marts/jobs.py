@@ -22,6 +22,7 @@ from retail_marts.operators import (
     checks,
     identity,
     metrics,
+    predictive,
     quality,
     scd2,
     staging,
@@ -444,3 +445,30 @@ def stratified_sales_sample(spark: SparkSession, folder: str) -> DataFrame:
 def customer_identity_clusters(spark: SparkSession, folder: str) -> DataFrame:
     checkpoint_root(spark)
     return identity.customer_identity_clusters(_raw(spark, folder).customers)
+
+
+# ---- predictive jobs ------------------------------------------------------------------
+
+
+def customer_segments(spark: SparkSession, folder: str) -> DataFrame:
+    raw = _raw(spark, folder)
+    return predictive.customer_segments(raw.sales, raw.customers)
+
+
+def product_recommendations(spark: SparkSession, folder: str) -> DataFrame:
+    raw = _raw(spark, folder)
+    return predictive.product_recommendations(raw.sales, raw.products)
+
+
+def weekly_demand_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    return predictive.weekly_demand_forecast(_raw(spark, folder).sales)
+
+
+def churn_propensity(spark: SparkSession, folder: str) -> DataFrame:
+    raw = _raw(spark, folder)
+    return predictive.churn_propensity(raw.sales, raw.customers)
+
+
+def clv_prediction(spark: SparkSession, folder: str) -> DataFrame:
+    raw = _raw(spark, folder)
+    return predictive.clv_prediction(raw.sales, raw.customers)
