@@ -46,15 +46,18 @@ class _BatchedJob:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.tables = VersionedTables(spark, root)
+        self._state: tuple[int | None, int] | None = None
 
     def high_water(self) -> tuple[int | None, int]:
-        v = self.tables.latest()
-        if v is None:
-            return None, -1
-        return v, int(self.tables.meta(v)["high_water"])
+        """(last committed version, its upper loaded_at bound), read once per run."""
+        if self._state is None:
+            v = self.tables.latest()
+            self._state = (None, -1) if v is None else (v, int(self.tables.meta(v)["high_water"]))
+        return self._state
 
     def run(self, sales: DataFrame, bounds: list[int]) -> None:
         """Apply every batch whose upper bound is above the recorded one, in order."""
+        self._state = None
         for upper in bounds:
             self.apply_batch(sales, upper)
 
@@ -64,7 +67,9 @@ class _BatchedJob:
             return False
         us = F.unix_micros("loaded_at")
         batch = sales.where((us >= F.lit(lower)) & (us < F.lit(upper))) if lower >= 0 else sales.where(us < F.lit(upper))
-        self._merge(batch, version, 0 if version is None else version + 1, upper)
+        new_version = 0 if version is None else version + 1
+        self._merge(batch, version, new_version, upper)
+        self._state = (new_version, upper)
         return True
 
     def _merge(self, batch: DataFrame, version: int | None, new_version: int, upper: int) -> None:
