@@ -1,0 +1,43 @@
+"""Join helpers.
+
+Spark broadcasts a join side on its own only when it can estimate the side as
+small before running it. A side derived from a large input through
+aggregations (a dimension's validity segments, for example) is often
+estimated far above its real size, so Spark shuffles the big side instead.
+``broadcast_if_small`` measures a materialised side and broadcasts it only when
+the measured size is under the session's broadcast threshold; otherwise the
+join stays a shuffle join.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+_DEFAULT_THRESHOLD = 10 * 1024 * 1024
+# Bytes per value used to size a row; strings are counted at a typical 20 bytes.
+_WIDTHS = {T.BooleanType: 1, T.IntegerType: 4, T.DateType: 4, T.LongType: 8, T.DoubleType: 8,
+           T.TimestampType: 8, T.StringType: 20}
+
+
+def _threshold(df: DataFrame) -> int:
+    raw = df.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold", str(_DEFAULT_THRESHOLD))
+    raw = raw.strip().lower()
+    units = {"b": 1, "k": 1024, "kb": 1024, "m": 1024**2, "mb": 1024**2, "g": 1024**3, "gb": 1024**3}
+    for suffix in sorted(units, key=len, reverse=True):
+        if raw.endswith(suffix):
+            return int(float(raw[: -len(suffix)]) * units[suffix])
+    return int(raw)
+
+
+def broadcast_if_small(df: DataFrame) -> DataFrame:
+    """``df`` marked for broadcast when rows times row width is under the threshold.
+
+    ``df`` should be materialised (checkpointed), so counting it is cheap.
+    """
+    limit = _threshold(df)
+    if limit <= 0:
+        return df
+    width = sum(_WIDTHS.get(type(f.dataType), 16) for f in df.schema.fields) + 8
+    return F.broadcast(df) if df.count() * width <= limit else df

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from retail_marts.functions.dates import month_start, utc_day
 from retail_marts.functions.money import money_total
 from retail_marts.functions.text import normalized_code
+from retail_marts.operators.joins import broadcast_if_small
 from retail_marts.operators.staging import current_rows
 
 FAR_FUTURE = dt.date(9999, 12, 31)
@@ -110,9 +111,17 @@ def in_force_segments(dim: DataFrame, key: str, attribute: str) -> DataFrame:
 def attach_in_force(
     lines: DataFrame, dim: DataFrame, key: str, attribute: str, out: str, day: str = "sale_date"
 ) -> DataFrame:
-    """Add ``out``: the attribute of ``key``'s version in force on ``day`` (NULL if none)."""
-    seg = in_force_segments(dim, key, attribute).select(
-        F.col(key).alias("_k"), "seg_start", "seg_end", F.col(attribute).alias(out)
+    """Add ``out``: the attribute of ``key``'s version in force on ``day`` (NULL if none).
+
+    The segments are checkpointed first (a dimension-sized write to the shared
+    checkpoint folder) and measured: they are broadcast when under the
+    broadcast threshold, so the lines are not shuffled, and joined by a
+    shuffle on the key otherwise.
+    """
+    seg = broadcast_if_small(
+        in_force_segments(dim, key, attribute)
+        .select(F.col(key).alias("_k"), "seg_start", "seg_end", F.col(attribute).alias(out))
+        .checkpoint()
     )
     cond = (
         (lines[key] == seg["_k"])
