@@ -11,13 +11,14 @@ from __future__ import annotations
 
 from decimal import Decimal
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from retail_marts import schemas
 from retail_marts.functions.dates import MICROS_PER_HOUR, hours_after_day_start, day_start_micros
 from retail_marts.functions.money import as_money, line_amount, round_cents
 from retail_marts.functions.text import normalized_email
+from retail_marts.operators.joins import broadcast_if_small
 from retail_marts.operators.staging import current_rows
 
 SALES_COLUMNS = schemas.column_names(schemas.SALES_DELIVERED)
@@ -39,7 +40,8 @@ SALES_DEDUP_SQL = "SELECT DISTINCT * FROM raw_sales"
 
 
 def _known_keys(dim: DataFrame, key: str, flag: str) -> DataFrame:
-    return dim.select(key).distinct().withColumn(flag, F.lit(True))
+    """The dimension's distinct keys, materialised and broadcast when small."""
+    return broadcast_if_small(dim.select(key).distinct().withColumn(flag, F.lit(True)).checkpoint())
 
 
 def sales_validation(
@@ -51,11 +53,14 @@ def sales_validation(
     missing_measure, zero_quantity, amount_mismatch, repeated. A NULL customer
     (walk-in sale) and a negative quantity (a return) are valid. ``repeated``
     marks every copy of an exactly repeated line but one.
+
+    Copies are counted with a hash aggregate over the whole row and expanded
+    back to one row per copy, numbered from 1; dimension keys are looked up in
+    their distinct key sets.
     """
-    copy_no = F.row_number().over(Window.partitionBy(*SALES_COLUMNS).orderBy(F.lit(1)))
+    copies = sales.groupBy(*SALES_COLUMNS).agg(F.count(F.lit(1)).alias("_n"))
     lines = (
-        sales.select(*SALES_COLUMNS)
-        .withColumn("_copy", copy_no)
+        copies.select(*SALES_COLUMNS, F.explode(F.sequence(F.lit(1), F.col("_n").cast("int"))).alias("_copy"))
         .join(_known_keys(customers, "customer_id", "_c"), "customer_id", "left")
         .join(_known_keys(stores, "store_id", "_s"), "store_id", "left")
         .join(_known_keys(products, "product_id", "_p"), "product_id", "left")
