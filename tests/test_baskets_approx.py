@@ -157,3 +157,12 @@ def test_identity_clusters_match_union_find(spark, odd_dir):
     expected = {cid: (min(g), len(g)) for g in groups.values() if len(g) >= 2 for cid in g}
     got = {r["customer_id"]: (r["cluster_id"], r["cluster_size"]) for r in jobs.customer_identity_clusters(spark, odd_dir).collect()}
     assert got == expected
+
+
+@pytest.mark.parametrize("limit", [1, 3])
+def test_pair_affinity_with_large_baskets_is_exact(spark, odd_dir, limit):
+    # A low size limit sends most baskets down the large-basket path.
+    from retail_marts.sources.raw import RawTables
+
+    sales = RawTables(spark, odd_dir).sales
+    assert_same_rows(baskets.product_pair_affinity(sales, large_basket=limit), baskets.PRODUCT_PAIR_AFFINITY_SQL, odd_dir)
