@@ -51,6 +51,8 @@ def pair_counts(items: DataFrame, large_basket: int = 64) -> DataFrame:
         .groupBy("product_a", "product_b")
         .agg(F.count(F.lit(1)).alias("_small"))
     )
+    if sizes.where(F.col("_size") > large_basket).limit(1).count() == 0:
+        return in_small.withColumnRenamed("_small", "pair_baskets")
     # Large baskets holding both products of a pair seen in a small basket.
     holds_a = large.select("_basket", F.col("product_id").alias("product_a"))
     holds_b = large.select("_basket", F.col("product_id").alias("product_b"))
