@@ -23,13 +23,12 @@ from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import OneHotEncoder, StandardScaler, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.ml.recommendation import ALS
 from pyspark.ml.regression import GBTRegressor
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from retail_marts.functions.money import money_total
-from retail_marts.operators.ordering import row_positions
+from retail_marts.operators.baskets import product_pair_affinity
 from retail_marts.operators.scd2 import current_customers_dedup
 
 AS_OF = dt.date(2024, 12, 31)
@@ -102,33 +101,39 @@ def customer_segments(sales: DataFrame, customers: DataFrame, k: int = 5, as_of:
 
 
 def product_recommendations(sales: DataFrame, products: DataFrame, k: int = 5) -> DataFrame:
-    """Up to ``k`` catalog products per buying customer, ranked by an implicit-feedback
-    ALS model of who bought what, leaving out products the customer already bought."""
-    bought = (
-        sales.where(F.col("customer_id").isNotNull() & F.col("product_id").isNotNull())
-        .join(products.select("product_id"), "product_id", "left_semi")
-        .groupBy("customer_id", "product_id")
-        .agg(F.count_distinct("transaction_id").alias("baskets"))
-    )
-    users = row_positions(bought.select("customer_id").distinct(), [F.col("customer_id")], "_u")
-    items = row_positions(bought.select("product_id").distinct(), [F.col("product_id")], "_i")
-    ratings = bought.join(users, "customer_id").join(items, "product_id").select(
-        F.col("_u").cast("int").alias("_u"), F.col("_i").cast("int").alias("_i"), F.col("baskets").cast("float").alias("_r")
+    """Up to ``k`` catalog products per buying customer that the customer has not
+    bought yet, by item-to-item collaborative filtering.
+
+    Products bought together in at least two baskets are neighbours, weighted
+    by the confidence that a basket with one also holds the other. A
+    customer's candidates are the neighbours of the products they bought; a
+    candidate scores the sum of those confidences, each scaled by how many of
+    the customer's baskets held the product it came from. Candidates come
+    from the customer's own products only, so no customer is ever paired with
+    the whole catalog.
+    """
+    catalog = products.select("product_id")
+    lines = sales.where(F.col("customer_id").isNotNull()).join(catalog, "product_id", "left_semi")
+    bought = lines.groupBy("customer_id", "product_id").agg(F.count_distinct("transaction_id").alias("_baskets"))
+    pairs = product_pair_affinity(lines)
+    edges = pairs.select(
+        F.col("product_a").alias("product_id"), F.col("product_b").alias("_to"), F.col("confidence_ab").alias("_w")
+    ).unionByName(
+        pairs.select(
+            F.col("product_b").alias("product_id"), F.col("product_a").alias("_to"), F.col("confidence_ba").alias("_w")
+        )
     )
-    als = ALS(
-        userCol="_u", itemCol="_i", ratingCol="_r", implicitPrefs=True, rank=16, maxIter=10,
-        regParam=0.05, alpha=10.0, seed=SEED, coldStartStrategy="drop",
+    scored = (
+        bought.join(edges, "product_id")
+        .groupBy("customer_id", F.col("_to").alias("product_id"))
+        .agg(F.sum(F.col("_w") * F.log1p(F.col("_baskets"))).alias("score"))
+        .join(bought.select("customer_id", "product_id"), ["customer_id", "product_id"], "left_anti")
     )
-    model = als.fit(ratings)
-    extra = 10
-    recs = model.recommendForAllUsers(k + extra).select("_u", F.posexplode("recommendations").alias("_p", "_rec"))
-    recs = recs.select("_u", F.col("_rec._i").alias("_i"), F.col("_rec.rating").alias("score"))
-    fresh = recs.join(ratings.select("_u", "_i"), ["_u", "_i"], "left_anti")
-    ranked = fresh.withColumn(
-        "rank", F.row_number().over(Window.partitionBy("_u").orderBy(F.col("score").desc(), F.col("_i")))
-    ).where(F.col("rank") <= k)
-    return ranked.join(users, "_u").join(items, "_i").select(
-        "customer_id", "product_id", F.col("rank").cast("int"), F.col("score").cast("double")
+    rank = F.row_number().over(Window.partitionBy("customer_id").orderBy(F.col("score").desc(), F.col("product_id")))
+    return (
+        scored.withColumn("rank", rank)
+        .where(F.col("rank") <= k)
+        .select("customer_id", "product_id", F.col("rank").cast("int"), "score")
     )
 
 
