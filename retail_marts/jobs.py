@@ -264,14 +264,16 @@ def load_raw_tables(spark: SparkSession, folder: str) -> DataFrame:
 
 def publish_models(spark: SparkSession, folder: str) -> DataFrame:
     """Loads the raw tables from ``folder``, then publishes the seven views."""
-    warehouse.load_raw_tables(spark, folder, _warehouse_root(spark))
-    return warehouse.publish_models(spark)
+    root = _warehouse_root(spark)
+    warehouse.load_raw_tables(spark, folder, root)
+    return warehouse.publish_models(spark, location_root=root)
 
 
 def warehouse_refresh(spark: SparkSession, folder: str) -> DataFrame:
     """Loads the raw tables from ``folder``, publishes the views and runs the checks."""
-    warehouse.load_raw_tables(spark, folder, _warehouse_root(spark))
-    return warehouse.warehouse_refresh(spark)
+    root = _warehouse_root(spark)
+    warehouse.load_raw_tables(spark, folder, root)
+    return warehouse.warehouse_refresh(spark, location_root=root)
 
 
 def parquet_export(spark: SparkSession, folder: str) -> DataFrame:

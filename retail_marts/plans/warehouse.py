@@ -36,13 +36,15 @@ def load_raw_tables(
     return checks.table_counts(loaded)
 
 
-def publish_models(spark: SparkSession, raw_namespace: str = "raw", namespace: str = "analytics") -> DataFrame:
+def publish_models(
+    spark: SparkSession, raw_namespace: str = "raw", namespace: str = "analytics", location_root: str | None = None
+) -> DataFrame:
     """Publish the staging views, then the metric views over them; report the rows
     each view returns right after publishing."""
     for view in STAGING_VIEWS:
-        view_publish(spark, view, staging.staging_sql(view).format(raw=raw_namespace), namespace)
+        view_publish(spark, view, staging.staging_sql(view).format(raw=raw_namespace), namespace, location_root)
     for view in METRIC_VIEWS:
-        view_publish(spark, view, metrics.metric_view_sql(metrics.MODELS[view], namespace), namespace)
+        view_publish(spark, view, metrics.metric_view_sql(metrics.MODELS[view], namespace), namespace, location_root)
     parts = [
         spark.table(f"{namespace}.{view}")
         .agg(F.count(F.lit(1)).alias("row_count"))
@@ -74,12 +76,14 @@ def email_checks(spark: SparkSession, namespace: str = "analytics") -> DataFrame
     return out
 
 
-def warehouse_refresh(spark: SparkSession, raw_namespace: str = "raw", namespace: str = "analytics") -> DataFrame:
+def warehouse_refresh(
+    spark: SparkSession, raw_namespace: str = "raw", namespace: str = "analytics", location_root: str | None = None
+) -> DataFrame:
     """Publish all seven models, then evaluate both checks and report them.
 
     A failing check is reported, never acted on: the views stay as published.
     """
-    publish_models(spark, raw_namespace, namespace)
+    publish_models(spark, raw_namespace, namespace, location_root)
     return email_checks(spark, namespace)
 
 

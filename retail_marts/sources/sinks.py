@@ -45,6 +45,12 @@ def _table_exists(spark: SparkSession, namespace: str, table: str) -> bool:
     return spark.catalog.tableExists(f"{namespace}.{table}")
 
 
+def ensure_namespace(spark: SparkSession, namespace: str, location_root: str | None = None) -> None:
+    """Create the namespace when missing, under ``location_root`` when given."""
+    where = f" LOCATION '{os.path.join(location_root, namespace + '.db')}'" if location_root else ""
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {namespace}{where}")
+
+
 def raw_table_replace(df: DataFrame, table: str, location_root: str, namespace: str = "raw") -> str:
     """Replace catalog table ``namespace.table`` with the rows of ``df``.
 
@@ -55,7 +61,7 @@ def raw_table_replace(df: DataFrame, table: str, location_root: str, namespace:
     the new folder.
     """
     spark = df.sparkSession
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS {namespace}")
+    ensure_namespace(spark, namespace, location_root)
     path = os.path.join(location_root, namespace, table, uuid.uuid4().hex)
     df.write.mode("errorifexists").parquet(path)
     name = f"{namespace}.{table}"
@@ -69,7 +75,9 @@ def raw_table_replace(df: DataFrame, table: str, location_root: str, namespace:
     return path
 
 
-def view_publish(spark: SparkSession, name: str, query: str, namespace: str = "analytics") -> None:
+def view_publish(
+    spark: SparkSession, name: str, query: str, namespace: str = "analytics", location_root: str | None = None
+) -> None:
     """Create or replace the catalog view ``namespace.name`` defined by SQL text."""
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS {namespace}")
+    ensure_namespace(spark, namespace, location_root)
     spark.sql(f"CREATE OR REPLACE VIEW {namespace}.{name} AS {query}")
