@@ -30,9 +30,10 @@ from retail_marts.operators import (
 from retail_marts.plans import incremental, quality_tables, warehouse
 from retail_marts.streaming import customer_updates, sales_stream
 from retail_marts.session import checkpoint_root, work_folder
+from retail_marts.sources import raw as raw_source
 from retail_marts.sources.raw import RawTables
 from retail_marts.sources.sinks import parquet_export as export_tables
-from retail_marts.sources.sinks import raw_table_replace
+from retail_marts.sources.sinks import raw_table_replace as raw_replace
 
 
 def _raw(spark: SparkSession, folder: str) -> RawTables:
@@ -328,7 +329,7 @@ def scd2_customer_merge(spark: SparkSession, folder: str) -> DataFrame:
     new version of table ``warehouse.customers_history``; returns that version."""
     raw = _raw(spark, folder)
     merged = scd2.scd2_customer_merge(raw.customers, raw.customer_updates)
-    raw_table_replace(merged, "customers_history", _warehouse_root(spark), "warehouse")
+    raw_replace(merged, "customers_history", _warehouse_root(spark), "warehouse")
     return spark.table("warehouse.customers_history")
 
 
@@ -477,3 +478,28 @@ def churn_propensity(spark: SparkSession, folder: str) -> DataFrame:
 def clv_prediction(spark: SparkSession, folder: str) -> DataFrame:
     raw = _raw(spark, folder)
     return predictive.clv_prediction(raw.sales, raw.customers)
+
+
+# ---- raw-layer operators on their own ---------------------------------------------------
+
+
+def parquet_scan(spark: SparkSession, folder: str) -> DataFrame:
+    """The sales lines as stored, with the schema kept in the file."""
+    return raw_source.parquet_scan(spark, raw_source.table_path(folder, "raw_sales"))
+
+
+def typed_load(spark: SparkSession, folder: str) -> DataFrame:
+    """The sales lines conformed to the declared sales schema by column name."""
+    return _raw(spark, folder).typed("raw_sales")
+
+
+def raw_table_replace(spark: SparkSession, folder: str) -> DataFrame:
+    """Replaces catalog table raw.raw_sales with the conformed sales file; returns the table."""
+    raw_replace(_raw(spark, folder).typed("raw_sales"), "raw_sales", _warehouse_root(spark), "raw")
+    return spark.table("raw.raw_sales")
+
+
+def source_scan(spark: SparkSession, folder: str) -> DataFrame:
+    """Loads the raw tables, then reads raw.raw_customers by its catalog name."""
+    warehouse.load_raw_tables(spark, folder, _warehouse_root(spark))
+    return raw_source.source_scan(spark, "raw_customers")
