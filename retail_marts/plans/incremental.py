@@ -4,15 +4,17 @@ Batches are consecutive ranges of ``loaded_at``. Exact distinct counts cannot
 be updated from totals alone, so each job keeps, next to its output, the
 per-basket partial aggregates the output is derived from:
 
-* customer metrics keep one row per (customer, basket);
-* store-day revenue keeps one row per (store, day, basket).
-
-A batch is first reduced to the same grain, merged into the stored partials
-of the keys it touches, and only those keys' output rows are recomputed and
-replaced. Everything is written as a new version with the batch's upper
-``loaded_at`` bound recorded in the commit; a batch at or below the recorded
-bound is skipped, so repeating a batch or restarting after a stop leaves the
-same final tables.
+* customer metrics keep one row per (customer, basket) and batch;
+* store-day revenue keeps one row per (store, day, basket) and batch,
+  partitioned by sale month.
+
+Partials are append-only: a batch writes only the partials of its own lines.
+The keys the batch touches are then re-derived from all their partials (for
+store-days, only the sale months the batch touched are read, by partition
+pruning) and only those keys' output rows are replaced. Every batch is a new
+version with its upper ``loaded_at`` bound recorded in the commit; a batch at
+or below the recorded bound is skipped, so repeating a batch or restarting
+after a stop leaves the same final tables.
 """
 
 from __future__ import annotations
@@ -139,23 +141,18 @@ class IncrementalCustomerMetrics(_BatchedJob):
 
     def _merge(self, batch: DataFrame, version: int | None, new_version: int, upper: int) -> None:
         new = _customer_basket_partials(batch)
+        self.tables.write("partials", new_version, new)
         if version is None:
-            baskets = self.spark.createDataFrame([], CUSTOMER_BASKETS)
-            metrics = self._metrics_for(self.members, baskets)
+            metrics = self._metrics_for(self.members, self.spark.createDataFrame([], CUSTOMER_BASKETS))
         else:
-            baskets = self.tables.read("baskets", version, CUSTOMER_BASKETS)
             metrics = self.tables.read("metrics", version)
         touched = new.select("customer_id").distinct()
-        merged = _merge_customer_baskets(
-            baskets.join(touched, "customer_id", "left_semi").unionByName(new)
-        )
+        history = self.tables.read_all("partials", CUSTOMER_BASKETS, new_version)
+        merged = _merge_customer_baskets(history.join(touched, "customer_id", "left_semi"))
         refreshed = self._metrics_for(self.members.join(touched, "customer_id", "left_semi"), merged)
         self.tables.commit(
             new_version,
-            {
-                "baskets": baskets.join(touched, "customer_id", "left_anti").unionByName(merged),
-                "metrics": metrics.join(touched, "customer_id", "left_anti").unionByName(refreshed),
-            },
+            {"metrics": metrics.join(touched, "customer_id", "left_anti").unionByName(refreshed)},
             high_water=upper,
         )
 
@@ -179,6 +176,8 @@ DAY_BASKETS = T.StructType(
     ]
 )
 
+DAY_PARTIALS = T.StructType(DAY_BASKETS.fields + [T.StructField("sale_month", T.DateType())])
+
 _DAY_KEY = ["store_id", "sale_date"]
 
 
@@ -207,17 +206,18 @@ class IncrementalDailyRevenue(_BatchedJob):
     """A stored store-by-day revenue table, merged batch by batch."""
 
     def _merge(self, batch: DataFrame, version: int | None, new_version: int, upper: int) -> None:
-        new = _day_basket_partials(batch)
-        if version is None:
-            baskets = self.spark.createDataFrame([], DAY_BASKETS)
-            daily = _daily_from(baskets)
-        else:
-            baskets = self.tables.read("baskets", version, DAY_BASKETS)
-            daily = self.tables.read("daily", version)
+        new = _day_basket_partials(batch).withColumn("sale_month", F.trunc("sale_date", "month"))
+        self.tables.write("partials", new_version, new, partition_by="sale_month")
+        daily = _daily_from(self.spark.createDataFrame([], DAY_BASKETS)) if version is None else (
+            self.tables.read("daily", version)
+        )
+        months = [r[0] for r in new.select("sale_month").distinct().collect()]
         touched = new.select(*_DAY_KEY).distinct()
+        history = self.tables.read_all("partials", DAY_PARTIALS, new_version).where(
+            F.col("sale_month").isin(months)
+        )
         merged = (
-            baskets.join(touched, _DAY_KEY, "left_semi")
-            .unionByName(new)
+            history.join(touched, _DAY_KEY, "left_semi")
             .groupBy(*_DAY_KEY, "transaction_id")
             .agg(
                 F.sum("lines").alias("lines"),
@@ -227,10 +227,7 @@ class IncrementalDailyRevenue(_BatchedJob):
         )
         self.tables.commit(
             new_version,
-            {
-                "baskets": baskets.join(touched, _DAY_KEY, "left_anti").unionByName(merged),
-                "daily": daily.join(touched, _DAY_KEY, "left_anti").unionByName(_daily_from(merged)),
-            },
+            {"daily": daily.join(touched, _DAY_KEY, "left_anti").unionByName(_daily_from(merged))},
             high_water=upper,
         )
 

@@ -61,9 +61,12 @@ class VersionedTables:
             return self.spark.createDataFrame([], schema)
         return rows.where(F.col("version") <= upto).drop("version")
 
-    def write(self, name: str, version: int, df: DataFrame) -> None:
+    def write(self, name: str, version: int, df: DataFrame, partition_by: str | None = None) -> None:
         """Write one table of a version that is not committed yet."""
-        df.write.mode("overwrite").parquet(self._path(name, version))
+        writer = df.write.mode("overwrite")
+        if partition_by:
+            writer = writer.partitionBy(partition_by)
+        writer.parquet(self._path(name, version))
 
     def commit(self, version: int, tables: dict[str, DataFrame], **meta) -> None:
         for name, df in tables.items():
