@@ -33,16 +33,16 @@ from retail_marts.sources.raw import nonnull
 AS_OF = dt.date(2024, 12, 31)
 
 
-def _dec_sum(c: str = "amount") -> Column:
+def _cents(c: str = "amount") -> Column:
     """Exact sum of money in whole cents, kept as an integer for further arithmetic."""
     return cents_sum(c)
 
 
-def _dec0(c: Column) -> Column:
+def _or_zero(c: Column) -> Column:
     return F.coalesce(c, F.lit(0).cast("long"))
 
 
-def _dbl(c: str | Column) -> Column:
+def _money(c: str | Column) -> Column:
     """A cents total as a money double."""
     return from_cents(c)
 
@@ -81,14 +81,14 @@ def store_rolling_7day_revenue(sales: DataFrame) -> DataFrame:
     daily = (
         sales.where(nonnull("store_id", "sale_date"))
         .groupBy("store_id", "sale_date")
-        .agg(_dec0(_dec_sum()).alias("_rev"), F.count_distinct("transaction_id").alias("_tx"))
+        .agg(_or_zero(_cents()).alias("_rev"), F.count_distinct("transaction_id").alias("_tx"))
     )
     week = Window.partitionBy("store_id").orderBy(F.unix_date("sale_date")).rangeBetween(-6, 0)
     return daily.select(
         "store_id",
         "sale_date",
-        _dbl("_rev").alias("revenue"),
-        _dbl(F.sum("_rev").over(week)).alias("rolling_revenue"),
+        _money("_rev").alias("revenue"),
+        _money(F.sum("_rev").over(week)).alias("rolling_revenue"),
         F.sum("_tx").over(week).cast("long").alias("rolling_transactions"),
     )
 
@@ -114,7 +114,7 @@ def month_over_month_store_growth(sales: DataFrame) -> DataFrame:
     monthly = (
         sales.where(nonnull("store_id", "sale_date"))
         .groupBy("store_id", month_start("sale_date").alias("sale_month"))
-        .agg(_dec0(_dec_sum()).alias("_rev"))
+        .agg(_or_zero(_cents()).alias("_rev"))
     )
     w = Window.partitionBy("store_id").orderBy("sale_month")
     prev = F.when(
@@ -123,9 +123,9 @@ def month_over_month_store_growth(sales: DataFrame) -> DataFrame:
     return monthly.select("store_id", "sale_month", "_rev", prev.alias("_prev")).select(
         "store_id",
         "sale_month",
-        _dbl("_rev").alias("revenue"),
-        _dbl("_prev").alias("prev_revenue"),
-        F.try_divide(_dbl(F.col("_rev") - F.col("_prev")), _dbl("_prev")).alias("growth"),
+        _money("_rev").alias("revenue"),
+        _money("_prev").alias("prev_revenue"),
+        F.try_divide(_money(F.col("_rev") - F.col("_prev")), _money("_prev")).alias("growth"),
     )
 
 
@@ -148,14 +148,14 @@ def basket_size_stats(sales: DataFrame) -> DataFrame:
     baskets = (
         sales.where(F.col("store_id").isNotNull())
         .groupBy("store_id", "transaction_id")
-        .agg(F.count(F.lit(1)).alias("_lines"), _dec_sum().alias("_amt"))
+        .agg(F.count(F.lit(1)).alias("_lines"), _cents().alias("_amt"))
     )
     return (
         baskets.groupBy("store_id")
         .agg(
             F.count(F.lit(1)).alias("baskets"),
             F.sum("_lines").alias("lines"),
-            _dbl(_dec0(F.sum("_amt"))).alias("_amount"),
+            _money(_or_zero(F.sum("_amt"))).alias("_amount"),
             F.max("_lines").alias("max_basket_lines"),
         )
         .select(
@@ -190,13 +190,13 @@ def weekday_revenue_profile(sales: DataFrame) -> DataFrame:
     daily = (
         sales.where(F.col("sale_date").isNotNull())
         .groupBy("sale_date")
-        .agg(F.count(F.lit(1)).alias("_lines"), _dec_sum().alias("_rev"))
+        .agg(F.count(F.lit(1)).alias("_lines"), _cents().alias("_rev"))
     )
     return (
         daily.groupBy(iso_weekday("sale_date").cast("int").alias("weekday"))
         .agg(
             F.sum("_lines").alias("lines"),
-            _dbl(_dec0(F.sum("_rev"))).alias("revenue"),
+            _money(_or_zero(F.sum("_rev"))).alias("revenue"),
             F.count(F.lit(1)).alias("trading_days"),
         )
         .withColumn("avg_daily_revenue", F.col("revenue") / F.col("trading_days"))
@@ -270,7 +270,7 @@ def return_rate_by_category(sales: DataFrame, products: DataFrame) -> DataFrame:
             F.coalesce(F.sum("_sold"), zero).alias("sold_units"),
             F.coalesce(F.sum("_ret"), zero).alias("returned_units"),
         )
-        .withColumn("return_rate", F.try_divide(_dbl("returned_units"), _dbl("sold_units")))
+        .withColumn("return_rate", F.try_divide(F.col("returned_units").cast("double"), F.col("sold_units").cast("double")))
     )
 
 
@@ -321,16 +321,16 @@ SELECT * FROM j WHERE revenue_rank <= 3
 
 def product_revenue_rank(sales: DataFrame, products: DataFrame) -> DataFrame:
     """Every catalog product's revenue, dense revenue rank and share of catalog revenue."""
-    revenue = sales.groupBy("product_id").agg(_dec_sum().alias("_rev"))
+    revenue = sales.groupBy("product_id").agg(_cents().alias("_rev"))
     catalog = (
         products.select("product_id")
         .join(revenue, "product_id", "left")
-        .select("product_id", _dec0(F.col("_rev")).alias("_rev"))
+        .select("product_id", _or_zero(F.col("_rev")).alias("_rev"))
     )
     total = catalog.agg(F.sum("_rev")).first()[0] or 0
-    with_revenue = catalog.select("product_id", _dbl("_rev").alias("revenue"))
+    with_revenue = catalog.select("product_id", _money("_rev").alias("revenue"))
     ranked = dense_rank_all(with_revenue, "revenue", "revenue_rank", descending=True)
-    share = F.try_divide(F.col("revenue"), _dbl(F.lit(total))) if total != 0 else F.lit(None)
+    share = F.try_divide(F.col("revenue"), _money(F.lit(total))) if total != 0 else F.lit(None)
     return ranked.select(
         "product_id",
         "revenue",
@@ -357,19 +357,19 @@ def customer_category_mix(sales: DataFrame, products: DataFrame) -> DataFrame:
     per_product = (
         sales.where(nonnull("customer_id", "product_id"))
         .groupBy("customer_id", "product_id")
-        .agg(_dec_sum().alias("_rev"))
+        .agg(_cents().alias("_rev"))
     )
     per_category = (
         per_product.join(products.select("product_id", "category"), "product_id")
         .groupBy("customer_id", "category")
-        .agg(_dec0(F.sum("_rev")).alias("_rev"))
+        .agg(_or_zero(F.sum("_rev")).alias("_rev"))
     )
     customer_total = F.sum("_rev").over(Window.partitionBy("customer_id"))
     return per_category.select(
         "customer_id",
         "category",
-        _dbl("_rev").alias("revenue"),
-        F.try_divide(_dbl("_rev"), _dbl(customer_total)).alias("share"),
+        _money("_rev").alias("revenue"),
+        F.try_divide(_money("_rev"), _money(customer_total)).alias("share"),
     )
 
 
@@ -393,12 +393,12 @@ def store_type_location_cube(sales: DataFrame, stores: DataFrame) -> DataFrame:
     """Revenue, baskets and stores over every grouping of current store type and
     location (a CUBE), including subtotals and the grand total."""
     attrs = latest_current_attributes(stores, "store_id", ["store_type", "location"], [])
-    baskets = sales.groupBy("store_id", "transaction_id").agg(_dec_sum().alias("_amt"))
+    baskets = sales.groupBy("store_id", "transaction_id").agg(_cents().alias("_amt"))
     return (
         baskets.join(attrs, "store_id")
         .cube("store_type", "location")
         .agg(
-            _dbl(_dec0(F.sum("_amt"))).alias("revenue"),
+            _money(_or_zero(F.sum("_amt"))).alias("revenue"),
             F.count_distinct("transaction_id").alias("transactions"),
             F.count_distinct("store_id").alias("stores"),
             (F.grouping("store_type") == 1).alias("type_rolled"),
@@ -433,16 +433,16 @@ FROM b GROUP BY CUBE (store_type, location)
 def store_location_share(sales: DataFrame, stores: DataFrame) -> DataFrame:
     """Each current store's revenue, its location's revenue and its share of it."""
     attrs = latest_current_attributes(stores, "store_id", ["location"], [])
-    revenue = sales.groupBy("store_id").agg(_dec_sum().alias("_rev"))
+    revenue = sales.groupBy("store_id").agg(_cents().alias("_rev"))
     per_store = attrs.join(revenue, "store_id", "left").select(
-        "store_id", "location", _dec0(F.col("_rev")).alias("_rev")
+        "store_id", "location", _or_zero(F.col("_rev")).alias("_rev")
     )
     location_total = F.sum("_rev").over(Window.partitionBy("location"))
     return per_store.select(
         "store_id",
         "location",
-        _dbl("_rev").alias("revenue"),
-        _dbl(location_total).alias("location_revenue"),
+        _money("_rev").alias("revenue"),
+        _money(location_total).alias("location_revenue"),
     ).withColumn("share", F.try_divide(F.col("revenue"), F.col("location_revenue")))
 
 
@@ -525,7 +525,7 @@ def _customer_months(sales: DataFrame) -> DataFrame:
     """One row per (customer, month with a purchase), with the customer's first month."""
     months = _buyer_lines(sales).groupBy(
         "customer_id", month_start("sale_date").alias("sale_month")
-    ).agg(_dec_sum().alias("_rev"))
+    ).agg(_cents().alias("_rev"))
     first = F.min("sale_month").over(Window.partitionBy("customer_id"))
     return months.withColumn("first_month", first)
 
@@ -575,8 +575,8 @@ def new_vs_returning_monthly(sales: DataFrame) -> DataFrame:
     return months.groupBy("sale_month").agg(
         F.count_if(is_new).alias("new_customers"),
         F.count_if(~is_new).alias("returning_customers"),
-        _dbl(_dec0(F.sum(F.when(is_new, F.col("_rev"))))).alias("new_revenue"),
-        _dbl(_dec0(F.sum(F.when(~is_new, F.col("_rev"))))).alias("returning_revenue"),
+        _money(_or_zero(F.sum(F.when(is_new, F.col("_rev"))))).alias("new_revenue"),
+        _money(_or_zero(F.sum(F.when(~is_new, F.col("_rev"))))).alias("returning_revenue"),
     )
 
 
@@ -644,7 +644,7 @@ def running_customer_value(sales: DataFrame) -> DataFrame:
     daily = (
         _buyer_lines(sales)
         .groupBy("customer_id", "sale_date")
-        .agg(_dec0(_dec_sum()).alias("_day"))
+        .agg(_or_zero(_cents()).alias("_day"))
     )
     upto = Window.partitionBy("customer_id").orderBy("sale_date").rowsBetween(
         Window.unboundedPreceding, Window.currentRow
@@ -652,8 +652,8 @@ def running_customer_value(sales: DataFrame) -> DataFrame:
     return daily.select(
         "customer_id",
         "sale_date",
-        _dbl("_day").alias("day_amount"),
-        _dbl(F.sum("_day").over(upto)).alias("cumulative_amount"),
+        _money("_day").alias("day_amount"),
+        _money(F.sum("_day").over(upto)).alias("cumulative_amount"),
     )
 
 
@@ -706,7 +706,7 @@ def pareto_customers(sales: DataFrame, share: Fraction = Fraction(4, 5)) -> Data
     revenue = (
         sales.where(F.col("customer_id").isNotNull())
         .groupBy("customer_id")
-        .agg(_dec0(_dec_sum()).alias("_rev"))
+        .agg(_or_zero(_cents()).alias("_rev"))
     )
     stats = revenue.agg(F.count(F.lit(1)).alias("n"), F.sum("_rev").alias("t")).first()
     customers, total = stats["n"], stats["t"] or 0
@@ -720,7 +720,7 @@ def pareto_customers(sales: DataFrame, share: Fraction = Fraction(4, 5)) -> Data
     top = ordered.where(reached).agg(F.min("_k").alias("top_customers"))
     return top.select(
         F.lit(customers).cast("long").alias("customers"),
-        _dbl(F.lit(total).cast("long")).alias("total_revenue"),
+        _money(F.lit(total).cast("long")).alias("total_revenue"),
         F.col("top_customers").cast("long").alias("top_customers"),
         F.try_divide(F.col("top_customers").cast("double"), F.lit(float(customers))).alias("top_share"),
     )
