@@ -6,8 +6,9 @@ every other id that shares a value, which is quadratic in a popular value,
 the links are kept as a bipartite graph of (id, shared value) edges, one per
 distinct pair, and connected components are found by propagating the least
 id: each value takes the least label of its ids, each id the least label of
-its values, until nothing changes. Every round is two aggregations and a
-join; the lineage is cut with a reliable checkpoint every few rounds.
+its values, and then the label of its label (pointer jumping), until nothing
+changes. Every round is two aggregations and a few joins; the lineage is cut
+with a reliable checkpoint every few rounds.
 """
 
 from __future__ import annotations
@@ -39,6 +40,12 @@ def connected_components(edges: DataFrame, checkpoint_every: int = 3, max_rounds
         updated = labels.join(proposed, "customer_id", "left").select(
             "customer_id", F.least(F.col("label"), F.coalesce(F.col("_new"), F.col("label"))).alias("label")
         )
+        # Pointer jumping: take the label of one's label too, so a long chain of
+        # links settles in a logarithmic number of rounds.
+        jump = updated.select(F.col("customer_id").alias("label"), F.col("label").alias("_jump"))
+        updated = updated.join(jump, "label", "left").select(
+            "customer_id", F.least(F.col("label"), F.coalesce(F.col("_jump"), F.col("label"))).alias("label")
+        )
         updated = updated.checkpoint() if round_no % checkpoint_every == 0 else updated.persist()
         previous = labels.select("customer_id", F.col("label").alias("_old"))
         changed = updated.join(previous, "customer_id").where(F.col("label") != F.col("_old")).count()

@@ -84,16 +84,6 @@ def sales_validation(
     return lines.select(*SALES_COLUMNS, reasons.alias("reasons"))
 
 
-def sales_quarantine(validated: DataFrame) -> DataFrame:
-    """Lines with at least one reason."""
-    return validated.where(F.size("reasons") > 0)
-
-
-def sales_clean(validated: DataFrame) -> DataFrame:
-    """Lines with no reason, in the sales columns only."""
-    return validated.where(F.size("reasons") == 0).select(*SALES_COLUMNS)
-
-
 SALES_QUARANTINE_SQL = f"""
 WITH s AS (
     SELECT *, row_number() OVER (PARTITION BY {_SALES_COLS_SQL}) AS copy_no FROM raw_sales

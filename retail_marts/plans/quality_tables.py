@@ -8,8 +8,6 @@ clean plus quarantined lines always add up to the input.
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -40,7 +38,3 @@ def write_quarantine(
     clean = stored.where(F.col("route") == "clean").select(*quality.SALES_COLUMNS)
     quarantined = stored.where(F.col("route") == "quarantine").drop("route")
     return clean, quarantined
-
-
-def quarantine_paths(root: str) -> dict[str, str]:
-    return {"clean": os.path.join(root, "route=clean"), "quarantine": os.path.join(root, "route=quarantine")}

@@ -166,3 +166,15 @@ def test_pair_affinity_with_large_baskets_is_exact(spark, odd_dir, limit):
 
     sales = RawTables(spark, odd_dir).sales
     assert_same_rows(baskets.product_pair_affinity(sales, large_basket=limit), baskets.PRODUCT_PAIR_AFFINITY_SQL, odd_dir)
+
+
+def test_identity_clusters_on_a_long_chain(spark):
+    # Made-up customers linked alternately by a shared name and a shared email,
+    # so the 40 ids form a single chain.
+    from retail_marts.operators import identity
+
+    rows = [(i, f"Person {(i + 1) // 2}", f"link{i // 2}@example.com") for i in range(1, 41)]
+    df = spark.createDataFrame(rows, "customer_id long, customer_name string, email string").selectExpr(
+        "*", "DATE'2024-01-01' AS signup_date")
+    out = {r["customer_id"]: (r["cluster_id"], r["cluster_size"]) for r in identity.customer_identity_clusters(df).collect()}
+    assert out == {i: (1, 40) for i in range(1, 41)}

@@ -81,3 +81,13 @@ def test_export_round_trip(spark, odd_dir, tmp_path):
         back = spark.read.parquet(os.path.join(out, f"{name}.parquet"))
         assert back.schema == df.schema
         assert back.exceptAll(df).count() == 0 and df.exceptAll(back).count() == 0
+
+
+def test_metric_views_equal_the_models(spark, odd_dir, tmp_path):
+    W.load_raw_tables(spark, odd_dir, str(tmp_path / "wh"), namespace="raw_v")
+    W.publish_models(spark, raw_namespace="raw_v", namespace="analytics_v")
+    for name in W.METRIC_VIEWS:
+        view = spark.table(f"analytics_v.{name}")
+        model = getattr(jobs, name)(spark, odd_dir)
+        assert view.columns == model.columns
+        assert view.exceptAll(model).count() == 0 and model.exceptAll(view).count() == 0
