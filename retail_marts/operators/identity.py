@@ -64,3 +64,32 @@ def customer_identity_clusters(customers: DataFrame) -> DataFrame:
         labels.join(sizes.where(F.col("cluster_size") >= 2), "label")
         .select("customer_id", F.col("label").alias("cluster_id"), "cluster_size")
     )
+
+
+# Reference SQL (DuckDB): reachability over shared links by recursion.
+CUSTOMER_IDENTITY_CLUSTERS_SQL = r"""
+WITH RECURSIVE links AS (
+    SELECT DISTINCT customer_id, link FROM (
+        SELECT customer_id, 'e:' || nullif(lower(regexp_replace(email, '^\s+|\s+$', '', 'g')), '') AS link
+        FROM raw_customers
+        UNION ALL
+        SELECT customer_id, 'n:' || nullif(regexp_replace(lower(regexp_replace(customer_name, '^\s+|\s+$', '', 'g')),
+                                                         '\s+', ' ', 'g'), '')
+               || '|' || CAST(signup_date AS VARCHAR)
+        FROM raw_customers
+    ) WHERE link IS NOT NULL
+), edges AS (
+    SELECT DISTINCT a.customer_id AS x, b.customer_id AS y FROM links a JOIN links b ON a.link = b.link
+), reach(x, y) AS (
+    SELECT x, y FROM edges
+    UNION
+    SELECT r.x, e.y FROM reach r JOIN edges e ON r.y = e.x
+), clusters AS (
+    SELECT x AS customer_id, min(y) AS cluster_id FROM reach GROUP BY x
+), sizes AS (
+    SELECT cluster_id, count(*) AS cluster_size FROM clusters GROUP BY cluster_id
+)
+SELECT c.customer_id, c.cluster_id, s.cluster_size
+FROM clusters c JOIN sizes s ON c.cluster_id = s.cluster_id
+WHERE s.cluster_size >= 2
+"""

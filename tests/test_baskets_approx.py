@@ -178,3 +178,11 @@ def test_identity_clusters_on_a_long_chain(spark):
         "*", "DATE'2024-01-01' AS signup_date")
     out = {r["customer_id"]: (r["cluster_id"], r["cluster_size"]) for r in identity.customer_identity_clusters(df).collect()}
     assert out == {i: (1, 40) for i in range(1, 41)}
+
+
+@pytest.mark.parametrize("which", ["sf0.001", "odd"])
+def test_identity_clusters_match_sql(spark, which):
+    from retail_marts.operators import identity
+
+    folder = os.path.join(os.environ["TEST_DATA_DIR"], which)
+    assert_same_rows(jobs.customer_identity_clusters(spark, folder), identity.CUSTOMER_IDENTITY_CLUSTERS_SQL, folder)
