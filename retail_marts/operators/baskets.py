@@ -181,3 +181,42 @@ def association_rules(sales: DataFrame, share: float = 0.0005, min_confidence: f
         "confidence",
         "lift",
     )
+
+
+# Reference SQL (DuckDB): every subset of every basket, grown one larger item at a time.
+FREQUENT_ITEMSETS_SQL = """
+WITH RECURSIVE b AS (
+    SELECT transaction_id AS t, list_sort(list(DISTINCT product_id)) AS items
+    FROM raw_sales WHERE product_id IS NOT NULL GROUP BY transaction_id
+), n AS (SELECT count(*) AS n FROM b),
+starts AS (SELECT t, items, unnest(generate_series(1, len(items))) AS i FROM b),
+s(t, items, subset, last_i) AS (
+    SELECT t, items, [items[i]], i FROM starts
+    UNION ALL
+    SELECT t, items, list_append(subset, items[j]), j
+    FROM (SELECT t, items, subset, unnest(generate_series(last_i + 1, len(items))) AS j FROM s
+          WHERE last_i < len(items))
+)
+SELECT subset AS items, len(subset)::INTEGER AS size, count(*) AS support_count,
+       count(*) / any_value(n.n) AS support
+FROM s, n
+GROUP BY subset
+HAVING count(*) >= greatest(2, ceil(0.0005 * any_value(n.n)))
+"""
+
+ASSOCIATION_RULES_SQL = f"""
+WITH f AS ({FREQUENT_ITEMSETS_SQL}),
+r AS (
+    SELECT items, support_count, support, unnest(generate_series(1, size)) AS i FROM f WHERE size >= 2
+),
+x AS (
+    SELECT list_concat(items[1:i - 1], items[i + 1:]) AS antecedent, items[i] AS consequent,
+           support_count, support
+    FROM r
+)
+SELECT x.antecedent, x.consequent, x.support,
+       x.support_count / fa.support_count AS confidence,
+       (x.support_count / fa.support_count) / fy.support AS lift
+FROM x JOIN f fa ON fa.items = x.antecedent JOIN f fy ON fy.items = [x.consequent]
+WHERE x.support_count / fa.support_count >= 0.1
+"""

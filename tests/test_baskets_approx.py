@@ -186,3 +186,10 @@ def test_identity_clusters_match_sql(spark, which):
 
     folder = os.path.join(os.environ["TEST_DATA_DIR"], which)
     assert_same_rows(jobs.customer_identity_clusters(spark, folder), identity.CUSTOMER_IDENTITY_CLUSTERS_SQL, folder)
+
+
+@pytest.mark.parametrize("which", ["sf0.001", "odd"])
+def test_itemsets_and_rules_match_sql(spark, which):
+    folder = os.path.join(os.environ["TEST_DATA_DIR"], which)
+    assert_same_rows(jobs.frequent_itemsets(spark, folder), baskets.FREQUENT_ITEMSETS_SQL, folder)
+    assert_same_rows(jobs.association_rules(spark, folder), baskets.ASSOCIATION_RULES_SQL, folder)
