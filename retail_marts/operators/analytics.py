@@ -391,23 +391,31 @@ FROM c
 
 def store_type_location_cube(sales: DataFrame, stores: DataFrame) -> DataFrame:
     """Revenue, baskets and stores over every grouping of current store type and
-    location (a CUBE), including subtotals and the grand total."""
+    location (a CUBE), including subtotals and the grand total.
+
+    Each store has one type and location, so the store counts come from a cube
+    over the stores alone; only revenue and distinct baskets need the cube over
+    baskets, which keeps the expansion of the basket rows to the four grouping
+    sets.
+    """
     attrs = latest_current_attributes(stores, "store_id", ["store_type", "location"], [])
     baskets = sales.groupBy("store_id", "transaction_id").agg(_cents().alias("_amt"))
-    return (
-        baskets.join(attrs, "store_id")
-        .cube("store_type", "location")
-        .agg(
-            _money(_or_zero(F.sum("_amt"))).alias("revenue"),
-            F.count_distinct("transaction_id").alias("transactions"),
-            F.count_distinct("store_id").alias("stores"),
-            (F.grouping("store_type") == 1).alias("type_rolled"),
-            (F.grouping("location") == 1).alias("location_rolled"),
-        )
-        .select(
-            "store_type", "location", "type_rolled", "location_rolled",
-            "revenue", "transactions", "stores",
-        )
+    joined = baskets.join(attrs, "store_id")
+    dims = ["store_type", "location"]
+    flags = [(F.grouping("store_type") == 1).alias("type_rolled"), (F.grouping("location") == 1).alias("location_rolled")]
+    money = joined.cube(*dims).agg(
+        _money(_or_zero(F.sum("_amt"))).alias("revenue"),
+        F.count_distinct("transaction_id").alias("transactions"),
+        *flags,
+    )
+    counted = joined.select("store_id", *dims).distinct().cube(*dims).agg(
+        F.count(F.lit(1)).alias("stores"), *flags
+    )
+    keys = ["type_rolled", "location_rolled"]
+    cond = [money[k] == counted[k] for k in keys] + [money[d].eqNullSafe(counted[d]) for d in dims]
+    return money.join(counted, cond).select(
+        money["store_type"], money["location"], money["type_rolled"], money["location_rolled"],
+        "revenue", "transactions", "stores",
     )
 
 
