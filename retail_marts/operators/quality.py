@@ -44,6 +44,31 @@ def _known_keys(dim: DataFrame, key: str, flag: str) -> DataFrame:
     return broadcast_if_small(dim.select(key).distinct().withColumn(flag, F.lit(True)).checkpoint())
 
 
+# Copies of one line expanded by a single task at most.
+COPY_CHUNK = 100_000
+
+
+def numbered_copies(sales: DataFrame) -> DataFrame:
+    """Every line with ``_copy``, its number among the exact copies of that line.
+
+    Lines are counted per distinct row. Lines without copies keep number 1. A
+    line with many copies is expanded in chunks of ``COPY_CHUNK`` numbers that
+    are spread over tasks first, so even a line repeated a billion times is
+    expanded in parallel.
+    """
+    counted = sales.groupBy(*SALES_COLUMNS).agg(F.count(F.lit(1)).alias("_n"))
+    single = counted.where(F.col("_n") == 1).select(*SALES_COLUMNS, F.lit(1).cast("long").alias("_copy"))
+    chunks = counted.where(F.col("_n") > 1).select(
+        *SALES_COLUMNS, "_n",
+        F.explode(F.sequence(F.lit(0).cast("long"), F.floor((F.col("_n") - 1) / COPY_CHUNK).cast("long"))).alias("_chunk"),
+    )
+    spread = chunks.repartition(*[F.col(c) for c in SALES_COLUMNS], F.col("_chunk"))
+    first = F.col("_chunk") * COPY_CHUNK + 1
+    last = F.least(F.col("_n"), (F.col("_chunk") + 1) * COPY_CHUNK)
+    many = spread.select(*SALES_COLUMNS, F.explode(F.sequence(first, last)).alias("_copy"))
+    return single.unionByName(many)
+
+
 def sales_validation(
     sales: DataFrame, customers: DataFrame, stores: DataFrame, products: DataFrame
 ) -> DataFrame:
@@ -55,12 +80,11 @@ def sales_validation(
     marks every copy of an exactly repeated line but one.
 
     Copies are counted with a hash aggregate over the whole row and expanded
-    back to one row per copy, numbered from 1; dimension keys are looked up in
-    their distinct key sets.
+    back to one row per copy (``numbered_copies``); dimension keys are looked up
+    in their distinct key sets.
     """
-    copies = sales.groupBy(*SALES_COLUMNS).agg(F.count(F.lit(1)).alias("_n"))
     lines = (
-        copies.select(*SALES_COLUMNS, F.explode(F.sequence(F.lit(1), F.col("_n").cast("int"))).alias("_copy"))
+        numbered_copies(sales)
         .join(_known_keys(customers, "customer_id", "_c"), "customer_id", "left")
         .join(_known_keys(stores, "store_id", "_s"), "store_id", "left")
         .join(_known_keys(products, "product_id", "_p"), "product_id", "left")

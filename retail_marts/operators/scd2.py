@@ -87,8 +87,10 @@ def in_force_segments(dim: DataFrame, key: str, attribute: str) -> DataFrame:
     """Non-overlapping ``[seg_start, seg_end)`` ranges per key with the attribute in
     force there: of the versions covering a range, the latest ``valid_from`` wins,
     then the greater attribute value. Ranges no version covers are left out."""
-    versions = dim.select(key, "valid_from", "valid_to", attribute).where(
-        F.col(key).isNotNull() & F.col("valid_from").isNotNull()
+    versions = (
+        dim.select(key, "valid_from", "valid_to", attribute)
+        .where(F.col(key).isNotNull() & F.col("valid_from").isNotNull())
+        .distinct()
     )
     bounds = (
         versions.select(key, F.col("valid_from").alias("seg_start"))

@@ -44,3 +44,16 @@ def test_quarantine_partitions_the_input(spark, odd_dir, tmp_path):
     _, rows = duckdb_rows(odd_dir, "SELECT count(*) - count(DISTINCT (transaction_id, customer_id, store_id, "
                           "product_id, sale_date, quantity, unit_price, amount, loaded_at)) FROM raw_sales")
     assert bad.where("array_contains(reasons, 'repeated')").count() == rows[0][0]
+
+
+def test_numbered_copies_in_chunks(spark, monkeypatch):
+    # Made-up lines: one repeated 25 times, one once; a small chunk forces several chunks.
+    from retail_marts.operators import quality
+    from retail_marts import schemas
+
+    monkeypatch.setattr(quality, "COPY_CHUNK", 4)
+    row = (1, 2, 3, 4, None, 1, 1.5, 1.5, None)
+    df = spark.createDataFrame([row] * 25 + [(9, 9, 9, 9, None, 1, 2.0, 2.0, None)], schemas.SALES_DELIVERED)
+    copies = sorted(r["_copy"] for r in quality.numbered_copies(df).where("transaction_id = 1").collect())
+    assert copies == list(range(1, 26))
+    assert [r["_copy"] for r in quality.numbered_copies(df).where("transaction_id = 9").collect()] == [1]
