@@ -101,3 +101,23 @@ def test_incremental_repeat_and_resume(spark, odd_dir, tmp_path, unit):
     cm.run(raw.sales, bounds)
     cm.run(raw.sales, bounds)
     assert_same_rows(cm.result(), metrics.CUSTOMER_METRICS_SQL, odd_dir)
+
+
+def test_store_daily_revenue_resumes_after_a_stop(spark, odd_dir, tmp_path):
+    landing = str(tmp_path / "landing")
+    _split(os.path.join(odd_dir, "raw_sales.parquet"), landing, 6, "loaded_at")
+    first = str(tmp_path / "first")
+    os.makedirs(first)
+    for name in sorted(os.listdir(landing))[:2]:
+        os.link(os.path.join(landing, name), os.path.join(first, name))
+    ckpt, state = str(tmp_path / "ckpt"), str(tmp_path / "state")
+    job = sales_stream.StoreDailyRevenue(spark, state)
+    sales_stream.start_store_daily_revenue(
+        sales_stream.read_sales_stream(spark, first, max_files_per_trigger=1), job, ckpt
+    ).awaitTermination()
+    # A new job object over the same state and checkpoint, as after a restart.
+    resumed = sales_stream.StoreDailyRevenue(spark, state)
+    sales_stream.start_store_daily_revenue(
+        sales_stream.read_sales_stream(spark, landing, max_files_per_trigger=2), resumed, ckpt
+    ).awaitTermination()
+    assert_same_rows(resumed.result(), sales_stream.STREAMING_STORE_DAILY_REVENUE_SQL, odd_dir)
