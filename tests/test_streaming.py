@@ -38,18 +38,20 @@ def test_jobs_match_reference(spark, small_dir):
 
 
 def test_ingest_survives_restart_in_small_batches(spark, odd_dir, tmp_path):
+    pieces = str(tmp_path / "pieces")
+    _split(os.path.join(odd_dir, "raw_sales.parquet"), pieces, 6, "loaded_at")
+    names = sorted(os.listdir(pieces))
     landing = str(tmp_path / "landing")
-    _split(os.path.join(odd_dir, "raw_sales.parquet"), landing, 6, "loaded_at")
+    os.makedirs(landing)
+    for name in names[:3]:
+        os.link(os.path.join(pieces, name), os.path.join(landing, name))
     table, ckpt = str(tmp_path / "clean"), str(tmp_path / "ckpt")
-    # First run sees three files only, then the job stops.
-    first = str(tmp_path / "first")
-    os.makedirs(first)
-    for name in sorted(os.listdir(landing))[:3]:
-        os.link(os.path.join(landing, name), os.path.join(first, name))
     sales_stream.start_sales_ingest(
-        sales_stream.read_sales_stream(spark, first, max_files_per_trigger=1), table, ckpt
+        sales_stream.read_sales_stream(spark, landing, max_files_per_trigger=1), table, ckpt
     ).awaitTermination()
-    # Restart over the full landing folder: earlier files are not read again.
+    # The job stops; the rest lands; the restart reads only the new files.
+    for name in names[3:]:
+        os.link(os.path.join(pieces, name), os.path.join(landing, name))
     sales_stream.start_sales_ingest(
         sales_stream.read_sales_stream(spark, landing, max_files_per_trigger=2), table, ckpt
     ).awaitTermination()
@@ -104,18 +106,21 @@ def test_incremental_repeat_and_resume(spark, odd_dir, tmp_path, unit):
 
 
 def test_store_daily_revenue_resumes_after_a_stop(spark, odd_dir, tmp_path):
+    pieces = str(tmp_path / "pieces")
+    _split(os.path.join(odd_dir, "raw_sales.parquet"), pieces, 6, "loaded_at")
+    names = sorted(os.listdir(pieces))
     landing = str(tmp_path / "landing")
-    _split(os.path.join(odd_dir, "raw_sales.parquet"), landing, 6, "loaded_at")
-    first = str(tmp_path / "first")
-    os.makedirs(first)
-    for name in sorted(os.listdir(landing))[:2]:
-        os.link(os.path.join(landing, name), os.path.join(first, name))
+    os.makedirs(landing)
+    for name in names[:2]:
+        os.link(os.path.join(pieces, name), os.path.join(landing, name))
     ckpt, state = str(tmp_path / "ckpt"), str(tmp_path / "state")
     job = sales_stream.StoreDailyRevenue(spark, state)
     sales_stream.start_store_daily_revenue(
-        sales_stream.read_sales_stream(spark, first, max_files_per_trigger=1), job, ckpt
+        sales_stream.read_sales_stream(spark, landing, max_files_per_trigger=1), job, ckpt
     ).awaitTermination()
-    # A new job object over the same state and checkpoint, as after a restart.
+    # The job stops; more files land; a new job over the same state and checkpoint resumes.
+    for name in names[2:]:
+        os.link(os.path.join(pieces, name), os.path.join(landing, name))
     resumed = sales_stream.StoreDailyRevenue(spark, state)
     sales_stream.start_store_daily_revenue(
         sales_stream.read_sales_stream(spark, landing, max_files_per_trigger=2), resumed, ckpt
