@@ -408,8 +408,15 @@ DIMENSION_COLUMNS = [
 
 
 def daily_changes(updates: DataFrame) -> DataFrame:
-    """The last change per customer and UTC day: (customer_id, day, kind, attributes)."""
-    feed = normalized_feed(updates).withColumn("day", utc_day("updated_at"))
+    """The last change per customer and UTC day: (customer_id, day, kind, attributes).
+
+    Only upserts and deletes are changes; rows of any other kind are ignored.
+    """
+    feed = (
+        normalized_feed(updates)
+        .where(F.col("change_type").isin("upsert", "delete"))
+        .withColumn("day", utc_day("updated_at"))
+    )
     return (
         feed.groupBy("customer_id", "day")
         .agg(F.max_by(F.struct("customer_name", "email", "tier", "change_type"), _change_order()).alias("_v"))

@@ -26,6 +26,8 @@ def brute_force_merge(dim_rows: list[dict], feed_rows: list[dict]) -> list[tuple
     }
     daily: dict[tuple, tuple] = {}
     for cid, name, email, tier, kind, ts in feed:
+        if kind not in ("upsert", "delete"):
+            continue
         day = ts.astimezone(dt.timezone.utc).date()
         order = _key((ts, kind == "delete", name, email, tier))
         best = daily.get((cid, day))
@@ -92,6 +94,7 @@ def test_merge_edge_cases(spark):
             (1, "Ann", "a@x", "gold", "upsert", dt.datetime(2025, 1, 5, 10, tzinfo=utc)),
             (3, "Cy", None, None, "upsert", dt.datetime(2025, 1, 6, 23, 59, tzinfo=utc)),
             (3, "Cy", None, "gold", "upsert", dt.datetime(2025, 1, 6, 1, tzinfo=utc)),
+            (2, "Bob", "b@x", "gold", "rename", dt.datetime(2025, 1, 7, 1, tzinfo=utc)),
         ],
         "customer_id long, customer_name string, email string, tier string, change_type string, "
         "updated_at timestamp",
