@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from retail_marts import schemas
+from retail_marts.operators.metrics import CUSTOMER_METRICS_SQL
 
 
 def check_unique(df: DataFrame, column: str) -> DataFrame:
@@ -76,3 +77,7 @@ SELECT 'raw_products', count(*), NULL::BIGINT FROM raw_products
 UNION ALL
 SELECT 'raw_sales', count(*), NULL::BIGINT FROM raw_sales
 """
+
+
+CHECK_UNIQUE_EMAIL_SQL = check_unique_sql(CUSTOMER_METRICS_SQL, "email")
+CHECK_NOT_NULL_EMAIL_SQL = check_not_null_sql(CUSTOMER_METRICS_SQL, "email")

@@ -97,3 +97,8 @@ def nonnull(*cols: str) -> Column:
     for c in cols:
         cond = cond & F.col(c).isNotNull()
     return cond
+
+
+# Reference SQL (DuckDB) for the raw-layer reads.
+PARQUET_SCAN_SQL = "SELECT * FROM raw_sales"
+SOURCE_SCAN_SQL = "SELECT * FROM raw_customers"

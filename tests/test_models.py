@@ -7,6 +7,7 @@ import pytest
 from conftest import assert_same_rows
 from retail_marts import jobs
 from retail_marts.operators import checks, metrics, staging
+from retail_marts.sources import raw as raw_source
 
 CASES = {
     "customer_sales": (jobs.customer_sales, metrics.CUSTOMER_SALES_SQL),
@@ -20,14 +21,12 @@ CASES = {
     "stg_products": (jobs.stg_products, staging.STG_PRODUCTS_SQL),
     "stg_sales": (jobs.stg_sales, staging.STG_SALES_SQL),
     "current_customers": (jobs.current_customers, staging.CURRENT_CUSTOMERS_SQL),
-    "check_unique_email": (
-        jobs.check_unique_email,
-        checks.check_unique_sql(metrics.CUSTOMER_METRICS_SQL, "email"),
-    ),
-    "check_not_null_email": (
-        jobs.check_not_null_email,
-        checks.check_not_null_sql(metrics.CUSTOMER_METRICS_SQL, "email"),
-    ),
+    "check_unique_email": (jobs.check_unique_email, checks.CHECK_UNIQUE_EMAIL_SQL),
+    "check_not_null_email": (jobs.check_not_null_email, checks.CHECK_NOT_NULL_EMAIL_SQL),
+    "parquet_scan": (jobs.parquet_scan, raw_source.PARQUET_SCAN_SQL),
+    "typed_load": (jobs.typed_load, staging.STG_SALES_SQL),
+    "raw_table_replace": (jobs.raw_table_replace, staging.STG_SALES_SQL),
+    "source_scan": (jobs.source_scan, raw_source.SOURCE_SCAN_SQL),
     "table_counts": (jobs.table_counts, checks.TABLE_COUNTS_SQL),
 }
 
