@@ -44,48 +44,59 @@ def _raw(spark: SparkSession, folder: str) -> RawTables:
 
 
 def stg_customers(spark: SparkSession, folder: str) -> DataFrame:
+    """The customer staging model: every raw row in the declared columns."""
     return staging.stg_customers(_raw(spark, folder).customers)
 
 
 def stg_stores(spark: SparkSession, folder: str) -> DataFrame:
+    """The store staging model: every raw row in the declared columns."""
     return staging.stg_stores(_raw(spark, folder).stores)
 
 
 def stg_products(spark: SparkSession, folder: str) -> DataFrame:
+    """The product staging model: every raw row in the declared columns."""
     return staging.stg_products(_raw(spark, folder).products)
 
 
 def stg_sales(spark: SparkSession, folder: str) -> DataFrame:
+    """The sales staging model: every raw line in the declared columns."""
     return staging.stg_sales(_raw(spark, folder).sales)
 
 
 def current_customers(spark: SparkSession, folder: str) -> DataFrame:
+    """Customer versions whose is_current is true; false and NULL flags are dropped."""
     return staging.current_rows(_raw(spark, folder).customers)
 
 
 def customer_sales(spark: SparkSession, folder: str) -> DataFrame:
+    """Per customer: distinct transactions, money total and mean, first and last day."""
     return metrics.customer_sales(_raw(spark, folder).sales)
 
 
 def store_sales(spark: SparkSession, folder: str) -> DataFrame:
+    """Per store: distinct transactions and customers, money total and mean, dates."""
     return metrics.store_sales(_raw(spark, folder).sales)
 
 
 def product_sales(spark: SparkSession, folder: str) -> DataFrame:
+    """Per product: distinct transactions, customers and stores; units and revenue."""
     return metrics.product_sales(_raw(spark, folder).sales)
 
 
 def customer_metrics(spark: SparkSession, folder: str) -> DataFrame:
+    """Lifetime value and purchase history of every current customer row."""
     raw = _raw(spark, folder)
     return metrics.customer_metrics(raw.sales, raw.customers)
 
 
 def store_metrics(spark: SparkSession, folder: str) -> DataFrame:
+    """Revenue, customer reach and trading dates of every current store row."""
     raw = _raw(spark, folder)
     return metrics.store_metrics(raw.sales, raw.stores)
 
 
 def product_metrics(spark: SparkSession, folder: str) -> DataFrame:
+    """Volume, revenue and reach of every catalog product."""
     raw = _raw(spark, folder)
     return metrics.product_metrics(raw.sales, raw.products)
 
@@ -94,14 +105,17 @@ def product_metrics(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def check_unique_email(spark: SparkSession, folder: str) -> DataFrame:
+    """Emails shared by more than one customer_metrics row, with their number of rows."""
     return checks.check_unique(customer_metrics(spark, folder), "email")
 
 
 def check_not_null_email(spark: SparkSession, folder: str) -> DataFrame:
+    """The customer_metrics rows whose email is NULL."""
     return checks.check_not_null(customer_metrics(spark, folder), "email")
 
 
 def table_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows per table, and rows with a true ``is_current`` for the history tables."""
     raw = _raw(spark, folder)
     return checks.table_counts({name: raw.table(name) for name in
                                 ("raw_customers", "raw_stores", "raw_products", "raw_sales")})
@@ -111,86 +125,106 @@ def table_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def daily_store_revenue(spark: SparkSession, folder: str) -> DataFrame:
+    """Per (store, day): lines, distinct baskets, units and revenue."""
     return analytics.daily_store_revenue(_raw(spark, folder).sales)
 
 
 def store_rolling_7day_revenue(spark: SparkSession, folder: str) -> DataFrame:
+    """Per (store, day): the day's revenue and the trailing seven calendar days' revenue and basket count."""
     return analytics.store_rolling_7day_revenue(_raw(spark, folder).sales)
 
 
 def month_over_month_store_growth(spark: SparkSession, folder: str) -> DataFrame:
+    """Monthly revenue per store and its change from the previous calendar month."""
     return analytics.month_over_month_store_growth(_raw(spark, folder).sales)
 
 
 def basket_size_stats(spark: SparkSession, folder: str) -> DataFrame:
+    """Per store: baskets, lines, lines per basket, mean basket amount, largest basket."""
     return analytics.basket_size_stats(_raw(spark, folder).sales)
 
 
 def weekday_revenue_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """Revenue and mean daily revenue by ISO weekday (1 Monday .. 7 Sunday)."""
     return analytics.weekday_revenue_profile(_raw(spark, folder).sales)
 
 
 def monthly_category_revenue_rollup(spark: SparkSession, folder: str) -> DataFrame:
+    """Revenue, units and baskets by month and category, with month subtotals and a grand total (a ROLLUP)."""
     raw = _raw(spark, folder)
     return analytics.monthly_category_revenue_rollup(raw.sales, raw.products)
 
 
 def return_rate_by_category(spark: SparkSession, folder: str) -> DataFrame:
+    """Units sold and returned per category and the return rate."""
     raw = _raw(spark, folder)
     return analytics.return_rate_by_category(raw.sales, raw.products)
 
 
 def top_products_per_category(spark: SparkSession, folder: str) -> DataFrame:
+    """The ``k`` highest-revenue products of each category, ties included."""
     raw = _raw(spark, folder)
     return analytics.top_products_per_category(raw.sales, raw.products)
 
 
 def product_revenue_rank(spark: SparkSession, folder: str) -> DataFrame:
+    """Every catalog product's revenue, dense revenue rank and share of catalog revenue."""
     raw = _raw(spark, folder)
     return analytics.product_revenue_rank(raw.sales, raw.products)
 
 
 def customer_category_mix(spark: SparkSession, folder: str) -> DataFrame:
+    """Per (customer, category): revenue and its share of the customer's catalog spend."""
     raw = _raw(spark, folder)
     return analytics.customer_category_mix(raw.sales, raw.products)
 
 
 def store_type_location_cube(spark: SparkSession, folder: str) -> DataFrame:
+    """Revenue, baskets and stores over every grouping of current store type and location (a CUBE),
+    including subtotals and the grand total."""
     raw = _raw(spark, folder)
     return analytics.store_type_location_cube(raw.sales, raw.stores)
 
 
 def store_location_share(spark: SparkSession, folder: str) -> DataFrame:
+    """Each current store's revenue, its location's revenue and its share of it."""
     raw = _raw(spark, folder)
     return analytics.store_location_share(raw.sales, raw.stores)
 
 
 def customer_rfm_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Recency, frequency and monetary scores 1..5 (5 best) for every buying customer."""
     checkpoint_root(spark)
     return analytics.customer_rfm_scores(_raw(spark, folder).sales)
 
 
 def customer_cohort_retention(spark: SparkSession, folder: str) -> DataFrame:
+    """Share of each first-purchase-month cohort active k months later."""
     return analytics.customer_cohort_retention(_raw(spark, folder).sales)
 
 
 def new_vs_returning_monthly(spark: SparkSession, folder: str) -> DataFrame:
+    """Per month: first-time and returning customers and the revenue of each."""
     return analytics.new_vs_returning_monthly(_raw(spark, folder).sales)
 
 
 def customer_purchase_gaps(spark: SparkSession, folder: str) -> DataFrame:
+    """Per repeat customer: purchase days, mean and largest gap, last purchase day."""
     return analytics.customer_purchase_gaps(_raw(spark, folder).sales)
 
 
 def running_customer_value(spark: SparkSession, folder: str) -> DataFrame:
+    """Per (customer, day): the day's spend and the customer's spend to date."""
     return analytics.running_customer_value(_raw(spark, folder).sales)
 
 
 def customer_first_store(spark: SparkSession, folder: str) -> DataFrame:
+    """The store, day and basket of each customer's first recorded purchase line."""
     return analytics.customer_first_store(_raw(spark, folder).sales)
 
 
 def pareto_customers(spark: SparkSession, folder: str) -> DataFrame:
+    """The fewest customers whose revenue reaches ``share`` of all customer revenue."""
     return analytics.pareto_customers(_raw(spark, folder).sales)
 
 
@@ -215,38 +249,48 @@ def sales_quarantine(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def orphan_key_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Per foreign key of the fact: NULL, unknown and retired lines, unknown ids."""
     raw = _raw(spark, folder)
     return quality.orphan_key_report(raw.sales, raw.customers, raw.stores, raw.products)
 
 
 def amount_consistency_check(spark: SparkSession, folder: str) -> DataFrame:
+    """Lines whose amount differs from unit price times quantity, rounded to cents, by more than
+    half a cent."""
     return quality.amount_consistency_check(_raw(spark, folder).sales)
 
 
 def price_deviation_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """Lines priced below ``low`` times list price (rounded to cents) or above list price."""
     raw = _raw(spark, folder)
     return quality.price_deviation_audit(raw.sales, raw.products)
 
 
 def late_arrival_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Per trading day: lines, lines that arrived more than ``late_hours`` after the day began
+    (UTC), their share, and the longest delay in hours."""
     return quality.late_arrival_report(_raw(spark, folder).sales)
 
 
 def column_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """Per (table, column): rows, NULLs and exact distinct non-NULL values."""
     raw = _raw(spark, folder)
     return quality.column_profile({name: raw.table(name) for name in quality.PROFILED_TABLES})
 
 
 def email_normalized_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """Addresses shared by several current customers once case and surrounding white space are ignored."""
     return quality.email_normalized_duplicates(_raw(spark, folder).customers)
 
 
 def customers_without_purchases(spark: SparkSession, folder: str) -> DataFrame:
+    """Current customers with no sales line, with their earliest signup date."""
     raw = _raw(spark, folder)
     return quality.customers_without_purchases(raw.customers, raw.sales)
 
 
 def products_never_sold(spark: SparkSession, folder: str) -> DataFrame:
+    """Catalog products that no sales line refers to."""
     raw = _raw(spark, folder)
     return quality.products_never_sold(raw.products, raw.sales)
 
@@ -288,39 +332,47 @@ def parquet_export(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def current_customers_dedup(spark: SparkSession, folder: str) -> DataFrame:
+    """Exactly one current row per customer id; customers without one are left out."""
     return scd2.current_customers_dedup(_raw(spark, folder).customers)
 
 
 def customer_dimension_as_of(spark: SparkSession, folder: str) -> DataFrame:
+    """Customer versions in force on 2024-06-30 by their validity ranges."""
     return scd2.customer_dimension_as_of(_raw(spark, folder).customers)
 
 
 def point_in_time_sales(spark: SparkSession, folder: str) -> DataFrame:
+    """Each sales line with the customer tier and store type in force on its sale date."""
     checkpoint_root(spark)
     raw = _raw(spark, folder)
     return scd2.point_in_time_sales(raw.sales, raw.customers, raw.stores)
 
 
 def tier_revenue_at_sale(spark: SparkSession, folder: str) -> DataFrame:
+    """Monthly lines, baskets and revenue by the tier customers held when they bought."""
     checkpoint_root(spark)
     raw = _raw(spark, folder)
     return scd2.tier_revenue_at_sale(raw.sales, raw.customers)
 
 
 def customer_tier_transitions(spark: SparkSession, folder: str) -> DataFrame:
+    """Counts of consecutive tier changes in each customer's history."""
     return scd2.customer_tier_transitions(_raw(spark, folder).customers)
 
 
 def store_change_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Per store: versions, type and location changes, first start, current rows."""
     return scd2.store_change_history(_raw(spark, folder).stores)
 
 
 def scd2_integrity_check(spark: SparkSession, folder: str) -> DataFrame:
+    """One row per (table, entity, defect) in the customer and store histories."""
     raw = _raw(spark, folder)
     return scd2.scd2_integrity_check(raw.customers, raw.stores)
 
 
 def latest_customer_update(spark: SparkSession, folder: str) -> DataFrame:
+    """The latest change per customer; arrival order does not matter."""
     return scd2.latest_customer_update(_raw(spark, folder).customer_updates)
 
 
@@ -389,24 +441,32 @@ def price_lookup(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def price_sales(spark: SparkSession, folder: str) -> DataFrame:
+    """Re-price lines: unit price is list price times a drawn factor in [0.9, 1.0], rounded to
+    cents; amount is that unit price times quantity, rounded to cents. Lines without quantity or
+    without a priced catalog product are left out."""
     raw = _raw(spark, folder)
     return builders.price_sales(raw.sales, raw.products)
 
 
 def assign_foreign_keys(spark: SparkSession, folder: str) -> DataFrame:
+    """Give each sales line a customer drawn uniformly from the current customers."""
     raw = _raw(spark, folder)
     return builders.assign_foreign_keys(raw.sales, raw.customers)
 
 
 def customer_history(spark: SparkSession, folder: str) -> DataFrame:
+    """A type 2 customer dimension built from the people in ``customers``."""
     return builders.customer_history(_raw(spark, folder).customers)
 
 
 def store_history(spark: SparkSession, folder: str) -> DataFrame:
+    """A type 2 store dimension built from the current attributes in ``stores``."""
     return builders.store_history(_raw(spark, folder).stores)
 
 
 def product_catalog(spark: SparkSession, folder: str) -> DataFrame:
+    """Number catalog rows 1..n by ascending list price (NULL last), then by the original id;
+    names, categories and prices are copied."""
     return builders.product_catalog(_raw(spark, folder).products)
 
 
@@ -420,35 +480,46 @@ def sales_fact(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def product_pair_affinity(spark: SparkSession, folder: str) -> DataFrame:
+    """Support, confidence both ways and lift of product pairs sharing at least ``min_baskets`` baskets."""
     return baskets.product_pair_affinity(_raw(spark, folder).sales)
 
 
 def frequent_itemsets(spark: SparkSession, folder: str) -> DataFrame:
+    """Every product set in at least ``max(2, ceil(share * N))`` of the N baskets."""
     return baskets.frequent_itemsets(_raw(spark, folder).sales)
 
 
 def association_rules(spark: SparkSession, folder: str) -> DataFrame:
+    """Rules X -> y over the frequent itemsets with confidence at least ``min_confidence``."""
     return baskets.association_rules(_raw(spark, folder).sales)
 
 
 def approx_store_reach(spark: SparkSession, folder: str) -> DataFrame:
+    """Per store: exact lines and an estimate of distinct customers (HyperLogLog++)."""
     return approx.approx_store_reach(_raw(spark, folder).sales)
 
 
 def approx_amount_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+    """Per category: exact line count and approximate median and 90th percentile amount (rank error
+    at most ``n / accuracy``)."""
     raw = _raw(spark, folder)
     return approx.approx_amount_quantiles(raw.sales, raw.products)
 
 
 def heavy_hitter_products(spark: SparkSession, folder: str) -> DataFrame:
+    """Products with at least ``share`` of all lines that name a product."""
     return approx.heavy_hitter_products(_raw(spark, folder).sales)
 
 
 def stratified_sales_sample(spark: SparkSession, folder: str) -> DataFrame:
+    """Keep each line that has a store with probability ``fraction``, decided by a hash of the seed
+    and the line itself, so each store is sampled at the same rate and the sample does not depend
+    on partitioning."""
     return approx.stratified_sales_sample(_raw(spark, folder).sales)
 
 
 def customer_identity_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    """Ids in clusters of two or more: cluster_id is the least id of the cluster."""
     checkpoint_root(spark)
     return identity.customer_identity_clusters(_raw(spark, folder).customers)
 
@@ -457,25 +528,35 @@ def customer_identity_clusters(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def customer_segments(spark: SparkSession, folder: str) -> DataFrame:
+    """k-means segments of buying customers on log recency, frequency and spend."""
     raw = _raw(spark, folder)
     return predictive.customer_segments(raw.sales, raw.customers)
 
 
 def product_recommendations(spark: SparkSession, folder: str) -> DataFrame:
+    """Up to ``k`` catalog products per buying customer that the customer has not bought yet, by
+    item-to-item collaborative filtering."""
     raw = _raw(spark, folder)
     return predictive.product_recommendations(raw.sales, raw.products)
 
 
 def weekly_demand_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    """Next week's units sold per (product, store): an exponentially weighted mean of the weekly
+    units sold in the 52 weeks before ``as_of``, weeks without sales counting as zero, with the
+    given half-life."""
     return predictive.weekly_demand_forecast(_raw(spark, folder).sales)
 
 
 def churn_propensity(spark: SparkSession, folder: str) -> DataFrame:
+    """Probability that each current customer does not buy again, from a logistic regression
+    trained on which earlier buyers stopped buying."""
     raw = _raw(spark, folder)
     return predictive.churn_propensity(raw.sales, raw.customers)
 
 
 def clv_prediction(spark: SparkSession, folder: str) -> DataFrame:
+    """Each current customer's expected spend over the next ``horizon_days``, from gradient-boosted
+    trees trained on how earlier features predicted the spend of the following ``horizon_days``."""
     raw = _raw(spark, folder)
     return predictive.clv_prediction(raw.sales, raw.customers)
 
