@@ -1,18 +1,19 @@
 """Runnable jobs: each takes a Spark session and the folder of raw Parquet tables.
 
 A job reads the raw tables it needs from ``folder`` (``raw_sales.parquet`` and
-so on), applies the library's operators and returns a lazy DataFrame; nothing
-runs until the caller acts on it. Jobs that write (loads, exports, incremental
-tables, streams) do so under the shared ``spark.checkpoint.dir`` folder unless
-told otherwise, and return what they wrote.
+so on), applies the library's operators and returns a DataFrame. Most return
+a lazy plan; some first run small jobs of their own while planning (a count,
+quantile cut points, a checkpoint of a dimension-sized table). Jobs that write
+(loads, exports, incremental tables, streams) do so under the shared
+``spark.checkpoint.dir`` folder and return what they wrote.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
-
 import os
 
+from pyspark.sql import DataFrame, SparkSession
+
 from retail_marts import schemas
 from retail_marts.operators import (
     analytics,
@@ -28,12 +29,12 @@ from retail_marts.operators import (
     staging,
 )
 from retail_marts.plans import incremental, quality_tables, warehouse
-from retail_marts.streaming import customer_updates, sales_stream
 from retail_marts.session import checkpoint_root, work_folder
 from retail_marts.sources import raw as raw_source
 from retail_marts.sources.raw import RawTables
 from retail_marts.sources.sinks import parquet_export as export_tables
 from retail_marts.sources.sinks import raw_table_replace as raw_replace
+from retail_marts.streaming import customer_updates, sales_stream
 
 
 def _raw(spark: SparkSession, folder: str) -> RawTables:
