@@ -6,7 +6,6 @@ import os
 
 import pyarrow.parquet as pq
 import pytest
-from pyspark.sql import functions as F
 
 from conftest import assert_same_rows
 from retail_marts import jobs
