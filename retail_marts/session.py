@@ -14,11 +14,15 @@ import uuid
 from pyspark.sql import SparkSession
 
 # Settings every job relies on: adaptive execution re-plans joins and
-# partition counts at runtime and splits skewed join partitions.
+# partition counts at runtime and splits skewed join partitions. Shuffles start
+# wide and are coalesced to about the advisory size, so one setting serves
+# small and very large inputs; scans split files into 256 MB tasks.
 RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.files.maxPartitionBytes": "256m",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
 }
