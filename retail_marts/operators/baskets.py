@@ -27,7 +27,7 @@ def basket_items(sales: DataFrame) -> DataFrame:
     return sales.where(F.col("product_id").isNotNull()).select("transaction_id", "product_id").distinct()
 
 
-def pair_counts(items: DataFrame, large_basket: int = 64) -> DataFrame:
+def pair_counts(items: DataFrame, large_basket: int = 64, any_large: bool | None = None) -> DataFrame:
     """(product_a, product_b, pair_baskets) for every pair of products held together
     in at least one basket, exactly.
 
@@ -51,7 +51,9 @@ def pair_counts(items: DataFrame, large_basket: int = 64) -> DataFrame:
         .groupBy("product_a", "product_b")
         .agg(F.count(F.lit(1)).alias("_small"))
     )
-    if sizes.where(F.col("_size") > large_basket).limit(1).count() == 0:
+    if any_large is None:
+        any_large = sizes.where(F.col("_size") > large_basket).limit(1).count() > 0
+    if not any_large:
         return in_small.withColumnRenamed("_small", "pair_baskets")
     # Large baskets holding both products of a pair seen in a small basket.
     holds_a = large.select("_basket", F.col("product_id").alias("product_a"))
@@ -101,10 +103,17 @@ def product_pair_affinity(sales: DataFrame, min_baskets: int = 2, large_basket:
     ``min_baskets`` baskets."""
     items = basket_items(sales)
     per_product = items.groupBy("product_id").agg(F.count(F.lit(1)).alias("_baskets"))
-    n = items.select("transaction_id").distinct().count()
     frequent = per_product.where(F.col("_baskets") >= min_baskets)
+    # One pass gives the number of baskets and whether any is large after pruning.
+    kept_size = (
+        items.join(per_product, "product_id")
+        .groupBy("transaction_id")
+        .agg(F.count_if(F.col("_baskets") >= min_baskets).alias("_kept"))
+    )
+    stats = kept_size.agg(F.count(F.lit(1)).alias("n"), F.max("_kept").alias("largest")).first()
+    n, any_large = stats["n"], (stats["largest"] or 0) > large_basket
     kept = items.join(frequent.select("product_id"), "product_id", "left_semi")
-    pairs = pair_counts(kept, large_basket).where(F.col("pair_baskets") >= min_baskets)
+    pairs = pair_counts(kept, large_basket, any_large).where(F.col("pair_baskets") >= min_baskets)
     ca = frequent.select(F.col("product_id").alias("product_a"), F.col("_baskets").alias("_ca"))
     cb = frequent.select(F.col("product_id").alias("product_b"), F.col("_baskets").alias("_cb"))
     support = F.col("pair_baskets") / F.lit(float(n))
