@@ -3,12 +3,8 @@
 Two ids are linked when any of their rows share a normalised email, or a
 normalised name together with a signup date. Instead of pairing every id with
 every other id that shares a value, which is quadratic in a popular value,
-the links are kept as a bipartite graph of (id, shared value) edges, one per
-distinct pair, and connected components are found by propagating the least
-id: each value takes the least label of its ids, each id the least label of
-its values, and then the label of its label (pointer jumping), until nothing
-changes. Every round is two aggregations and a few joins; the lineage is cut
-with a reliable checkpoint every few rounds.
+the links are kept as (id, shared value) edges, one per distinct pair, and the
+clusters are their connected components.
 """
 
 from __future__ import annotations
@@ -17,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from retail_marts.functions.text import normalized_email, normalized_name
+from retail_marts.operators.components import connected_components
 
 
 def identity_links(customers: DataFrame) -> DataFrame:
@@ -31,34 +28,9 @@ def identity_links(customers: DataFrame) -> DataFrame:
     return email.unionByName(name).where(F.col("link").isNotNull()).distinct()
 
 
-def connected_components(edges: DataFrame, checkpoint_every: int = 3, max_rounds: int = 100) -> DataFrame:
-    """(customer_id, label): the least id reachable through shared links."""
-    labels = edges.select("customer_id").distinct().withColumn("label", F.col("customer_id"))
-    for round_no in range(1, max_rounds + 1):
-        link_label = edges.join(labels, "customer_id").groupBy("link").agg(F.min("label").alias("_l"))
-        proposed = edges.join(link_label, "link").groupBy("customer_id").agg(F.min("_l").alias("_new"))
-        updated = labels.join(proposed, "customer_id", "left").select(
-            "customer_id", F.least(F.col("label"), F.coalesce(F.col("_new"), F.col("label"))).alias("label")
-        )
-        # Pointer jumping: take the label of one's label too, so a long chain of
-        # links settles in a logarithmic number of rounds.
-        jump = updated.select(F.col("customer_id").alias("label"), F.col("label").alias("_jump"))
-        updated = updated.join(jump, "label", "left").select(
-            "customer_id", F.least(F.col("label"), F.coalesce(F.col("_jump"), F.col("label"))).alias("label")
-        )
-        updated = updated.checkpoint() if round_no % checkpoint_every == 0 else updated.persist()
-        previous = labels.select("customer_id", F.col("label").alias("_old"))
-        changed = updated.join(previous, "customer_id").where(F.col("label") != F.col("_old")).count()
-        labels.unpersist()
-        labels = updated
-        if changed == 0:
-            return labels
-    raise RuntimeError(f"identity clusters did not settle in {max_rounds} rounds")
-
-
 def customer_identity_clusters(customers: DataFrame) -> DataFrame:
     """Ids in clusters of two or more: cluster_id is the least id of the cluster."""
-    labels = connected_components(identity_links(customers))
+    labels = connected_components(identity_links(customers), "customer_id", "link")
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("cluster_size"))
     return (
         labels.join(sizes.where(F.col("cluster_size") >= 2), "label")

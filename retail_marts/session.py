@@ -11,7 +11,7 @@ from __future__ import annotations
 import os
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job relies on: adaptive execution re-plans joins and
 # partition counts at runtime and splits skewed join partitions. Shuffles start
@@ -55,3 +55,15 @@ def checkpoint_root(spark: SparkSession) -> str:
 def work_folder(spark: SparkSession, job: str, run: str | None = None) -> str:
     """A fresh folder for one run of a job under the shared checkpoint folder."""
     return os.path.join(checkpoint_root(spark), "retail_marts", job, run or uuid.uuid4().hex)
+
+
+def written(df: DataFrame, job: str) -> DataFrame:
+    """The same rows, computed once and kept as Parquet in a fresh work folder.
+
+    This cuts the lineage in a way that survives lost executors. Spark also
+    knows the size of the result, so it can choose joins by it, and assumes no
+    partitioning, so adaptive execution may split a hot key's rows.
+    """
+    folder = work_folder(df.sparkSession, job)
+    df.write.parquet(folder)
+    return df.sparkSession.read.schema(df.schema).parquet(folder)
