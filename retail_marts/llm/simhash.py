@@ -25,6 +25,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from retail_marts.llm.batches import sliced
+from retail_marts.llm.unions import united
 from retail_marts.operators.components import connected_components
 from retail_marts.session import written
 
@@ -102,22 +103,6 @@ class VantageTree:
         return place, node - (1 << self.depth)
 
 
-def united(count: int, pairs: Iterator[tuple[np.ndarray, np.ndarray]]) -> np.ndarray:
-    """For each of ``count`` places, the least place it is connected to by pairs."""
-    root = np.arange(count)
-    for a, b in pairs:
-        while True:
-            x, y = root[a], root[b]
-            apart = x != y
-            if not apart.any():
-                break
-            a, b, x, y = a[apart], b[apart], x[apart], y[apart]
-            np.minimum.at(root, np.maximum(x, y), np.minimum(x, y))
-            while (root != root[root]).any():
-                root = root[root]
-    return root
-
-
 def close_pairs(asking: np.ndarray, home: np.ndarray, reach: int, leaf_points: int = 256) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """All (place in ``asking``, place in ``home``) within ``reach`` bits, in portions."""
     tree = VantageTree(home, max(0, (len(home) // leaf_points).bit_length()))
