@@ -36,8 +36,7 @@ def without_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
 def packed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The pieces of all documents, with their token ids, placed in training sequences."""
-    tokens = packing.tokenize(docs, read_definition(), "text", ["doc_id"], jobs.END_OF_DOCUMENT)
-    return packing.pack(tokens, "token_ids", "doc_id")
+    return packing.pack(docs, "text", "doc_id", packing.Tokenizing(read_definition(), jobs.END_OF_DOCUMENT))
 
 
 STAGES = [

@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 from retail_marts.llm.batches import sliced
 from retail_marts.llm.vocabulary import WORDS, parse
 
-REMEMBERED = 1_000_000
+REMEMBERED = 600_000
 CELLS = 1 << 20
 
 

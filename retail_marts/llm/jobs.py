@@ -32,14 +32,14 @@ def held_out(key: str) -> Column:
 
 
 def language_model(documents: DataFrame) -> language.LanguageModel:
-    return language.learn_languages(documents.where(~held_out("doc_id")), "text", "lang")
+    return language.learn_languages(documents.where(~held_out("doc_id")), "doc_id", "text", "lang")
 
 
 def grade_model(documents: DataFrame, labels: DataFrame) -> quality.GradeModel:
     """Grades: 0 abusive, 1 poor, 2 good. A document with an unknown rating that matters is left out."""
     grade = F.when(F.col("toxic") == 1, 0).when(F.col("toxic") == 0, 1 + F.col("quality"))
-    rated = labels.where(~held_out("doc_id")).select("doc_id", grade.alias("_grade")).dropna()
-    return quality.learn_grades(documents.select("doc_id", "text").join(rated, "doc_id"), "text", "_grade")
+    rated = labels.where(~held_out("doc_id")).select("doc_id", grade.alias("grade"))
+    return quality.learn_grades(documents, rated, "doc_id", "text", "grade")
 
 
 def document_languages(spark: SparkSession, folder: str) -> DataFrame:
@@ -76,8 +76,8 @@ def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
 
 def packed_documents(spark: SparkSession, folder: str, tokenizer: str | None = None) -> DataFrame:
     """Every document cut and packed into training sequences, one row for each piece."""
-    tokens = packing.tokenize(table(spark, folder, "documents"), read_definition(tokenizer), "text", ["doc_id"], END_OF_DOCUMENT)
-    return packing.pack(tokens, "token_ids", "doc_id").select(
+    encode = packing.Tokenizing(read_definition(tokenizer), END_OF_DOCUMENT)
+    return packing.pack(table(spark, folder, "documents"), "text", "doc_id", encode).select(
         "doc_id", "start", "length", F.crc32("token_ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset"
     )
 

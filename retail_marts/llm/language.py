@@ -120,20 +120,20 @@ class LanguageModel:
         return language, score
 
 
-def learn_languages(labelled: DataFrame, text: str, lang: str, per_language: int = 400) -> LanguageModel:
-    """Learn from about ``per_language`` texts of each language, chosen by a hash of the text.
+def learn_languages(labelled: DataFrame, key: str, text: str, lang: str, per_language: int = 400) -> LanguageModel:
+    """Learn from about ``per_language`` texts of each language, chosen by a hash of the key.
 
     Rows with a null or empty label or a null text are left out. Without any
     labelled text the model finds every text undetermined.
     """
-    rows = labelled.select(F.col(text).alias("text"), F.col(lang).alias("lang")).where(
+    rows = labelled.select(F.col(key).alias("key"), F.col(text).alias("text"), F.col(lang).alias("lang")).where(
         F.col("text").isNotNull() & (F.col("lang") != "")
     )
     counts = {r["lang"]: r["n"] for r in rows.groupBy("lang").agg(F.count(F.lit(1)).alias("n")).collect()}
     if not counts:
         return LanguageModel({}, {}, {})
     share = F.create_map(*[F.lit(v) for k, n in counts.items() for v in (k, min(1.0, per_language / n))])
-    drawn = F.pmod(F.xxhash64("text"), F.lit(1 << 30)) < share[F.col("lang")] * float(1 << 30)
+    drawn = F.pmod(F.xxhash64("key"), F.lit(1 << 30)) < share[F.col("lang")] * float(1 << 30)
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in sliced(batches, "text"):

@@ -14,7 +14,7 @@ padding. A rerun task reads the same rows and makes the same sequences.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import lru_cache
 
@@ -104,10 +104,46 @@ class Packer:
         self.pieces = [p for p, still in zip(pieces, waiting) if still]
 
 
+@lru_cache(maxsize=2)
+def _encoding(definition: str) -> tiktoken.Encoding:
+    vocabulary = parse(definition)
+    ordinary = {p: n for n, p in enumerate(vocabulary.pieces) if n not in vocabulary.special.values()}
+    made = [ordinary[vocabulary.pieces[a] + vocabulary.pieces[b]] for a, b in vocabulary.merges]
+    if made != sorted(made):
+        raise ValueError("the ids of merged pairs are not in the order of their merges")
+    return tiktoken.Encoding("vocabulary", pat_str=WORDS, mergeable_ranks=ordinary, special_tokens=vocabulary.special)
+
+
+@lru_cache(maxsize=2)
+def _patient_encoding(definition: str) -> Tokenizer:
+    return Tokenizer.from_str(definition)
+
+
+def _ids(definition: str, text: str) -> np.ndarray:
+    """The ids of a text; the fast encoder gives up on a run of millions of spaces, the other one doesn't."""
+    try:
+        return _encoding(definition).encode_to_numpy(text, allowed_special="all").astype("<u4")
+    except ValueError:
+        return np.array(_patient_encoding(definition).encode(text, add_special_tokens=False).ids, "<u4")
+
+
+@dataclass(frozen=True)
+class Tokenizing:
+    """Gives the token ids of whole texts, each closed by ``end_id``; null is an empty text."""
+
+    definition: str
+    end_id: int
+
+    def __call__(self, texts: list[str | None]) -> list[bytes]:
+        end = np.array([self.end_id], "<u4").tobytes()
+        return [_ids(self.definition, t or "").tobytes() + end for t in texts]
+
+
 def pack(
     df: DataFrame,
-    token_ids: str,
+    content: str,
     key: str,
+    encode: Callable[[list], list[bytes]] | None = None,
     room: Room = Room(),
     prompt_tokens: str | None = None,
     shortest_cut: int = 32,
@@ -115,7 +151,8 @@ def pack(
 ) -> DataFrame:
     """One row for each piece: where it comes from and where it lies.
 
-    ``token_ids`` holds four little-endian bytes for each id; ``prompt_tokens``
+    ``content`` is a text column that ``encode`` turns into token ids, four
+    little-endian bytes for each, or holds such ids itself. ``prompt_tokens``
     says how many of the first ones bear no loss (none if not given). The
     result has ``key``, ``start`` (the row's tokens before the piece),
     ``length``, ``token_ids`` of the piece, ``doc_tokens`` (of the whole row),
@@ -126,7 +163,7 @@ def pack(
     if min(room.tokens, room.segments, room.loss_tokens) < 1:
         raise ValueError("a sequence needs room for at least one token, segment and loss-bearing token")
     prompt = F.coalesce(F.col(prompt_tokens).cast("long"), F.lit(0)) if prompt_tokens else F.lit(0).cast("long")
-    selected = df.select(F.col(key).alias("_key"), F.col(token_ids).alias("_ids"), prompt.alias("_prompt"))
+    selected = df.select(F.col(key).alias("_key"), F.col(content).alias("_content"), prompt.alias("_prompt"))
     key_type = selected.schema["_key"].dataType.simpleString()
     schema = (
         f"`{key}` {key_type}, start long, length long, token_ids binary, doc_tokens long, "
@@ -158,9 +195,10 @@ def pack(
             for r in [r for r in keys if r not in held]:
                 del keys[r]
 
-        for batch in sliced(batches, "_ids"):
+        for batch in sliced(batches, "_content"):
             key_kind = batch.schema.field("_key").type
-            for k, ids, silent in zip(*[c.to_pylist() for c in batch.columns]):
+            own, contents, silences = (c.to_pylist() for c in batch.columns)
+            for k, ids, silent in zip(own, encode(contents) if encode else contents, silences):
                 if ids:
                     keys[row] = k
                     packer.add(Piece(row, ids, 0, len(ids) // 4, silent))
@@ -171,40 +209,3 @@ def pack(
             yield from rows(0)
 
     return selected.mapInArrow(run, schema)
-
-
-@lru_cache(maxsize=2)
-def _encoding(definition: str) -> tiktoken.Encoding:
-    vocabulary = parse(definition)
-    ordinary = {p: n for n, p in enumerate(vocabulary.pieces) if n not in vocabulary.special.values()}
-    made = [ordinary[vocabulary.pieces[a] + vocabulary.pieces[b]] for a, b in vocabulary.merges]
-    if made != sorted(made):
-        raise ValueError("the ids of merged pairs are not in the order of their merges")
-    return tiktoken.Encoding("vocabulary", pat_str=WORDS, mergeable_ranks=ordinary, special_tokens=vocabulary.special)
-
-
-@lru_cache(maxsize=2)
-def _patient_encoding(definition: str) -> Tokenizer:
-    return Tokenizer.from_str(definition)
-
-
-def _ids(definition: str, text: str) -> np.ndarray:
-    """The ids of a text; the fast encoder gives up on a run of millions of spaces, the other one doesn't."""
-    try:
-        return _encoding(definition).encode_to_numpy(text, allowed_special="all").astype("<u4")
-    except ValueError:
-        return np.array(_patient_encoding(definition).encode(text, add_special_tokens=False).ids, "<u4")
-
-
-def tokenize(df: DataFrame, definition: str, text: str, keys: list[str], end_id: int) -> DataFrame:
-    """The ``keys`` columns and ``token_ids`` of each whole text, closed by ``end_id``; null is an empty text."""
-    selected = df.select(*keys, F.col(text).alias("_text"))
-    schema = df.select(*keys, F.lit(b"").alias("token_ids")).schema
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        end = np.array([end_id], "<u4").tobytes()
-        for batch in sliced(batches, "_text"):
-            ids = [_ids(definition, t or "").tobytes() + end for t in batch.column("_text").to_pylist()]
-            yield pa.RecordBatch.from_arrays([*batch.columns[:-1], pa.array(ids, pa.binary())], [*keys, "token_ids"])
-
-    return selected.mapInArrow(run, schema)

@@ -129,20 +129,20 @@ def fit(buckets: np.ndarray, ends: np.ndarray, grades: np.ndarray, passes: int =
 
 
 def learn_grades(
-    rated: DataFrame, text: str, grade: str, sample_rows: int = 10_000, fewest_texts: int = 5
+    texts: DataFrame, ratings: DataFrame, key: str, text: str, grade: str, sample_rows: int = 10_000, fewest_texts: int = 5
 ) -> GradeModel:
-    """Fit on about ``sample_rows`` rated texts, chosen by a hash of the text.
+    """Fit on about ``sample_rows`` ratings, chosen by a hash of their key, and the texts they belong to.
 
     Grades are whole numbers from 0; rows without a text or a grade are left
     out. A bucket found in under ``fewest_texts`` of the sampled texts gets no
     weight. Without any rated text every tail probability is one half.
     """
-    rows = rated.select(F.col(text).alias("text"), F.col(grade).cast("int").alias("grade")).where(
-        F.col("text").isNotNull() & (F.col("grade") >= 0)
-    )
-    total = rows.count()
-    share = F.lit(min(1.0, sample_rows / max(total, 1)) * (1 << 30))
-    chosen = rows.where(F.pmod(F.xxhash64("text"), F.lit(1 << 30)) < share).limit(2 * sample_rows)
+    rated = ratings.select(F.col(key).alias("key"), F.col(grade).cast("int").alias("grade")).where("key IS NOT NULL AND grade >= 0")
+    share = F.lit(min(1.0, sample_rows / max(rated.count(), 1)) * (1 << 30))
+    few = rated.where(F.pmod(F.xxhash64("key"), F.lit(1 << 30)) < share).limit(2 * sample_rows)
+    # The limit bounds what is broadcast, so the texts need no shuffle.
+    known = texts.select(F.col(key).alias("key"), F.col(text).alias("text")).where(F.col("text").isNotNull())
+    chosen = known.join(F.broadcast(few), "key").select("text", "grade").limit(2 * sample_rows)
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in sliced(batches, "text"):
