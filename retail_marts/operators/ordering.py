@@ -13,6 +13,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from retail_marts.session import written
+
 
 def _parts(df: DataFrame, parts: int | None) -> int:
     if parts:
@@ -35,7 +37,9 @@ def running_totals(
     n = _parts(df, parts)
     ranged = df.repartitionByRange(n, *order).withColumn("_part", F.spark_partition_id())
     names = list(weights)
-    ranged = ranged.select("*", *[weights[k].alias(f"_w_{k}") for k in names])
+    # Written before the branches below: Spark samples the ranges anew for each
+    # use of the partitioning, and may then cut them elsewhere.
+    ranged = written(ranged.select("*", *[weights[k].alias(f"_w_{k}") for k in names]), "ordering")
     upto = Window.partitionBy("_part").orderBy(*order).rowsBetween(
         Window.unboundedPreceding, Window.currentRow
     )

@@ -124,3 +124,24 @@ def test_sales_fact_laws(spark, small_dir):
     assert sum(out.select([F.count_if(F.col(c).isNull()) for c in out.columns]).first()) == 0
     again = builders.sales_fact(raw.customers.repartition(3), raw.stores, raw.products.repartition(2), n)
     assert again.exceptAll(out).count() == 0
+
+
+def test_catalog_ids_have_no_gaps_in_a_large_catalog(spark):
+    items = spark.range(300_000).selectExpr("concat('item ', id) AS product_name", "'toys' AS category", "1.0D AS base_price", "id AS position")
+    from retail_marts.operators.ordering import row_positions
+
+    rows = row_positions(items, [F.col("product_name")], "product_id").select("product_id", "product_name", "category", "position")
+    ids = rows.toPandas()["product_id"]
+    assert sorted(ids) == list(range(1, 300_001))
+
+
+def test_lookup_fails_whichever_columns_are_read(spark):
+    from retail_marts import schemas
+
+    sales = spark.createDataFrame([(1, 1, 1, 5, None, 1, 1.0, 1.0)], schemas.SALES)
+    products = spark.createDataFrame([(5, 2.0)], "product_id long, base_price double")
+    assert builders.price_lookup(sales, products).first()["base_price"] == 2.0
+    unknown = builders.price_lookup(sales, products.where("product_id = 0"))
+    for read in (lambda: unknown.count(), lambda: unknown.select("amount").collect()):
+        with pytest.raises(Exception, match="unknown product_id"):
+            read()
