@@ -29,7 +29,7 @@ from retail_marts.operators import (
     staging,
 )
 from retail_marts.plans import incremental, quality_tables, warehouse
-from retail_marts.session import checkpoint_root, work_folder
+from retail_marts.session import checkpoint_root, run_of, work_folder
 from retail_marts.sources import raw as raw_source
 from retail_marts.sources.raw import RawTables
 from retail_marts.sources.sinks import parquet_export as export_tables
@@ -389,45 +389,45 @@ def scd2_customer_merge(spark: SparkSession, folder: str) -> DataFrame:
 # ---- streams and incremental tables -----------------------------------------------
 
 
-def streaming_sales_ingest(spark: SparkSession, folder: str) -> DataFrame:
+def streaming_sales_ingest(spark: SparkSession, folder: str, run: str | None = None) -> DataFrame:
     """Streams the sales file into a clean table, dropping re-deliveries; returns the table."""
-    root = work_folder(spark, "streaming_sales_ingest")
+    root = work_folder(spark, "streaming_sales_ingest", run or run_of(folder))
     table = os.path.join(root, "clean_sales")
-    stream = sales_stream.read_sales_stream(spark, folder, "raw_sales.parquet")
+    stream = sales_stream.read_sales_stream(spark, os.path.join(folder, "raw_sales.parquet"))
     sales_stream.start_sales_ingest(stream, table, os.path.join(root, "checkpoint")).awaitTermination()
-    return spark.read.schema(schemas.SALES_DELIVERED).parquet(table)
+    return sales_stream.read_clean_sales(spark, table)
 
 
-def streaming_store_daily_revenue(spark: SparkSession, folder: str) -> DataFrame:
+def streaming_store_daily_revenue(spark: SparkSession, folder: str, run: str | None = None) -> DataFrame:
     """Streams the sales file into live store-day revenue; returns every store-day's total."""
-    root = work_folder(spark, "streaming_store_daily_revenue")
+    root = work_folder(spark, "streaming_store_daily_revenue", run or run_of(folder))
     job = sales_stream.StoreDailyRevenue(spark, root)
-    stream = sales_stream.read_sales_stream(spark, folder, "raw_sales.parquet")
+    stream = sales_stream.read_sales_stream(spark, os.path.join(folder, "raw_sales.parquet"))
     sales_stream.start_store_daily_revenue(stream, job, os.path.join(root, "checkpoint")).awaitTermination()
     return job.result()
 
 
-def streaming_customer_updates_merge(spark: SparkSession, folder: str) -> DataFrame:
+def streaming_customer_updates_merge(spark: SparkSession, folder: str, run: str | None = None) -> DataFrame:
     """Streams the change feed into the customer history; returns the final history."""
-    root = work_folder(spark, "streaming_customer_updates_merge")
+    root = work_folder(spark, "streaming_customer_updates_merge", run or run_of(folder))
     job = customer_updates.CustomerHistoryMerge(spark, _raw(spark, folder).customers, os.path.join(root, "state"))
-    stream = customer_updates.read_updates_stream(spark, folder, "raw_customer_updates.parquet")
+    stream = customer_updates.read_updates_stream(spark, os.path.join(folder, "raw_customer_updates.parquet"))
     customer_updates.start_customer_history_merge(stream, job, os.path.join(root, "checkpoint")).awaitTermination()
     return job.result()
 
 
-def incremental_customer_metrics(spark: SparkSession, folder: str) -> DataFrame:
+def incremental_customer_metrics(spark: SparkSession, folder: str, run: str | None = None) -> DataFrame:
     """Maintains customer_metrics month of arrivals by month; returns the final table."""
     raw = _raw(spark, folder)
-    job = incremental.IncrementalCustomerMetrics(spark, work_folder(spark, "incremental_customer_metrics"), raw.customers)
+    job = incremental.IncrementalCustomerMetrics(spark, work_folder(spark, "incremental_customer_metrics", run or run_of(folder)), raw.customers)
     job.run(raw.sales, incremental.batch_bounds(raw.sales, "month"))
     return job.result()
 
 
-def incremental_daily_revenue_upsert(spark: SparkSession, folder: str) -> DataFrame:
+def incremental_daily_revenue_upsert(spark: SparkSession, folder: str, run: str | None = None) -> DataFrame:
     """Merges each month of arrivals into store-by-day revenue; returns the final table."""
     raw = _raw(spark, folder)
-    job = incremental.IncrementalDailyRevenue(spark, work_folder(spark, "incremental_daily_revenue_upsert"))
+    job = incremental.IncrementalDailyRevenue(spark, work_folder(spark, "incremental_daily_revenue_upsert", run or run_of(folder)))
     job.run(raw.sales, incremental.batch_bounds(raw.sales, "month"))
     return job.result()
 

@@ -67,8 +67,11 @@ class _BatchedJob:
         version, lower = self.high_water()
         if upper <= lower:
             return False
-        us = F.unix_micros("loaded_at")
-        batch = sales.where((us >= F.lit(lower)) & (us < F.lit(upper))) if lower >= 0 else sales.where(us < F.lit(upper))
+        # Bounds as timestamps reach the Parquet scan, so a batch reads its own lines only.
+        loaded, moment = F.col("loaded_at"), lambda micros: F.timestamp_micros(F.lit(micros))
+        batch = sales.where(loaded < moment(upper))
+        if lower >= 0:
+            batch = batch.where(loaded >= moment(lower))
         new_version = 0 if version is None else version + 1
         self._merge(batch, version, new_version, upper)
         self._state = (new_version, upper)
@@ -121,15 +124,18 @@ class IncrementalCustomerMetrics(_BatchedJob):
         super().__init__(spark, root)
         self.members = current_rows(customers).select("customer_id", *CUSTOMER_METRICS.attributes)
 
-    def _metrics_for(self, members: DataFrame, baskets: DataFrame) -> DataFrame:
-        totals = baskets.groupBy("customer_id").agg(
+    def _totals(self, baskets: DataFrame) -> DataFrame:
+        return baskets.groupBy("customer_id").agg(
             F.count(F.lit(1)).alias("total_purchases"),
             F.sum("amount_sum").alias("_sum"),
             F.sum("amount_count").alias("_n"),
             F.min("first_date").alias("first_purchase_date"),
             F.max("last_date").alias("last_purchase_date"),
         )
-        j = members.join(totals, "customer_id", "left")
+
+    def _metrics_for(self, totals: DataFrame) -> DataFrame:
+        """Totals with the customers' attributes of today, which change without any sale."""
+        j = self.members.join(totals, "customer_id", "left")
         value = from_cents("_sum")
         return j.select(
             "customer_id", *CUSTOMER_METRICS.attributes,
@@ -140,27 +146,20 @@ class IncrementalCustomerMetrics(_BatchedJob):
         )
 
     def _merge(self, batch: DataFrame, version: int | None, new_version: int, upper: int) -> None:
-        new = _customer_basket_partials(batch)
-        self.tables.write("partials", new_version, new)
-        if version is None:
-            metrics = self._metrics_for(self.members, self.spark.createDataFrame([], CUSTOMER_BASKETS))
-        else:
-            metrics = self.tables.read("metrics", version)
-        touched = new.select("customer_id").distinct()
+        self.tables.write("partials", new_version, _customer_basket_partials(batch))
+        touched = self.tables.read("partials", new_version, CUSTOMER_BASKETS).select("customer_id").distinct()
         history = self.tables.read_all("partials", CUSTOMER_BASKETS, new_version)
         merged = _merge_customer_baskets(history.join(touched, "customer_id", "left_semi"))
-        refreshed = self._metrics_for(self.members.join(touched, "customer_id", "left_semi"), merged)
-        self.tables.commit(
-            new_version,
-            {"metrics": metrics.join(touched, "customer_id", "left_anti").unionByName(refreshed)},
-            high_water=upper,
-        )
+        totals = self._totals(merged)
+        if version is not None:
+            totals = self.tables.read("totals", version).join(touched, "customer_id", "left_anti").unionByName(totals)
+        self.tables.commit(new_version, {"totals": totals}, high_water=upper)
 
     def result(self) -> DataFrame:
         v = self.tables.latest()
         if v is None:
-            return self._metrics_for(self.members, self.spark.createDataFrame([], CUSTOMER_BASKETS))
-        return self.tables.read("metrics", v)
+            return self._metrics_for(self._totals(self.spark.createDataFrame([], CUSTOMER_BASKETS)))
+        return self._metrics_for(self.tables.read("totals", v))
 
 
 # ---- store-by-day revenue --------------------------------------------------------
@@ -208,6 +207,7 @@ class IncrementalDailyRevenue(_BatchedJob):
     def _merge(self, batch: DataFrame, version: int | None, new_version: int, upper: int) -> None:
         new = _day_basket_partials(batch).withColumn("sale_month", F.trunc("sale_date", "month"))
         self.tables.write("partials", new_version, new, partition_by="sale_month")
+        new = self.tables.read("partials", new_version, DAY_PARTIALS)
         daily = _daily_from(self.spark.createDataFrame([], DAY_BASKETS)) if version is None else (
             self.tables.read("daily", version)
         )

@@ -8,6 +8,7 @@ every executor can reach.
 
 from __future__ import annotations
 
+import hashlib
 import os
 import uuid
 
@@ -57,6 +58,11 @@ def work_folder(spark: SparkSession, job: str, run: str | None = None) -> str:
     return os.path.join(checkpoint_root(spark), "retail_marts", job, run or uuid.uuid4().hex)
 
 
+def run_of(folder: str) -> str:
+    """The run id of jobs that keep state between calls: the same for the same input folder."""
+    return hashlib.sha256(folder.rstrip("/").encode()).hexdigest()[:32]
+
+
 def written(df: DataFrame, job: str) -> DataFrame:
     """The same rows, computed once and kept as Parquet in a fresh work folder.
 
@@ -67,3 +73,12 @@ def written(df: DataFrame, job: str) -> DataFrame:
     folder = work_folder(df.sparkSession, job)
     df.write.parquet(folder)
     return df.sparkSession.read.schema(df.schema).parquet(folder)
+
+
+def stream_path(table: str) -> str:
+    """A table's path for a file stream, whether the table is one file or a folder of files.
+
+    A stream takes a plain path for a folder; a pattern may match either.
+    """
+    folder, name = os.path.split(table.rstrip("/"))
+    return os.path.join(folder, "{" + name + "}")

@@ -17,16 +17,16 @@ from pyspark.sql.streaming import StreamingQuery
 
 from retail_marts import schemas
 from retail_marts.operators.scd2 import DIMENSION_COLUMNS, scd2_customer_merge
+from retail_marts.session import stream_path
 from retail_marts.sources.versioned import VersionedTables
 
 
-def read_updates_stream(
-    spark: SparkSession, source_dir: str, file_glob: str = "*.parquet", max_files_per_trigger: int | None = None
-) -> DataFrame:
-    reader = spark.readStream.schema(schemas.CUSTOMER_UPDATES).option("pathGlobFilter", file_glob)
+def read_updates_stream(spark: SparkSession, source: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """The changes in a feed table, which is a file or a folder of files."""
+    reader = spark.readStream.schema(schemas.CUSTOMER_UPDATES).option("pathGlobFilter", "*.parquet")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(source_dir)
+    return reader.parquet(stream_path(source))
 
 
 class CustomerHistoryMerge:

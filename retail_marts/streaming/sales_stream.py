@@ -5,10 +5,10 @@ whatever size the source delivers. Progress lives in the query's checkpoint
 folder, so a stopped job resumes where it left off.
 
 ``start_sales_ingest`` drops re-deliveries (rows equal in all columns, which
-includes ``loaded_at``) with a watermark on ``loaded_at``: the de-duplication
-state only keeps rows newer than the watermark, so it stays bounded however
-long the stream runs. Output goes to a Parquet sink, whose commit log makes
-each batch land exactly once.
+includes ``loaded_at``), however late they come: each batch is compared with the
+clean lines that arrived on the same days, and only those days are read. A batch
+writes its own folder, so one that is replayed after a stop replaces what it
+wrote before.
 
 ``start_store_daily_revenue`` keeps one running total per open store-day. A
 line counts when it arrives (``loaded_at``) within 96 hours of the start of its
@@ -21,6 +21,7 @@ state and emits the same rows.
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 
 from pyspark.sql import DataFrame, SparkSession
@@ -31,35 +32,57 @@ from pyspark.sql.streaming import StreamingQuery
 from retail_marts import schemas
 from retail_marts.functions.dates import MICROS_PER_HOUR, day_start_micros
 from retail_marts.functions.money import cents_sum, from_cents
+from retail_marts.session import stream_path
 from retail_marts.sources.versioned import VersionedTables
 
 SALES_COLUMNS = schemas.column_names(schemas.SALES_DELIVERED)
+# The clean table is partitioned by the batch that wrote a line and the day it arrived.
+CLEAN_SALES = T.StructType(
+    [*schemas.SALES_DELIVERED.fields, T.StructField("batch", T.LongType()), T.StructField("arrival_day", T.DateType())]
+)
 
 
-def read_sales_stream(
-    spark: SparkSession, source_dir: str, file_glob: str = "*.parquet", max_files_per_trigger: int | None = None
-) -> DataFrame:
-    reader = spark.readStream.schema(schemas.SALES_DELIVERED).option("pathGlobFilter", file_glob)
+def read_sales_stream(spark: SparkSession, source: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """The sales lines of a table, which is a file or a folder of files."""
+    reader = spark.readStream.schema(schemas.SALES_DELIVERED).option("pathGlobFilter", "*.parquet")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(source_dir)
+    return reader.parquet(stream_path(source))
 
 
 def start_sales_ingest(
-    stream: DataFrame, table_path: str, checkpoint: str, dedup_horizon: str = "1 day"
+    stream: DataFrame, table_path: str, checkpoint: str
 ) -> StreamingQuery:
     """Append each new distinct sales line to the clean table at ``table_path``."""
-    deduped = stream.withWatermark("loaded_at", dedup_horizon).dropDuplicates(SALES_COLUMNS)
+
+    def append(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        lines = batch.select(*SALES_COLUMNS, F.coalesce(F.to_date("loaded_at"), F.lit(dt.date(1970, 1, 1))).alias("arrival_day"))
+        days = [r[0] for r in lines.select("arrival_day").distinct().collect()]
+        marked = lines.withColumn("_known", F.lit(False))
+        if batch_id > 0:
+            earlier = spark.read.schema(CLEAN_SALES).parquet(table_path).where(
+                (F.col("batch") < batch_id) & F.col("arrival_day").isin(days)
+            )
+            marked = marked.unionByName(earlier.drop("batch").withColumn("_known", F.lit(True)))
+        fresh = marked.groupBy(*SALES_COLUMNS, "arrival_day").agg(F.max("_known").alias("_known")).where(~F.col("_known"))
+        fresh.drop("_known").write.mode("overwrite").partitionBy("arrival_day").parquet(
+            os.path.join(table_path, f"batch={batch_id}")
+        )
+
     return (
-        deduped.writeStream.format("parquet")
-        .option("path", table_path)
+        stream.writeStream.foreachBatch(append)
         .option("checkpointLocation", checkpoint)
-        .outputMode("append")
         .trigger(availableNow=True)
         .start()
     )
 
 
+def read_clean_sales(spark: SparkSession, table_path: str) -> DataFrame:
+    """The clean table's lines."""
+    return spark.read.schema(CLEAN_SALES).parquet(table_path).select(*SALES_COLUMNS)
+
+
 # ---- live daily revenue ---------------------------------------------------------
 
 OPEN_DAYS = T.StructType(

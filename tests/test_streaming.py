@@ -54,7 +54,7 @@ def test_ingest_survives_restart_in_small_batches(spark, odd_dir, tmp_path):
     sales_stream.start_sales_ingest(
         sales_stream.read_sales_stream(spark, landing, max_files_per_trigger=2), table, ckpt
     ).awaitTermination()
-    out = spark.read.parquet(table)
+    out = sales_stream.read_clean_sales(spark, table)
     raw = RawTables(spark, odd_dir).sales
     assert out.count() == raw.distinct().count()
     assert out.exceptAll(raw.distinct()).count() == 0
@@ -125,3 +125,48 @@ def test_store_daily_revenue_resumes_after_a_stop(spark, odd_dir, tmp_path):
         sales_stream.read_sales_stream(spark, landing, max_files_per_trigger=2), resumed, ckpt
     ).awaitTermination()
     assert_same_rows(resumed.result(), sales_stream.STREAMING_STORE_DAILY_REVENUE_SQL, odd_dir)
+
+
+def test_ingest_keeps_lines_that_land_newest_first(spark, odd_dir, tmp_path):
+    folder = tmp_path / "raw" / "raw_sales.parquet"
+    _split(os.path.join(odd_dir, "raw_sales.parquet"), str(folder), 4, "loaded_at")
+    for age, name in enumerate(sorted(os.listdir(folder), reverse=True)):
+        os.utime(folder / name, (1_700_000_000 + age, 1_700_000_000 + age))
+    table = str(tmp_path / "clean")
+    stream = sales_stream.read_sales_stream(spark, str(folder), max_files_per_trigger=1)
+    sales_stream.start_sales_ingest(stream, table, str(tmp_path / "ckpt")).awaitTermination()
+    raw = RawTables(spark, odd_dir).sales.distinct()
+    out = sales_stream.read_clean_sales(spark, table)
+    assert out.count() == raw.count() and out.exceptAll(raw).count() == 0
+
+
+def test_stream_jobs_read_tables_stored_as_folders_and_resume(spark, small_dir, tmp_path):
+    for name in ("raw_sales", "raw_customer_updates"):
+        _split(os.path.join(small_dir, f"{name}.parquet"), str(tmp_path / f"{name}.parquet"), 3, "loaded_at" if name == "raw_sales" else "updated_at")
+    os.link(os.path.join(small_dir, "raw_customers.parquet"), tmp_path / "raw_customers.parquet") if os.stat(small_dir).st_dev == os.stat(tmp_path).st_dev else (
+        tmp_path / "raw_customers.parquet"
+    ).write_bytes(open(os.path.join(small_dir, "raw_customers.parquet"), "rb").read())
+    last = tmp_path / "raw_sales.parquet" / "part-002.parquet"
+    waiting = tmp_path / "waiting.parquet"
+    last.rename(waiting)
+    assert jobs.streaming_sales_ingest(spark, str(tmp_path)).count() > 0
+    waiting.rename(last)
+    assert_same_rows(jobs.streaming_sales_ingest(spark, str(tmp_path)), quality.SALES_DEDUP_SQL, small_dir)
+    assert_same_rows(
+        jobs.streaming_store_daily_revenue(spark, str(tmp_path)), sales_stream.STREAMING_STORE_DAILY_REVENUE_SQL, small_dir
+    )
+    merged = jobs.streaming_customer_updates_merge(spark, str(tmp_path))
+    assert merged.exceptAll(jobs.scd2_customer_merge(spark, small_dir)).count() == 0
+
+
+def test_batches_read_their_own_lines_only(spark, small_dir, tmp_path, capsys):
+    sales = RawTables(spark, small_dir).sales
+    job = incremental.IncrementalDailyRevenue(spark, str(tmp_path / "daily"))
+    seen = []
+    job._merge = lambda batch, *_: seen.append(batch)
+    bounds = incremental.batch_bounds(sales)
+    job._state = (0, bounds[0])
+    job.apply_batch(sales, bounds[1])
+    seen[0].explain()
+    plan = capsys.readouterr().out
+    assert "GreaterThanOrEqual(loaded_at" in plan and "LessThan(loaded_at" in plan
