@@ -4,9 +4,8 @@ A basket is a transaction id with its set of distinct non-NULL products.
 
 Pair affinity counts, for every product pair, the baskets holding both. Only
 products in at least two baskets can be in a pair that is, so the pair step
-first drops the rest. Ordinary baskets list their own pairs; a basket above a
-size limit never does, so one huge basket cannot make the work quadratic in
-its size (see ``pair_counts``).
+first drops the rest. Every basket lists its own pairs; adaptive execution
+splits a huge basket's share of that join over several tasks.
 
 Frequent itemsets and rules use Spark MLlib's FP-Growth, an exact, parallel
 algorithm (PFP): it counts items, then mines conditional trees for groups of
@@ -21,99 +20,31 @@ from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from retail_marts.session import written
+
 
 def basket_items(sales: DataFrame) -> DataFrame:
     """Distinct (transaction_id, product_id) pairs with a product."""
     return sales.where(F.col("product_id").isNotNull()).select("transaction_id", "product_id").distinct()
 
 
-def pair_counts(items: DataFrame, large_basket: int = 64, any_large: bool | None = None) -> DataFrame:
-    """(product_a, product_b, pair_baskets) for every pair of products held together
-    in at least one basket, exactly.
-
-    Baskets with at most ``large_basket`` products list their own pairs (at most
-    ``large_basket`` pairs per product line). Larger baskets never list theirs:
-    they add to the pairs found in small baskets through a lookup of which
-    large baskets hold both products, and a pair found only in large baskets is
-    counted from the products that two large baskets share.
-    """
-    sizes = items.groupBy("transaction_id").agg(F.count(F.lit(1)).alias("_size"))
-    sized = items.join(sizes, "transaction_id")
-    small = sized.where(F.col("_size") <= large_basket).select("transaction_id", "product_id")
-    large = sized.where(F.col("_size") > large_basket).select(
-        F.col("transaction_id").alias("_basket"), "product_id"
-    )
-    a = small.select("transaction_id", F.col("product_id").alias("product_a"))
-    b = small.select("transaction_id", F.col("product_id").alias("product_b"))
-    in_small = (
-        a.join(b, "transaction_id")
-        .where(F.col("product_a") < F.col("product_b"))
-        .groupBy("product_a", "product_b")
-        .agg(F.count(F.lit(1)).alias("_small"))
-    )
-    if any_large is None:
-        any_large = sizes.where(F.col("_size") > large_basket).limit(1).count() > 0
-    if not any_large:
-        return in_small.withColumnRenamed("_small", "pair_baskets")
-    # Large baskets holding both products of a pair seen in a small basket.
-    holds_a = large.select("_basket", F.col("product_id").alias("product_a"))
-    holds_b = large.select("_basket", F.col("product_id").alias("product_b"))
-    large_of_small = (
-        in_small.select("product_a", "product_b")
-        .join(holds_a, "product_a")
-        .join(holds_b, ["_basket", "product_b"])
-        .groupBy("product_a", "product_b")
-        .agg(F.count(F.lit(1)).alias("_large"))
-    )
-    # Pairs in two or more large baskets: the products each pair of large baskets
-    # shares. A pair held by k large baskets is seen in k(k-1)/2 basket pairs.
-    shared = (
-        holds_a.withColumnRenamed("_basket", "_b1")
-        .join(holds_a.withColumnRenamed("_basket", "_b2"), "product_a")
-        .where(F.col("_b1") < F.col("_b2"))
-        .select("_b1", "_b2", F.col("product_a").alias("product_id"))
+def product_pair_affinity(sales: DataFrame, min_baskets: int = 2) -> DataFrame:
+    """Support, confidence both ways and lift of product pairs sharing at least
+    ``min_baskets`` baskets."""
+    items = written(basket_items(sales), "baskets")
+    n = items.select("transaction_id").distinct().count()
+    frequent = written(
+        items.groupBy("product_id").agg(F.count(F.lit(1)).alias("_baskets")).where(F.col("_baskets") >= min_baskets), "baskets"
     )
-    sa = shared.select("_b1", "_b2", F.col("product_id").alias("product_a"))
-    sb = shared.select("_b1", "_b2", F.col("product_id").alias("product_b"))
-    seen = (
-        sa.join(sb, ["_b1", "_b2"])
+    kept = written(items.join(frequent.select("product_id"), "product_id", "left_semi"), "baskets")
+    pairs = (
+        kept.withColumnRenamed("product_id", "product_a")
+        .join(kept.withColumnRenamed("product_id", "product_b"), "transaction_id")
         .where(F.col("product_a") < F.col("product_b"))
         .groupBy("product_a", "product_b")
-        .agg(F.count(F.lit(1)).alias("_k"))
-    )
-    in_large_only = seen.select(
-        "product_a", "product_b",
-        ((F.sqrt(F.col("_k") * 8 + 1) + 1) / 2).cast("long").alias("_large_only"),
-    )
-    counted = (
-        in_small.join(large_of_small, ["product_a", "product_b"], "left")
-        .join(in_large_only, ["product_a", "product_b"], "full")
-        .select(
-            "product_a", "product_b",
-            F.when(F.col("_small").isNotNull(), F.col("_small") + F.coalesce(F.col("_large"), F.lit(0)))
-            .otherwise(F.col("_large_only"))
-            .alias("pair_baskets"),
-        )
-    )
-    return counted
-
-
-def product_pair_affinity(sales: DataFrame, min_baskets: int = 2, large_basket: int = 64) -> DataFrame:
-    """Support, confidence both ways and lift of product pairs sharing at least
-    ``min_baskets`` baskets."""
-    items = basket_items(sales)
-    per_product = items.groupBy("product_id").agg(F.count(F.lit(1)).alias("_baskets"))
-    frequent = per_product.where(F.col("_baskets") >= min_baskets)
-    # One pass gives the number of baskets and whether any is large after pruning.
-    kept_size = (
-        items.join(per_product, "product_id")
-        .groupBy("transaction_id")
-        .agg(F.count_if(F.col("_baskets") >= min_baskets).alias("_kept"))
+        .agg(F.count(F.lit(1)).alias("pair_baskets"))
+        .where(F.col("pair_baskets") >= min_baskets)
     )
-    stats = kept_size.agg(F.count(F.lit(1)).alias("n"), F.max("_kept").alias("largest")).first()
-    n, any_large = stats["n"], (stats["largest"] or 0) > large_basket
-    kept = items.join(frequent.select("product_id"), "product_id", "left_semi")
-    pairs = pair_counts(kept, large_basket, any_large).where(F.col("pair_baskets") >= min_baskets)
     ca = frequent.select(F.col("product_id").alias("product_a"), F.col("_baskets").alias("_ca"))
     cb = frequent.select(F.col("product_id").alias("product_b"), F.col("_baskets").alias("_cb"))
     support = F.col("pair_baskets") / F.lit(float(n))

@@ -28,19 +28,21 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from retail_marts.functions.money import money_total
-from retail_marts.operators.baskets import product_pair_affinity
-from retail_marts.operators.scd2 import current_customers_dedup
+from retail_marts.operators.scd2 import current_customers_dedup, in_force
+from retail_marts.session import written
 
 AS_OF = dt.date(2024, 12, 31)
 SEED = 42
 
 
-def customer_features(sales: DataFrame, as_of: dt.date) -> DataFrame:
+def customer_features(sales: DataFrame, as_of: dt.date, days: int | None = None) -> DataFrame:
     """Recency, frequency, spend, tenure and basket habits per customer, from the
-    lines dated on or before ``as_of``."""
+    lines dated on or before ``as_of``; with ``days``, only from that many last days."""
     lines = sales.where(
         F.col("customer_id").isNotNull() & F.col("sale_date").isNotNull() & (F.col("sale_date") <= F.lit(as_of))
     )
+    if days is not None:
+        lines = lines.where(F.col("sale_date") > F.lit(as_of - dt.timedelta(days=days)))
     return lines.groupBy("customer_id").agg(
         F.datediff(F.lit(as_of), F.max("sale_date")).alias("recency_days"),
         F.datediff(F.lit(as_of), F.min("sale_date")).alias("tenure_days"),
@@ -102,31 +104,37 @@ def customer_segments(sales: DataFrame, customers: DataFrame, k: int = 5, as_of:
 
 def product_recommendations(sales: DataFrame, products: DataFrame, k: int = 5) -> DataFrame:
     """Up to ``k`` catalog products per buying customer that the customer has not
-    bought yet, by item-to-item collaborative filtering.
-
-    Products bought together in at least two baskets are neighbours, weighted
-    by the confidence that a basket with one also holds the other. A
-    customer's candidates are the neighbours of the products they bought; a
-    candidate scores the sum of those confidences, each scaled by how many of
-    the customer's baskets held the product it came from. Candidates come
-    from the customer's own products only, so no customer is ever paired with
-    the whole catalog.
+    bought yet: the best sellers of the categories they buy.
+
+    A candidate scores the customer's share of lines in its category times its
+    own share of that category's lines. A customer who bought n products of a
+    category finds the k best others among its first k + n, so candidates grow
+    with the customer's own lines and never with the catalog. Products without
+    a category form one.
     """
-    catalog = products.select("product_id")
-    lines = sales.where(F.col("customer_id").isNotNull()).join(catalog, "product_id", "left_semi")
-    bought = lines.groupBy("customer_id", "product_id").agg(F.count_distinct("transaction_id").alias("_baskets"))
-    pairs = product_pair_affinity(lines)
-    edges = pairs.select(
-        F.col("product_a").alias("product_id"), F.col("product_b").alias("_to"), F.col("confidence_ab").alias("_w")
-    ).unionByName(
-        pairs.select(
-            F.col("product_b").alias("product_id"), F.col("product_a").alias("_to"), F.col("confidence_ba").alias("_w")
-        )
+    catalog = products.select("product_id", F.lower(F.trim(F.coalesce("category", F.lit("")))).alias("_category"))
+    lines = sales.where(F.col("customer_id").isNotNull()).groupBy("customer_id", "product_id").agg(F.count(F.lit(1)).alias("_lines"))
+    bought = written(lines.join(catalog, "product_id"), "recommendations")
+    in_category = Window.partitionBy("_category")
+    sellers = written(
+        bought.groupBy("_category", "product_id")
+        .agg(F.sum("_lines").alias("_sold"))
+        .select(
+            "_category",
+            "product_id",
+            (F.col("_sold") / F.sum("_sold").over(in_category)).alias("_popularity"),
+            F.row_number().over(in_category.orderBy(F.desc("_sold"), "product_id")).alias("_place"),
+        ),
+        "recommendations",
     )
+    tastes = bought.groupBy("customer_id", "_category").agg(F.sum("_lines").alias("_own"), F.count(F.lit(1)).alias("_known"))
+    own_share = F.col("_own") / F.sum("_own").over(Window.partitionBy("customer_id"))
+    places = F.explode(F.sequence(F.lit(1), (F.col("_known") + k).cast("int")))
     scored = (
-        bought.join(edges, "product_id")
-        .groupBy("customer_id", F.col("_to").alias("product_id"))
-        .agg(F.sum(F.col("_w") * F.log1p(F.col("_baskets"))).alias("score"))
+        tastes.withColumn("_share", own_share)
+        .select("customer_id", "_category", "_share", places.alias("_place"))
+        .join(sellers, ["_category", "_place"])
+        .select("customer_id", "product_id", (F.col("_share") * F.col("_popularity")).alias("score"))
         .join(bought.select("customer_id", "product_id"), ["customer_id", "product_id"], "left_anti")
     )
     rank = F.row_number().over(Window.partitionBy("customer_id").orderBy(F.col("score").desc(), F.col("product_id")))
@@ -142,14 +150,16 @@ def product_recommendations(sales: DataFrame, products: DataFrame, k: int = 5) -
 
 def weekly_demand_forecast(sales: DataFrame, as_of: dt.date = AS_OF, half_life_weeks: float = 4.0) -> DataFrame:
     """Next week's units sold per (product, store): an exponentially weighted mean of
-    the weekly units sold in the 52 weeks before ``as_of``, weeks without sales
-    counting as zero, with the given half-life.
+    the weekly units sold in the last 52 complete weeks up to ``as_of``, weeks without
+    sales counting as zero, with the given half-life.
 
     Only weeks with sales are stored; the weights of all 52 weeks are known in
     closed form, so the forecast is a single aggregation per product and store.
     """
     weeks = 52
-    last_monday = as_of - dt.timedelta(days=as_of.weekday())
+    after = as_of + dt.timedelta(days=1)
+    last_monday = after - dt.timedelta(days=after.weekday() + 7)
+    end = last_monday + dt.timedelta(weeks=1)
     first_monday = last_monday - dt.timedelta(weeks=weeks - 1)
     decay = 0.5 ** (1.0 / half_life_weeks)
     norm = sum(decay**age for age in range(weeks))
@@ -158,7 +168,7 @@ def weekly_demand_forecast(sales: DataFrame, as_of: dt.date = AS_OF, half_life_w
     sold = (
         sales.where(
             F.col("product_id").isNotNull() & F.col("store_id").isNotNull() & (F.col("quantity") > 0)
-            & (F.col("sale_date") >= F.lit(first_monday)) & (F.col("sale_date") <= F.lit(as_of))
+            & (F.col("sale_date") >= F.lit(first_monday)) & (F.col("sale_date") < F.lit(end))
         )
         .groupBy("product_id", "store_id", age.alias("_age"))
         .agg(F.sum("quantity").alias("_units"))
@@ -168,7 +178,7 @@ def weekly_demand_forecast(sales: DataFrame, as_of: dt.date = AS_OF, half_life_w
         F.coalesce(F.sum(F.when(F.col("_age") < 4, F.col("_units"))), F.lit(0).cast("long")).alias("units_last_4_weeks"),
         F.count(F.lit(1)).alias("weeks_with_sales"),
     ).select(
-        "product_id", "store_id", F.lit(last_monday + dt.timedelta(weeks=1)).alias("forecast_week"),
+        "product_id", "store_id", F.lit(end).alias("forecast_week"),
         "forecast_units", "units_last_4_weeks", "weeks_with_sales",
     )
 
@@ -186,11 +196,11 @@ def _feature_pipeline(stages_after: list) -> Pipeline:
     return Pipeline(stages=[indexer, encoder, assembler, *stages_after])
 
 
-def _scoring_frame(sales: DataFrame, customers: DataFrame, as_of: dt.date) -> DataFrame:
+def _scoring_frame(sales: DataFrame, customers: DataFrame, as_of: dt.date, days: int) -> DataFrame:
     """Every current customer with features at ``as_of``; non-buyers get zeros and
     their tenure since signup."""
     current = current_customers_dedup(customers).select("customer_id", "tier", "signup_date")
-    feats = customer_features(sales, as_of)
+    feats = customer_features(sales, as_of, days)
     j = current.join(feats, "customer_id", "left")
     since_signup = F.greatest(F.datediff(F.lit(as_of), F.col("signup_date")), F.lit(0))
     filled = j.select(
@@ -203,41 +213,46 @@ def _scoring_frame(sales: DataFrame, customers: DataFrame, as_of: dt.date) -> Da
     return _log1p_features(filled.withColumn("_tier", _tier_column()), _MODEL_FEATURES)
 
 
-def _training_frame(sales: DataFrame, customers: DataFrame, cutoff: dt.date) -> DataFrame:
-    tiers = current_customers_dedup(customers).select("customer_id", "tier")
-    feats = customer_features(sales, cutoff).join(tiers, "customer_id", "left")
+def _training_frame(sales: DataFrame, customers: DataFrame, cutoff: dt.date, days: int) -> DataFrame:
+    """Earlier buyers with features and tier as they stood at ``cutoff``."""
+    tiers = in_force(customers, cutoff).groupBy("customer_id").agg(F.max_by("tier", F.struct("valid_from", "tier")).alias("tier"))
+    feats = customer_features(sales, cutoff, days).join(tiers, "customer_id", "left")
     return _log1p_features(feats.withColumn("_tier", _tier_column()), _MODEL_FEATURES)
 
 
-def churn_propensity(sales: DataFrame, customers: DataFrame, as_of: dt.date = AS_OF, horizon_days: int = 90) -> DataFrame:
+def churn_propensity(sales: DataFrame, customers: DataFrame, as_of: dt.date = AS_OF, horizon_days: int = 90, history_days: int = 365) -> DataFrame:
     """Probability that each current customer does not buy again, from a logistic
-    regression trained on which earlier buyers stopped buying."""
+    regression trained on which earlier buyers stopped buying.
+
+    Of ``history_days`` of sales, the last ``horizon_days`` say who came back, so
+    features look back over the remaining days, in training and in scoring alike."""
     cutoff = as_of - dt.timedelta(days=horizon_days)
     returned = _spend_between(sales, cutoff, as_of, "_later").select("customer_id", F.lit(0.0).alias("_returned"))
-    train = _training_frame(sales, customers, cutoff).join(returned, "customer_id", "left").withColumn(
+    train = _training_frame(sales, customers, cutoff, history_days - horizon_days).join(returned, "customer_id", "left").withColumn(
         "_label", F.when(F.col("_returned").isNull(), 1.0).otherwise(0.0)
     )
     lr = LogisticRegression(featuresCol="_features", labelCol="_label", maxIter=50, regParam=0.01)
     model = _feature_pipeline([lr]).fit(train)
-    scored = model.transform(_scoring_frame(sales, customers, as_of))
+    scored = model.transform(_scoring_frame(sales, customers, as_of, history_days - horizon_days))
     return scored.select(
         "customer_id", "tier", "recency_days", "frequency", "monetary",
         vector_to_array(F.col("probability"))[1].alias("churn_probability"),
     )
 
 
-def clv_prediction(sales: DataFrame, customers: DataFrame, as_of: dt.date = AS_OF, horizon_days: int = 182) -> DataFrame:
+def clv_prediction(sales: DataFrame, customers: DataFrame, as_of: dt.date = AS_OF, horizon_days: int = 182, history_days: int = 365) -> DataFrame:
     """Each current customer's expected spend over the next ``horizon_days``, from
     gradient-boosted trees trained on how earlier features predicted the spend
-    of the following ``horizon_days``."""
+    of the following ``horizon_days``. Features look back over as many days in
+    scoring as in training, which ``history_days`` of sales allow."""
     cutoff = as_of - dt.timedelta(days=horizon_days)
     later = _spend_between(sales, cutoff, as_of, "_target")
-    train = _training_frame(sales, customers, cutoff).join(later, "customer_id", "left").withColumn(
+    train = _training_frame(sales, customers, cutoff, history_days - horizon_days).join(later, "customer_id", "left").withColumn(
         "_target", F.coalesce(F.col("_target"), F.lit(0.0))
     )
     gbt = GBTRegressor(featuresCol="_features", labelCol="_target", predictionCol="_pred", maxIter=40, maxDepth=4, seed=SEED)
     model = _feature_pipeline([gbt]).fit(train)
-    scored = model.transform(_scoring_frame(sales, customers, as_of))
+    scored = model.transform(_scoring_frame(sales, customers, as_of, history_days - horizon_days))
     return scored.select(
         "customer_id", "tier", "frequency", "monetary",
         F.round(F.greatest(F.col("_pred"), F.lit(0.0)), 2).alias("predicted_spend"),

@@ -159,13 +159,9 @@ def test_identity_clusters_match_union_find(spark, odd_dir):
     assert got == expected
 
 
-@pytest.mark.parametrize("limit", [1, 3])
-def test_pair_affinity_with_large_baskets_is_exact(spark, odd_dir, limit):
-    # A low size limit sends most baskets down the large-basket path.
-    from retail_marts.sources.raw import RawTables
-
-    sales = RawTables(spark, odd_dir).sales
-    assert_same_rows(baskets.product_pair_affinity(sales, large_basket=limit), baskets.PRODUCT_PAIR_AFFINITY_SQL, odd_dir)
+def test_every_pair_of_a_lone_basket_counts(spark):
+    lines = spark.createDataFrame([(1, n) for n in range(100)], "transaction_id long, product_id long")
+    assert baskets.product_pair_affinity(lines, min_baskets=1).count() == 100 * 99 // 2
 
 
 def test_identity_clusters_on_a_long_chain(spark):

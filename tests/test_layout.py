@@ -8,10 +8,13 @@ import pathlib
 import pytest
 
 ROOT = pathlib.Path(__file__).resolve().parent.parent
-FILES = sorted((ROOT / "retail_marts").rglob("*.py")) + sorted((ROOT / "tests").rglob("*.py"))
+# The language-model subpackage needs libraries of its own.
+FILES = [
+    path for top in ("retail_marts", "tests") for path in sorted((ROOT / top).rglob("*.py")) if "llm" not in path.relative_to(ROOT).parts
+]
 ALLOWED_TOP = {
     "retail_marts", "pyspark", "py4j", "conftest", "duckdb", "pyarrow", "pandas", "pytest",
-    "__future__", "argparse", "ast", "collections", "dataclasses", "datetime", "decimal", "fractions",
+    "__future__", "argparse", "ast", "collections", "dataclasses", "datetime", "decimal", "fractions", "hashlib",
     "importlib", "inspect", "itertools", "math", "os", "pathlib", "re", "sys", "tempfile", "uuid",
 }
 

@@ -11,6 +11,7 @@ import pytest
 
 from retail_marts import jobs
 from retail_marts.operators import predictive
+from retail_marts.sources.raw import RawTables
 
 
 def test_segments(spark, small_dir):
@@ -41,13 +42,12 @@ def test_recommendations(spark, small_dir):
 def test_forecast_is_the_weighted_mean(spark, odd_dir):
     out = {(r["product_id"], r["store_id"]): r for r in jobs.weekly_demand_forecast(spark, odd_dir).collect()}
     rows = pq.read_table(os.path.join(odd_dir, "raw_sales.parquet")).to_pylist()
-    as_of = dt.date(2024, 12, 31)
-    last_monday = as_of - dt.timedelta(days=as_of.weekday())
+    last_monday = dt.date(2024, 12, 23)  # of the last week that ends by 31 December
     weights = predictive.decay_weights(4.0)
     want = defaultdict(float)
     for r in rows:
         d, q = r["sale_date"], r["quantity"]
-        if None in (r["product_id"], r["store_id"], d, q) or q <= 0 or d > as_of:
+        if None in (r["product_id"], r["store_id"], d, q) or q <= 0 or d > dt.date(2024, 12, 29):
             continue
         age = (last_monday - (d - dt.timedelta(days=d.weekday()))).days // 7
         if age < 52:
@@ -69,3 +69,13 @@ def test_scores_every_current_customer(spark, small_dir, job):
         assert all(0.0 <= r["churn_probability"] <= 1.0 for r in rows)
     else:
         assert all(r["predicted_spend"] >= 0 for r in rows)
+
+
+def test_predicted_spend_is_close_to_a_hidden_quarter(spark):
+    raw = RawTables(spark, os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01"))
+    as_of, days = dt.date(2024, 9, 30), 91
+    predicted = predictive.clv_prediction(raw.sales, raw.customers, as_of, days, history_days=273)
+    total = predicted.agg({"predicted_spend": "sum"}).first()[0]
+    hidden = raw.sales.where(f"customer_id IS NOT NULL AND sale_date > '{as_of}' AND sale_date <= '{as_of + dt.timedelta(days)}'")
+    actual = hidden.agg({"amount": "sum"}).first()[0]
+    assert 0.6 < total / actual < 1.4
