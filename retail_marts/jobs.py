@@ -162,6 +162,17 @@ def return_rate_by_category(spark: SparkSession, folder: str) -> DataFrame:
     return analytics.return_rate_by_category(raw.sales, raw.products)
 
 
+def discount_depth_monthly(spark: SparkSession, folder: str) -> DataFrame:
+    """How far below list price each category sold by month, and its deepest discount."""
+    raw = _raw(spark, folder)
+    return analytics.discount_depth_monthly(raw.sales, raw.products)
+
+
+def returns_matched_to_purchases(spark: SparkSession, folder: str) -> DataFrame:
+    """Every returned line with the customer's latest purchase of that product on an earlier day."""
+    return analytics.returns_matched_to_purchases(_raw(spark, folder).sales)
+
+
 def top_products_per_category(spark: SparkSession, folder: str) -> DataFrame:
     """The ``k`` highest-revenue products of each category, ties included."""
     raw = _raw(spark, folder)
@@ -446,13 +457,13 @@ def price_sales(spark: SparkSession, folder: str) -> DataFrame:
     cents; amount is that unit price times quantity, rounded to cents. Lines without quantity or
     without a priced catalog product are left out."""
     raw = _raw(spark, folder)
-    return builders.price_sales(raw.sales, raw.products)
+    return builders.price_sales(quality.numbered_copies(raw.sales), raw.products)
 
 
 def assign_foreign_keys(spark: SparkSession, folder: str) -> DataFrame:
     """Give each sales line a customer drawn uniformly from the current customers."""
     raw = _raw(spark, folder)
-    return builders.assign_foreign_keys(raw.sales, raw.customers)
+    return builders.assign_foreign_keys(quality.numbered_copies(raw.sales), raw.customers)
 
 
 def customer_history(spark: SparkSession, folder: str) -> DataFrame:
@@ -516,7 +527,7 @@ def stratified_sales_sample(spark: SparkSession, folder: str) -> DataFrame:
     """Keep each line that has a store with probability ``fraction``, decided by a hash of the seed
     and the line itself, so each store is sampled at the same rate and the sample does not depend
     on partitioning."""
-    return approx.stratified_sales_sample(_raw(spark, folder).sales)
+    return approx.stratified_sales_sample(quality.numbered_copies(_raw(spark, folder).sales))
 
 
 def customer_identity_clusters(spark: SparkSession, folder: str) -> DataFrame:

@@ -25,7 +25,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from retail_marts.functions.dates import iso_weekday, month_start, months_between_starts
-from retail_marts.functions.money import cents_sum, from_cents, money_sum, money_total
+from retail_marts.functions.money import cents, cents_sum, from_cents, money_sum, money_total
 from retail_marts.operators.ordering import dense_rank_all, quantile_bucket, running_totals
 from retail_marts.operators.scd2 import latest_current_attributes
 from retail_marts.sources.raw import nonnull
@@ -751,3 +751,87 @@ FROM (
     FROM t
 )
 """
+
+
+def discount_depth_monthly(sales: DataFrame, products: DataFrame) -> DataFrame:
+    """How far below list price each category sold by month, and its deepest discount.
+
+    Lines without a listed price, a unit price, a date or a positive quantity are left out.
+    """
+    listed = products.where("base_price > 0").select("product_id", "category", "base_price")
+    lines = sales.where("quantity > 0 AND unit_price IS NOT NULL AND sale_date IS NOT NULL").join(listed, "product_id")
+    value = lambda price: from_cents(F.sum(cents(price) * F.col("quantity")))
+    return (
+        lines.groupBy(F.trunc("sale_date", "month").alias("sale_month"), "category")
+        .agg(
+            F.count(F.lit(1)).alias("lines"),
+            value("base_price").alias("list_value"),
+            value("unit_price").alias("sold_value"),
+            F.max(1 - F.col("unit_price") / F.col("base_price")).alias("deepest_discount"),
+        )
+        .select(
+            "sale_month", "category", "lines", "list_value", "sold_value",
+            (1 - F.col("sold_value") / F.col("list_value")).alias("discount_rate"), "deepest_discount",
+        )
+    )
+
+
+DISCOUNT_DEPTH_MONTHLY_SQL = """
+SELECT date_trunc('month', s.sale_date)::DATE AS sale_month, p.category, count(*) AS lines,
+       sum(p.base_price * s.quantity) AS list_value, sum(s.unit_price * s.quantity) AS sold_value,
+       1 - sum(s.unit_price * s.quantity) / sum(p.base_price * s.quantity) AS discount_rate,
+       max(1 - s.unit_price / p.base_price) AS deepest_discount
+FROM raw_sales s JOIN raw_products p ON s.product_id = p.product_id
+WHERE s.quantity > 0 AND s.unit_price IS NOT NULL AND s.sale_date IS NOT NULL AND p.base_price > 0
+GROUP BY 1, 2
+"""
+
+
+def returns_matched_to_purchases(sales: DataFrame) -> DataFrame:
+    """Every returned line with the customer's latest purchase of that product on an earlier day.
+
+    Purchases are first reduced to the last one of each day, so one pass over a
+    customer's days with a product finds all matches. A return without customer,
+    product or date matches nothing.
+    """
+    copied = ["transaction_id", "customer_id", "store_id", "product_id", "sale_date", "quantity", "unit_price"]
+    keyed = F.col("customer_id").isNotNull() & F.col("product_id").isNotNull() & F.col("sale_date").isNotNull()
+    returned = sales.where("quantity < 0").select(*copied)
+    bought = (
+        sales.where("quantity > 0").where(keyed)
+        .groupBy("customer_id", "product_id", "sale_date")
+        .agg(F.max(F.struct("transaction_id", "unit_price")).alias("_bought"))
+        .withColumn("_purchase", F.struct("_bought.*", F.col("sale_date").alias("day")))
+        .drop("_bought")
+    )
+    earlier = (
+        Window.partitionBy("customer_id", "product_id")
+        .orderBy(F.unix_date("sale_date"))
+        .rangeBetween(Window.unboundedPreceding, -1)
+    )
+    matched = (
+        returned.where(keyed)
+        .unionByName(bought, allowMissingColumns=True)
+        .withColumn("_match", F.last("_purchase", ignorenulls=True).over(earlier))
+        .where("_purchase IS NULL")
+        .drop("_purchase")
+    )
+    return matched.unionByName(returned.where(~keyed), allowMissingColumns=True).select(
+        *copied,
+        F.col("_match.transaction_id").alias("purchase_transaction_id"),
+        F.col("_match.day").alias("purchase_date"),
+        F.col("_match.unit_price").alias("purchase_unit_price"),
+        F.datediff("sale_date", "_match.day").alias("days_since_purchase"),
+    )
+
+
+RETURNS_MATCHED_TO_PURCHASES_SQL = """
+WITH r AS (SELECT *, row_number() OVER () AS n FROM raw_sales WHERE quantity < 0)
+SELECT r.transaction_id, r.customer_id, r.store_id, r.product_id, r.sale_date, r.quantity, r.unit_price,
+       b.transaction_id AS purchase_transaction_id, b.sale_date AS purchase_date,
+       b.unit_price AS purchase_unit_price, (r.sale_date - b.sale_date)::INTEGER AS days_since_purchase
+FROM r LEFT JOIN raw_sales b
+  ON b.quantity > 0 AND b.customer_id = r.customer_id AND b.product_id = r.product_id AND b.sale_date < r.sale_date
+QUALIFY row_number() OVER (
+    PARTITION BY r.n ORDER BY b.sale_date DESC, b.transaction_id DESC, b.unit_price DESC NULLS LAST) = 1
+"""

@@ -69,6 +69,8 @@ WHERE est_lines >= 0.001 * (SELECT count(*) FROM raw_sales WHERE product_id IS N
 def stratified_sales_sample(sales: DataFrame, fraction: float = 0.01, seed: int = 42) -> DataFrame:
     """Keep each line that has a store with probability ``fraction``, decided by a
     hash of the seed and the line itself, so each store is sampled at the same
-    rate and the sample does not depend on partitioning."""
-    keep = draw_uniform(seed, "sample", *[F.col(c) for c in SALES_LINE]) < F.lit(fraction)
+    rate and the sample does not depend on partitioning. Exact copies are drawn
+    apart if they are numbered (``quality.numbered_copies``)."""
+    line = [F.col(c) for c in (*SALES_LINE, "_copy") if c in sales.columns]
+    keep = draw_uniform(seed, "sample", *line) < F.lit(fraction)
     return sales.where(F.col("store_id").isNotNull() & keep).select(*SALES_LINE)

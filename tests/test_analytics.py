@@ -16,6 +16,8 @@ CASES = {
     "weekday_revenue_profile": A.WEEKDAY_REVENUE_PROFILE_SQL,
     "monthly_category_revenue_rollup": A.MONTHLY_CATEGORY_REVENUE_ROLLUP_SQL,
     "return_rate_by_category": A.RETURN_RATE_BY_CATEGORY_SQL,
+    "discount_depth_monthly": A.DISCOUNT_DEPTH_MONTHLY_SQL,
+    "returns_matched_to_purchases": A.RETURNS_MATCHED_TO_PURCHASES_SQL,
     "top_products_per_category": A.TOP_PRODUCTS_PER_CATEGORY_SQL,
     "product_revenue_rank": A.PRODUCT_REVENUE_RANK_SQL,
     "customer_category_mix": A.CUSTOMER_CATEGORY_MIX_SQL,

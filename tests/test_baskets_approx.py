@@ -13,7 +13,7 @@ import pytest
 
 from conftest import assert_same_rows, duckdb_rows
 from retail_marts import jobs
-from retail_marts.operators import approx, baskets
+from retail_marts.operators import approx, baskets, quality
 
 
 def _baskets(folder):
@@ -112,7 +112,7 @@ def test_stratified_sample_bounds(spark, odd_dir):
     for store, n in sales.where("store_id IS NOT NULL").groupBy("store_id").count().collect():
         k = kept.get(store, 0)
         assert abs(k - 0.01 * n) <= 5 * math.sqrt(0.01 * 0.99 * n) + 1
-    again = approx.stratified_sales_sample(sales.repartition(6))
+    again = approx.stratified_sales_sample(quality.numbered_copies(sales.repartition(6)))
     assert again.exceptAll(sample).count() == 0 and sample.exceptAll(again).count() == 0
 
 
