@@ -10,9 +10,11 @@ quantile cut points, a checkpoint of a dimension-sized table). Jobs that write
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from retail_marts import schemas
 from retail_marts.operators import (
@@ -25,15 +27,18 @@ from retail_marts.operators import (
     metrics,
     predictive,
     quality,
+    revenue_changes,
     scd2,
     staging,
+    upkeep,
 )
 from retail_marts.plans import incremental, quality_tables, warehouse
-from retail_marts.session import checkpoint_root, run_of, work_folder
+from retail_marts.session import checkpoint_root, run_of, work_folder, written
 from retail_marts.sources import raw as raw_source
 from retail_marts.sources.raw import RawTables
 from retail_marts.sources.sinks import parquet_export as export_tables
 from retail_marts.sources.sinks import raw_table_replace as raw_replace
+from retail_marts.sources.sinks import write_table
 from retail_marts.streaming import customer_updates, sales_stream
 
 
@@ -173,6 +178,24 @@ def returns_matched_to_purchases(spark: SparkSession, folder: str) -> DataFrame:
     return analytics.returns_matched_to_purchases(_raw(spark, folder).sales)
 
 
+def metrics_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
+    """What separates the revenue of each metric model from that of the sales fact."""
+    raw = _raw(spark, folder)
+    return revenue_changes.metrics_reconciliation(raw.sales, raw.customers, raw.stores, raw.products)
+
+
+def revenue_bridge(spark: SparkSession, folder: str) -> DataFrame:
+    """Each category's revenue change from the third to the fourth quarter, by volume, price and assortment."""
+    raw = _raw(spark, folder)
+    return revenue_changes.revenue_bridge(raw.sales, raw.products)
+
+
+def tier_change_spend(spark: SparkSession, folder: str) -> DataFrame:
+    """What customers spent in the 90 days before and after their tier changed."""
+    raw = _raw(spark, folder)
+    return revenue_changes.tier_change_spend(raw.sales, raw.customers)
+
+
 def top_products_per_category(spark: SparkSession, folder: str) -> DataFrame:
     """The ``k`` highest-revenue products of each category, ties included."""
     raw = _raw(spark, folder)
@@ -260,6 +283,13 @@ def sales_quarantine(spark: SparkSession, folder: str) -> DataFrame:
     return quarantined
 
 
+def trusted_sales_mart(spark: SparkSession, folder: str) -> DataFrame:
+    """Writes valid lines with the attributes in force at sale, the invalid ones, and monthly totals; returns the totals."""
+    raw = _raw(spark, folder)
+    root = work_folder(spark, "trusted_sales_mart")
+    return quality_tables.write_trusted_sales(raw.sales, raw.customers, raw.stores, raw.products, root)[0]
+
+
 def orphan_key_report(spark: SparkSession, folder: str) -> DataFrame:
     """Per foreign key of the fact: NULL, unknown and retired lines, unknown ids."""
     raw = _raw(spark, folder)
@@ -400,6 +430,21 @@ def scd2_customer_merge(spark: SparkSession, folder: str) -> DataFrame:
 # ---- streams and incremental tables -----------------------------------------------
 
 
+def scd2_history_repair(spark: SparkSession, folder: str) -> DataFrame:
+    """Writes the customer history with at most one version in force on any day, and returns it."""
+    return written(upkeep.scd2_history_repair(_raw(spark, folder).customers), "scd2_history_repair")
+
+
+def customer_erasure(spark: SparkSession, folder: str) -> DataFrame:
+    """Writes the customer history and the change feed without the personal data of deleted
+    customers; returns the history."""
+    raw = _raw(spark, folder)
+    root = work_folder(spark, "customer_erasure")
+    history, feed = upkeep.customer_erasure(raw.customers, raw.customer_updates)
+    write_table(feed, os.path.join(root, "customer_updates"))
+    return write_table(history, os.path.join(root, "customers"))
+
+
 def streaming_sales_ingest(spark: SparkSession, folder: str, run: str | None = None) -> DataFrame:
     """Streams the sales file into a clean table, dropping re-deliveries; returns the table."""
     root = work_folder(spark, "streaming_sales_ingest", run or run_of(folder))
@@ -443,6 +488,16 @@ def incremental_daily_revenue_upsert(spark: SparkSession, folder: str, run: str
     return job.result()
 
 
+def late_sales_backfill(spark: SparkSession, folder: str, run: str | None = None) -> DataFrame:
+    """Stores the sales lines of 2024 by sale month, adds those that arrived later, and reports how each month changed."""
+    sales = _raw(spark, folder).sales
+    job = incremental.MonthlySales(spark, work_folder(spark, "late_sales_backfill", run or run_of(folder)))
+    cut_off = int(dt.datetime(2025, 1, 1, tzinfo=dt.timezone.utc).timestamp()) * 1_000_000
+    newest = sales.agg(F.max(F.unix_micros("loaded_at"))).first()[0]
+    job.run(sales, [cut_off] if newest is None else [cut_off, newest + 1])
+    return incremental.months_changed(job.result(), cut_off)
+
+
 # ---- builders and pricing ----------------------------------------------------------
 
 
@@ -559,6 +614,11 @@ def weekly_demand_forecast(spark: SparkSession, folder: str) -> DataFrame:
     return predictive.weekly_demand_forecast(_raw(spark, folder).sales)
 
 
+def demand_forecast_backtest(spark: SparkSession, folder: str) -> DataFrame:
+    """The demand forecast tested on each of the last twelve weeks, beside a plain average."""
+    return predictive.demand_forecast_backtest(_raw(spark, folder).sales)
+
+
 def churn_propensity(spark: SparkSession, folder: str) -> DataFrame:
     """Probability that each current customer does not buy again, from a logistic regression
     trained on which earlier buyers stopped buying."""

@@ -28,6 +28,7 @@ from retail_marts.functions.dates import iso_weekday, month_start, months_betwee
 from retail_marts.functions.money import cents, cents_sum, from_cents, money_sum, money_total
 from retail_marts.operators.ordering import dense_rank_all, quantile_bucket, running_totals
 from retail_marts.operators.scd2 import latest_current_attributes
+from retail_marts.session import written
 from retail_marts.sources.raw import nonnull
 
 AS_OF = dt.date(2024, 12, 31)
@@ -322,10 +323,11 @@ SELECT * FROM j WHERE revenue_rank <= 3
 def product_revenue_rank(sales: DataFrame, products: DataFrame) -> DataFrame:
     """Every catalog product's revenue, dense revenue rank and share of catalog revenue."""
     revenue = sales.groupBy("product_id").agg(_cents().alias("_rev"))
-    catalog = (
+    catalog = written(
         products.select("product_id")
         .join(revenue, "product_id", "left")
-        .select("product_id", _or_zero(F.col("_rev")).alias("_rev"))
+        .select("product_id", _or_zero(F.col("_rev")).alias("_rev")),
+        "product_revenue",
     )
     total = catalog.agg(F.sum("_rev")).first()[0] or 0
     with_revenue = catalog.select("product_id", _money("_rev").alias("revenue"))
@@ -401,6 +403,7 @@ def store_type_location_cube(sales: DataFrame, stores: DataFrame) -> DataFrame:
     attrs = latest_current_attributes(stores, "store_id", ["store_type", "location"], [])
     baskets = sales.groupBy("store_id", "transaction_id").agg(_cents().alias("_amt"))
     joined = baskets.join(attrs, "store_id")
+    selling = attrs.join(sales.select("store_id").distinct(), "store_id", "left_semi")
     dims = ["store_type", "location"]
     flags = [(F.grouping("store_type") == 1).alias("type_rolled"), (F.grouping("location") == 1).alias("location_rolled")]
     money = joined.cube(*dims).agg(
@@ -408,7 +411,7 @@ def store_type_location_cube(sales: DataFrame, stores: DataFrame) -> DataFrame:
         F.count_distinct("transaction_id").alias("transactions"),
         *flags,
     )
-    counted = joined.select("store_id", *dims).distinct().cube(*dims).agg(
+    counted = selling.cube(*dims).agg(
         F.count(F.lit(1)).alias("stores"), *flags
     )
     keys = ["type_rolled", "location_rolled"]
@@ -442,15 +445,15 @@ def store_location_share(sales: DataFrame, stores: DataFrame) -> DataFrame:
     """Each current store's revenue, its location's revenue and its share of it."""
     attrs = latest_current_attributes(stores, "store_id", ["location"], [])
     revenue = sales.groupBy("store_id").agg(_cents().alias("_rev"))
-    per_store = attrs.join(revenue, "store_id", "left").select(
-        "store_id", "location", _or_zero(F.col("_rev")).alias("_rev")
+    per_store = written(
+        attrs.join(revenue, "store_id", "left").select("store_id", "location", _or_zero(F.col("_rev")).alias("_rev")), "store_revenue"
     )
-    location_total = F.sum("_rev").over(Window.partitionBy("location"))
-    return per_store.select(
+    totals = per_store.groupBy(F.col("location").alias("_location")).agg(F.sum("_rev").alias("_total"))
+    return per_store.join(totals, F.col("location").eqNullSafe(F.col("_location"))).select(
         "store_id",
         "location",
         _money("_rev").alias("revenue"),
-        _money(location_total).alias("location_revenue"),
+        _money("_total").alias("location_revenue"),
     ).withColumn("share", F.try_divide(F.col("revenue"), F.col("location_revenue")))
 
 

@@ -148,6 +148,31 @@ def product_recommendations(sales: DataFrame, products: DataFrame, k: int = 5) -
 # ---- demand forecast ---------------------------------------------------------------
 
 
+def last_monday(as_of: dt.date) -> dt.date:
+    """First day of the last week that is complete on ``as_of``."""
+    after = as_of + dt.timedelta(days=1)
+    return after - dt.timedelta(days=after.weekday() + 7)
+
+
+def weekly_units(sales: DataFrame, as_of: dt.date, weeks: int) -> DataFrame:
+    """Units sold per (product, store) and week, for the last complete weeks up to ``as_of``.
+
+    ``_age`` is 0 for the last of them. Weeks without sales have no row.
+    """
+    monday = last_monday(as_of)
+    week_start = F.date_trunc("week", F.col("sale_date")).cast("date")
+    age = (F.datediff(F.lit(monday), week_start) / 7).cast("int")
+    return (
+        sales.where(
+            F.col("product_id").isNotNull() & F.col("store_id").isNotNull() & (F.col("quantity") > 0)
+            & (F.col("sale_date") >= F.lit(monday - dt.timedelta(weeks=weeks - 1)))
+            & (F.col("sale_date") < F.lit(monday + dt.timedelta(weeks=1)))
+        )
+        .groupBy("product_id", "store_id", age.alias("_age"))
+        .agg(F.sum("quantity").alias("_units"))
+    )
+
+
 def weekly_demand_forecast(sales: DataFrame, as_of: dt.date = AS_OF, half_life_weeks: float = 4.0) -> DataFrame:
     """Next week's units sold per (product, store): an exponentially weighted mean of
     the weekly units sold in the last 52 complete weeks up to ``as_of``, weeks without
@@ -157,32 +182,82 @@ def weekly_demand_forecast(sales: DataFrame, as_of: dt.date = AS_OF, half_life_w
     closed form, so the forecast is a single aggregation per product and store.
     """
     weeks = 52
-    after = as_of + dt.timedelta(days=1)
-    last_monday = after - dt.timedelta(days=after.weekday() + 7)
-    end = last_monday + dt.timedelta(weeks=1)
-    first_monday = last_monday - dt.timedelta(weeks=weeks - 1)
     decay = 0.5 ** (1.0 / half_life_weeks)
     norm = sum(decay**age for age in range(weeks))
-    week_start = F.date_trunc("week", F.col("sale_date")).cast("date")
-    age = (F.datediff(F.lit(last_monday), week_start) / 7).cast("int")
-    sold = (
-        sales.where(
-            F.col("product_id").isNotNull() & F.col("store_id").isNotNull() & (F.col("quantity") > 0)
-            & (F.col("sale_date") >= F.lit(first_monday)) & (F.col("sale_date") < F.lit(end))
-        )
-        .groupBy("product_id", "store_id", age.alias("_age"))
-        .agg(F.sum("quantity").alias("_units"))
-    )
-    return sold.groupBy("product_id", "store_id").agg(
+    return weekly_units(sales, as_of, weeks).groupBy("product_id", "store_id").agg(
         (F.sum(F.col("_units") * F.pow(F.lit(decay), F.col("_age"))) / F.lit(norm)).alias("forecast_units"),
         F.coalesce(F.sum(F.when(F.col("_age") < 4, F.col("_units"))), F.lit(0).cast("long")).alias("units_last_4_weeks"),
         F.count(F.lit(1)).alias("weeks_with_sales"),
     ).select(
-        "product_id", "store_id", F.lit(end).alias("forecast_week"),
+        "product_id", "store_id", F.lit(last_monday(as_of) + dt.timedelta(weeks=1)).alias("forecast_week"),
         "forecast_units", "units_last_4_weeks", "weeks_with_sales",
     )
 
 
+def demand_forecast_backtest(
+    sales: DataFrame, as_of: dt.date = AS_OF, weeks: int = 12, history: int = 40, half_life_weeks: float = 4.0
+) -> DataFrame:
+    """How well the demand forecast would have done in each of the last ``weeks`` weeks.
+
+    Each week is forecast by the rule of ``weekly_demand_forecast`` from the
+    ``history`` weeks before it, and compared with what was sold and with a plain
+    average of the same weeks. Errors are squared and summed over every (product,
+    store) that sold in the week or its history. All weeks are computed in one pass
+    over the weekly units. A week without sales still has its row.
+    """
+    decay = 0.5 ** (1.0 / half_life_weeks)
+    norm = sum(decay**age for age in range(history))
+    units, age = F.col("_units"), F.col("_age")
+    total = lambda value, which: F.coalesce(F.sum(F.when(which, value)), F.lit(0))
+    aggregates = []
+    for week in range(weeks):
+        past = age.between(week + 1, week + history)
+        aggregates += [
+            F.struct(
+                F.lit(week).alias("_week"),
+                F.count_if(past | (age == week)).alias("_seen"),
+                total(units, age == week).alias("actual"),
+                (total(units * F.pow(F.lit(decay), age - (week + 1)), past) / norm).alias("forecast"),
+                (total(units, past) / history).alias("average"),
+            ).alias(f"_w{week}")
+        ]
+    pairs = weekly_units(sales, as_of, weeks + history).groupBy("product_id", "store_id").agg(*aggregates)
+    tested = pairs.select(F.inline(F.array(*[f"_w{week}" for week in range(weeks)]))).where("_seen > 0")
+    squared = lambda guess: F.sum(F.pow(F.col(guess) - F.col("actual"), F.lit(2)))
+    measured = tested.groupBy("_week").agg(
+        F.count(F.lit(1)).alias("pairs"),
+        F.sum("actual").alias("actual_units"),
+        F.sum("forecast").alias("forecast_units"),
+        squared("forecast").alias("squared_error"),
+        squared("average").alias("baseline_squared_error"),
+    )
+    every = sales.sparkSession.range(weeks).select(F.col("id").cast("int").alias("_week"))
+    start = F.date_sub(F.lit(last_monday(as_of)), F.col("_week") * 7).alias("week_start")
+    return every.join(measured, "_week", "left").na.fill(0).select(start, *measured.columns[1:])
+
+
+DEMAND_FORECAST_BACKTEST_SQL = """
+WITH u AS (
+    SELECT product_id, store_id, (DATE '2024-12-23' - date_trunc('week', sale_date)::DATE) // 7 AS age, sum(quantity) AS units
+    FROM raw_sales
+    WHERE product_id IS NOT NULL AND store_id IS NOT NULL AND quantity > 0 AND sale_date < DATE '2024-12-30'
+    GROUP BY ALL
+), k AS (SELECT unnest(range(12)) AS k), p AS (
+    SELECT k, coalesce(sum(units) FILTER (WHERE age = k), 0) AS actual,
+           coalesce(sum(units * 0.5 ** ((age - k - 1) / 4.0)) FILTER (WHERE age > k), 0)
+               / (SELECT sum(0.5 ** (r / 4.0)) FROM (SELECT unnest(range(40)) AS r)) AS forecast,
+           coalesce(sum(units) FILTER (WHERE age > k), 0) / 40 AS average
+    FROM k JOIN u ON age BETWEEN k AND k + 40
+    GROUP BY k, product_id, store_id
+)
+SELECT (DATE '2024-12-23' - (7 * k)::INTEGER) AS week_start, count(actual) AS pairs,
+       coalesce(sum(actual), 0)::BIGINT AS actual_units, coalesce(sum(forecast), 0) AS forecast_units,
+       coalesce(sum((forecast - actual) ** 2), 0) AS squared_error,
+       coalesce(sum((average - actual) ** 2), 0) AS baseline_squared_error
+FROM k LEFT JOIN p USING (k) GROUP BY k
+"""
+
+
 # ---- churn and customer value --------------------------------------------------------
 
 _MODEL_FEATURES = ["recency_days", "tenure_days", "frequency", "monetary", "active_days", "lines"]

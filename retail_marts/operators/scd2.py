@@ -19,8 +19,8 @@ from pyspark.sql import functions as F
 from retail_marts.functions.dates import month_start, utc_day
 from retail_marts.functions.money import money_total
 from retail_marts.functions.text import normalized_code
-from retail_marts.operators.joins import broadcast_if_small
 from retail_marts.operators.staging import current_rows
+from retail_marts.session import written
 
 FAR_FUTURE = dt.date(9999, 12, 31)
 
@@ -115,16 +115,11 @@ def attach_in_force(
 ) -> DataFrame:
     """Add ``out``: the attribute of ``key``'s version in force on ``day`` (NULL if none).
 
-    The segments are checkpointed first (a dimension-sized write to the shared
-    checkpoint folder) and measured: they are broadcast when under the
-    broadcast threshold, so the lines are not shuffled, and joined by a
-    shuffle on the key otherwise.
+    The segments are written first, so Spark knows their real size: it broadcasts
+    them when they are under its threshold, and the lines are not shuffled.
     """
-    seg = broadcast_if_small(
-        in_force_segments(dim, key, attribute)
-        .select(F.col(key).alias("_k"), "seg_start", "seg_end", F.col(attribute).alias(out))
-        .checkpoint()
-    )
+    segments = in_force_segments(dim, key, attribute)
+    seg = written(segments.select(F.col(key).alias("_k"), "seg_start", "seg_end", F.col(attribute).alias(out)), "segments")
     cond = (
         (lines[key] == seg["_k"])
         & (seg["seg_start"] <= lines[day])
@@ -140,7 +135,7 @@ def point_in_time_sales(sales: DataFrame, customers: DataFrame, stores: DataFram
     return attach_in_force(lines, stores, "store_id", "store_type", "store_type_at_sale")
 
 
-def _in_force_sql(dim: str, key: str, attr: str) -> str:
+def in_force_sql(dim: str, key: str, attr: str) -> str:
     return f"""(SELECT d.{attr} FROM {dim} d WHERE d.{key} = s.{key} AND d.valid_from <= s.sale_date
         AND (d.valid_to IS NULL OR s.sale_date < d.valid_to)
         ORDER BY d.valid_from DESC, d.{attr} DESC NULLS LAST LIMIT 1)"""
@@ -148,8 +143,8 @@ def _in_force_sql(dim: str, key: str, attr: str) -> str:
 
 POINT_IN_TIME_SALES_SQL = f"""
 SELECT s.transaction_id, s.customer_id, s.store_id, s.product_id, s.sale_date, s.amount,
-       {_in_force_sql("raw_customers", "customer_id", "tier")} AS tier_at_sale,
-       {_in_force_sql("raw_stores", "store_id", "store_type")} AS store_type_at_sale
+       {in_force_sql("raw_customers", "customer_id", "tier")} AS tier_at_sale,
+       {in_force_sql("raw_stores", "store_id", "store_type")} AS store_type_at_sale
 FROM raw_sales s
 """
 
@@ -168,7 +163,7 @@ def tier_revenue_at_sale(sales: DataFrame, customers: DataFrame) -> DataFrame:
 TIER_REVENUE_AT_SALE_SQL = f"""
 WITH l AS (
     SELECT date_trunc('month', s.sale_date)::DATE AS sale_month, s.transaction_id, s.amount,
-           {_in_force_sql("raw_customers", "customer_id", "tier")} AS tier
+           {in_force_sql("raw_customers", "customer_id", "tier")} AS tier
     FROM raw_sales s
 )
 SELECT sale_month, tier, count(*) AS lines, count(DISTINCT transaction_id) AS transactions,
@@ -438,19 +433,16 @@ def scd2_customer_merge(customers: DataFrame, updates: DataFrame) -> DataFrame:
       something is open;
     * every effective change closes what is open at its day; an effective
       upsert opens a new version, closed in turn by the next effective change;
-    * a new version's signup_date is that of the open version it replaces,
-      else its own day.
+    * a new version's signup_date is that of the open version it replaces, or
+      of the customer's latest row when none is open; a new customer's is the
+      day of the first version.
     """
     dim = customers.select(*DIMENSION_COLUMNS)
     changes = daily_changes(updates)
 
-    # The open version each customer starts with: the latest current row.
-    start = current_rows(dim).groupBy("customer_id").agg(
-        F.max_by(
-            F.struct("customer_name", "email", "tier", "signup_date"),
-            F.struct("valid_from", "tier", "email", "customer_name", "signup_date"),
-        ).alias("_o")
-    )
+    # The open version each customer starts with (the latest current row), and the latest row of all.
+    ranked = F.struct("valid_from", "tier", "email", "customer_name", "signup_date")
+    start = dim.groupBy("customer_id").agg(F.max(F.when(F.col("is_current"), ranked)).alias("_o"), F.max(ranked).alias("_latest"))
     seq = changes.join(start, "customer_id", "left")
     w = Window.partitionBy("customer_id").orderBy("day")
     is_upsert = F.col("change_type") == "upsert"
@@ -470,16 +462,19 @@ def scd2_customer_merge(customers: DataFrame, updates: DataFrame) -> DataFrame:
     )
     effective = F.when(is_upsert, changed).otherwise(F.col("_open").isNotNull())
     seq = seq.withColumn("_effective", effective)
-    # Deletes seen before each change split the history into runs of open versions.
-    deletes_before = F.coalesce(
-        F.sum((F.col("change_type") == "delete").cast("int")).over(w.rowsBetween(Window.unboundedPreceding, -1)),
-        F.lit(0),
-    )
-    seq = seq.withColumn("_run", deletes_before)
-    run_w = Window.partitionBy("customer_id", "_run")
-    first_upsert_day = F.min(F.when(is_upsert, F.col("day"))).over(run_w)
-    signup = F.when((F.col("_run") == 0) & F.col("_o").isNotNull(), F.col("_o.signup_date")).otherwise(
-        first_upsert_day
+    # Versions opened before the first delete continue the open one. A later one follows the
+    # latest row there is: the last of those, unless the dimension holds a later row.
+    customer = Window.partitionBy("customer_id")
+    first_delete = F.min(F.when(~is_upsert, F.col("day"))).over(customer)
+    continues = F.col("_o").isNotNull() & (first_delete.isNull() | (F.col("day") < first_delete))
+    seq = seq.withColumn("_continues", continues)
+    version = F.struct(F.col("day").alias("valid_from"), "tier", "email", "customer_name", F.col("_o.signup_date").alias("signup_date"))
+    last_continued = F.max(F.when(F.col("_continues") & is_upsert & F.col("_effective"), version)).over(customer)
+    first_day = F.min(F.when(is_upsert, F.col("day"))).over(customer)
+    signup = (
+        F.when(F.col("_latest").isNull(), first_day)
+        .when(F.col("_continues") | (last_continued > F.col("_latest")), F.col("_o.signup_date"))
+        .otherwise(F.col("_latest.signup_date"))
     )
     seq = seq.withColumn("_signup", signup)
 

@@ -19,11 +19,15 @@ after a stop leaves the same final tables.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from retail_marts.functions.money import cents_sum, from_cents
+from retail_marts import schemas
+from retail_marts.functions.dates import month_start
+from retail_marts.functions.money import cents_sum, from_cents, money_total
 from retail_marts.operators.metrics import CUSTOMER_METRICS
 from retail_marts.operators.staging import current_rows
 from retail_marts.sources.versioned import VersionedTables
@@ -236,3 +240,60 @@ class IncrementalDailyRevenue(_BatchedJob):
         if v is None:
             return _daily_from(self.spark.createDataFrame([], DAY_BASKETS))
         return self.tables.read("daily", v)
+
+
+# ---- sales lines by month -------------------------------------------------------
+
+MONTHLY_LINES = T.StructType(
+    [*schemas.SALES_DELIVERED.fields, T.StructField("month", T.StringType()), T.StructField("version", T.LongType())]
+)
+
+
+class MonthlySales(_BatchedJob):
+    """Sales lines as delivered, stored by the month of their sale date; lines without one form a month.
+
+    A batch writes the months its lines belong to, whole, as a new version. A
+    commit lists the version that holds each month, so other months stay where
+    they are, and a batch that was stopped leaves the earlier table readable.
+    """
+
+    def lines(self, version: int) -> DataFrame:
+        stored = self.spark.read.schema(MONTHLY_LINES).parquet(os.path.join(self.tables.root, "lines"))
+        return stored.join(self.tables.read("months", version), ["month", "version"])
+
+    def _merge(self, batch: DataFrame, version: int | None, new_version: int, upper: int) -> None:
+        month = F.coalesce(F.substring(F.col("sale_date").cast("string"), 1, 7), F.lit("none"))
+        columns = schemas.column_names(schemas.SALES_DELIVERED)
+        whole = batch.select(*columns, month.alias("month"))
+        months = touched = whole.select("month").distinct().withColumn("version", F.lit(new_version).cast("long"))
+        if version is not None:
+            whole = whole.unionByName(self.lines(version).join(touched.select("month"), "month", "left_semi").select(*columns, "month"))
+            months = touched.unionByName(self.tables.read("months", version).join(touched, "month", "left_anti"))
+        self.tables.write("lines", new_version, whole.hint("rebalance", "month"), partition_by="month")
+        self.tables.commit(new_version, {"months": months}, high_water=upper)
+
+    def result(self) -> DataFrame:
+        v = self.tables.latest()
+        if v is None:
+            return self.spark.createDataFrame([], schemas.SALES_DELIVERED)
+        return self.lines(v).select(*schemas.column_names(schemas.SALES_DELIVERED))
+
+
+def months_changed(lines: DataFrame, cut_off: int) -> DataFrame:
+    """Per sale month: lines and revenue, those loaded from ``cut_off`` (epoch microseconds) on, and the revenue before."""
+    late = F.unix_micros("loaded_at") >= cut_off
+    return lines.groupBy(month_start("sale_date").alias("sale_month")).agg(
+        F.count(F.lit(1)).alias("lines"),
+        F.count_if(late).alias("late_lines"),
+        money_total(F.when(~late, F.col("amount"))).alias("revenue_before"),
+        money_total("amount").alias("revenue"),
+    )
+
+
+LATE_SALES_BACKFILL_SQL = """
+SELECT date_trunc('month', sale_date)::DATE AS sale_month, count(*) AS lines,
+       count(*) FILTER (WHERE loaded_at >= TIMESTAMP '2025-01-01') AS late_lines,
+       coalesce(sum(amount::DECIMAL(18,2)) FILTER (WHERE loaded_at < TIMESTAMP '2025-01-01'), 0)::DOUBLE AS revenue_before,
+       coalesce(sum(amount::DECIMAL(18,2)), 0)::DOUBLE AS revenue
+FROM raw_sales GROUP BY 1
+"""

@@ -40,18 +40,20 @@ def brute_force_merge(dim_rows: list[dict], feed_rows: list[dict]) -> list[tuple
     for cid, events in by_customer.items():
         for day, kind, name, email, tier in sorted(events, key=lambda e: e[0]):
             open_rows = [r for r in rows if r["customer_id"] == cid and r["is_current"] is True]
-            last = max(
-                open_rows,
+            latest = lambda some: max(
+                some,
                 key=lambda r: _key((r["valid_from"], r["tier"], r["email"], r["customer_name"], r["signup_date"])),
                 default=None,
             )
+            last = latest(open_rows)
+            before = last or latest([r for r in rows if r["customer_id"] == cid])
             if kind == "upsert":
                 if last is not None and (last["customer_name"], last["email"], last["tier"]) == (name, email, tier):
                     continue
                 for r in open_rows:
                     r["valid_to"], r["is_current"] = day, False
                 rows.append(dict(customer_id=cid, customer_name=name, email=email,
-                                 signup_date=last["signup_date"] if last else day, tier=tier,
+                                 signup_date=before["signup_date"] if before else day, tier=tier,
                                  valid_from=day, valid_to=None, is_current=True))
             else:
                 for r in open_rows:
@@ -82,6 +84,9 @@ def test_merge_edge_cases(spark):
             (1, "Ann", "a@x", d(2020, 1, 1), "gold", d(2020, 1, 1), None, True),
             (1, "Ann", "a@x", d(2020, 1, 1), "silver", d(2020, 6, 1), None, True),
             (2, "Bob", "b@x", d(2021, 1, 1), "bronze", d(2021, 1, 1), None, True),
+            (4, "Dee", "d@x", d(2021, 1, 1), "bronze", d(2021, 1, 1), d(2022, 1, 1), True),
+            (4, "Dee", "d@x", d(2021, 2, 2), "bronze", d(2025, 1, 4), d(2026, 1, 1), False),
+            (5, "Eve", "e@x", d(2021, 3, 3), "gold", d(2021, 3, 3), d(2022, 1, 1), False),
         ],
         "customer_id long, customer_name string, email string, signup_date date, tier string, "
         "valid_from date, valid_to date, is_current boolean",
@@ -95,6 +100,10 @@ def test_merge_edge_cases(spark):
             (3, "Cy", None, None, "upsert", dt.datetime(2025, 1, 6, 23, 59, tzinfo=utc)),
             (3, "Cy", None, "gold", "upsert", dt.datetime(2025, 1, 6, 1, tzinfo=utc)),
             (2, "Bob", "b@x", "gold", "rename", dt.datetime(2025, 1, 7, 1, tzinfo=utc)),
+            (4, "Dee", "d@x", "gold", "upsert", dt.datetime(2025, 1, 2, 1, tzinfo=utc)),
+            (4, "Dee", "d@x", "gold", "delete", dt.datetime(2025, 1, 3, 1, tzinfo=utc)),
+            (4, "Dee", "d@x", "gold", "upsert", dt.datetime(2025, 1, 5, 1, tzinfo=utc)),
+            (5, "Eve", "e@x", "gold", "upsert", dt.datetime(2025, 1, 5, 1, tzinfo=utc)),
         ],
         "customer_id long, customer_name string, email string, tier string, change_type string, "
         "updated_at timestamp",
@@ -106,4 +115,4 @@ def test_merge_edge_cases(spark):
     )
     assert got == expected
     current = [r for r in got if r[-1]]
-    assert {(r[0], r[4]) for r in current} == {(1, "gold"), (2, "bronze"), (3, None)}
+    assert {(r[0], r[4]) for r in current} == {(1, "gold"), (2, "bronze"), (3, None), (4, "gold"), (5, "gold")}
