@@ -608,9 +608,7 @@ def product_recommendations(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def weekly_demand_forecast(spark: SparkSession, folder: str) -> DataFrame:
-    """Next week's units sold per (product, store): an exponentially weighted mean of the weekly
-    units sold in the 52 weeks before ``as_of``, weeks without sales counting as zero, with the
-    given half-life."""
+    """Next week's units sold per (product, store): its share of the year's units at the level of the last four weeks."""
     return predictive.weekly_demand_forecast(_raw(spark, folder).sales)
 
 

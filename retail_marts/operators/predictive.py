@@ -173,67 +173,69 @@ def weekly_units(sales: DataFrame, as_of: dt.date, weeks: int) -> DataFrame:
     )
 
 
-def weekly_demand_forecast(sales: DataFrame, as_of: dt.date = AS_OF, half_life_weeks: float = 4.0) -> DataFrame:
-    """Next week's units sold per (product, store): an exponentially weighted mean of
-    the weekly units sold in the last 52 complete weeks up to ``as_of``, weeks without
-    sales counting as zero, with the given half-life.
+def weekly_demand_forecast(sales: DataFrame, as_of: dt.date = AS_OF, history: int = 52) -> DataFrame:
+    """Next week's units sold per (product, store).
 
-    Only weeks with sales are stored; the weights of all 52 weeks are known in
-    closed form, so the forecast is a single aggregation per product and store.
+    Trade as a whole is expected to stay at the mean of the last four complete
+    weeks. Each product and store gets its share of the units of the last
+    ``history`` weeks: most sell only now and then, so a year says more about
+    their share than a month does.
     """
-    weeks = 52
-    decay = 0.5 ** (1.0 / half_life_weeks)
-    norm = sum(decay**age for age in range(weeks))
-    return weekly_units(sales, as_of, weeks).groupBy("product_id", "store_id").agg(
-        (F.sum(F.col("_units") * F.pow(F.lit(decay), F.col("_age"))) / F.lit(norm)).alias("forecast_units"),
-        F.coalesce(F.sum(F.when(F.col("_age") < 4, F.col("_units"))), F.lit(0).cast("long")).alias("units_last_4_weeks"),
-        F.count(F.lit(1)).alias("weeks_with_sales"),
-    ).select(
+    pairs = written(
+        weekly_units(sales, as_of, history).groupBy("product_id", "store_id").agg(
+            F.sum("_units").alias("_base"),
+            F.coalesce(F.sum(F.when(F.col("_age") < 4, F.col("_units"))), F.lit(0).cast("long")).alias("units_last_4_weeks"),
+            F.count(F.lit(1)).alias("weeks_with_sales"),
+        ),
+        "demand",
+    )
+    total, recent = pairs.agg(F.sum("_base"), F.sum("units_last_4_weeks")).first()
+    return pairs.select(
         "product_id", "store_id", F.lit(last_monday(as_of) + dt.timedelta(weeks=1)).alias("forecast_week"),
-        "forecast_units", "units_last_4_weeks", "weeks_with_sales",
+        (F.col("_base") * F.lit(recent / 4 / total if total else 0.0)).alias("forecast_units"),
+        "units_last_4_weeks", "weeks_with_sales",
     )
 
 
-def demand_forecast_backtest(
-    sales: DataFrame, as_of: dt.date = AS_OF, weeks: int = 12, history: int = 40, half_life_weeks: float = 4.0
-) -> DataFrame:
+def demand_forecast_backtest(sales: DataFrame, as_of: dt.date = AS_OF, weeks: int = 12, history: int = 40) -> DataFrame:
     """How well the demand forecast would have done in each of the last ``weeks`` weeks.
 
     Each week is forecast by the rule of ``weekly_demand_forecast`` from the
     ``history`` weeks before it, and compared with what was sold and with a plain
     average of the same weeks. Errors are squared and summed over every (product,
-    store) that sold in the week or its history. All weeks are computed in one pass
-    over the weekly units. A week without sales still has its row.
+    store) that sold in the week or its history. A week without sales still has its row.
+
+    Both forecasts are a factor times the units b of the history, so the error
+    against the units a follows from the sums of a*a, a*b and b*b.
     """
-    decay = 0.5 ** (1.0 / half_life_weeks)
-    norm = sum(decay**age for age in range(history))
     units, age = F.col("_units"), F.col("_age")
-    total = lambda value, which: F.coalesce(F.sum(F.when(which, value)), F.lit(0))
-    aggregates = []
-    for week in range(weeks):
-        past = age.between(week + 1, week + history)
-        aggregates += [
-            F.struct(
-                F.lit(week).alias("_week"),
-                F.count_if(past | (age == week)).alias("_seen"),
-                total(units, age == week).alias("actual"),
-                (total(units * F.pow(F.lit(decay), age - (week + 1)), past) / norm).alias("forecast"),
-                (total(units, past) / history).alias("average"),
-            ).alias(f"_w{week}")
-        ]
-    pairs = weekly_units(sales, as_of, weeks + history).groupBy("product_id", "store_id").agg(*aggregates)
-    tested = pairs.select(F.inline(F.array(*[f"_w{week}" for week in range(weeks)]))).where("_seen > 0")
-    squared = lambda guess: F.sum(F.pow(F.col(guess) - F.col("actual"), F.lit(2)))
-    measured = tested.groupBy("_week").agg(
-        F.count(F.lit(1)).alias("pairs"),
-        F.sum("actual").alias("actual_units"),
-        F.sum("forecast").alias("forecast_units"),
-        squared("forecast").alias("squared_error"),
-        squared("average").alias("baseline_squared_error"),
+    total = lambda first, last: F.coalesce(F.sum(F.when(age.between(first, last), units)), F.lit(0)).cast("double")
+    spans = [
+        F.struct(
+            F.lit(week).alias("_week"), total(week, week).alias("a"),
+            total(week + 1, week + history).alias("b"), total(week + 1, week + 4).alias("recent"),
+        ).alias(f"_w{week}")
+        for week in range(weeks)
+    ]
+    pairs = weekly_units(sales, as_of, weeks + history).groupBy("product_id", "store_id").agg(*spans)
+    sums = (
+        pairs.select(F.inline(F.array(*[f"_w{week}" for week in range(weeks)])))
+        .where("a > 0 OR b > 0")
+        .groupBy("_week")
+        .agg(F.count(F.lit(1)).alias("pairs"), *[F.sum(F.expr(e)).alias(n) for n, e in
+             {"a": "a", "b": "b", "recent": "recent", "aa": "a * a", "ab": "a * b", "bb": "b * b"}.items()])
+        .withColumn("share", F.expr("coalesce(try_divide(recent / 4, b), 0)"))
     )
     every = sales.sparkSession.range(weeks).select(F.col("id").cast("int").alias("_week"))
-    start = F.date_sub(F.lit(last_monday(as_of)), F.col("_week") * 7).alias("week_start")
-    return every.join(measured, "_week", "left").na.fill(0).select(start, *measured.columns[1:])
+    error = lambda factor: F.expr(f"aa - 2 * {factor} * ab + {factor} * {factor} * bb")
+    return every.join(sums, "_week", "left").na.fill(0).select(
+        F.date_sub(F.lit(last_monday(as_of)), F.col("_week") * 7).alias("week_start"),
+        "pairs",
+        F.col("a").cast("long").alias("actual_units"),
+        (F.col("b") * F.col("share")).alias("forecast_units"),
+        error("share").alias("squared_error"),
+        error(f"(1D / {history})").alias("baseline_squared_error"),
+    )
 
 
 DEMAND_FORECAST_BACKTEST_SQL = """
@@ -243,18 +245,19 @@ WITH u AS (
     WHERE product_id IS NOT NULL AND store_id IS NOT NULL AND quantity > 0 AND sale_date < DATE '2024-12-30'
     GROUP BY ALL
 ), k AS (SELECT unnest(range(12)) AS k), p AS (
-    SELECT k, coalesce(sum(units) FILTER (WHERE age = k), 0) AS actual,
-           coalesce(sum(units * 0.5 ** ((age - k - 1) / 4.0)) FILTER (WHERE age > k), 0)
-               / (SELECT sum(0.5 ** (r / 4.0)) FROM (SELECT unnest(range(40)) AS r)) AS forecast,
-           coalesce(sum(units) FILTER (WHERE age > k), 0) / 40 AS average
+    SELECT k, coalesce(sum(units) FILTER (WHERE age = k), 0) AS actual, coalesce(sum(units) FILTER (WHERE age > k), 0) AS base,
+           coalesce(sum(units) FILTER (WHERE age BETWEEN k + 1 AND k + 4), 0) AS recent
     FROM k JOIN u ON age BETWEEN k AND k + 40
     GROUP BY k, product_id, store_id
+), f AS (
+    SELECT *, coalesce(base * (sum(recent) OVER (PARTITION BY k) / 4) / nullif(sum(base) OVER (PARTITION BY k), 0), 0) AS forecast
+    FROM p
 )
 SELECT (DATE '2024-12-23' - (7 * k)::INTEGER) AS week_start, count(actual) AS pairs,
        coalesce(sum(actual), 0)::BIGINT AS actual_units, coalesce(sum(forecast), 0) AS forecast_units,
        coalesce(sum((forecast - actual) ** 2), 0) AS squared_error,
-       coalesce(sum((average - actual) ** 2), 0) AS baseline_squared_error
-FROM k LEFT JOIN p USING (k) GROUP BY k
+       coalesce(sum((base / 40 - actual) ** 2), 0) AS baseline_squared_error
+FROM k LEFT JOIN f USING (k) GROUP BY k
 """
 
 
@@ -333,11 +336,3 @@ def clv_prediction(sales: DataFrame, customers: DataFrame, as_of: dt.date = AS_O
         F.round(F.greatest(F.col("_pred"), F.lit(0.0)), 2).alias("predicted_spend"),
         F.lit(horizon_days).alias("horizon_days"),
     )
-
-
-def decay_weights(half_life_weeks: float, weeks: int = 52) -> list[float]:
-    """The normalised weight of each week's units, newest first (for checks)."""
-    decay = 0.5 ** (1.0 / half_life_weeks)
-    norm = sum(decay**a for a in range(weeks))
-    return [decay**a / norm for a in range(weeks)]
-

@@ -286,24 +286,29 @@ FROM d GROUP BY sale_date
 
 
 def column_profile(tables: dict[str, DataFrame]) -> DataFrame:
-    """Per (table, column): rows, NULLs and exact distinct non-NULL values.
-
-    Each column is counted by value on its own, so only that column is read and
-    repeated values are combined before the shuffle.
-    """
-    total = lambda n: F.coalesce(F.sum(n), F.lit(0)).cast("long")
-    parts = [
-        df.groupBy(F.col(c).alias("_value"))
-        .agg(F.count(F.lit(1)).alias("_n"))
-        .agg(
-            total(F.col("_n")).alias("row_count"),
-            total(F.when(F.col("_value").isNull(), F.col("_n"))).alias("null_count"),
-            F.count("_value").alias("distinct_count"),
+    """Per (table, column): rows, NULLs and exact distinct non-NULL values."""
+    parts = []
+    for name, df in tables.items():
+        cols = df.columns
+        stats = df.agg(
+            F.count(F.lit(1)).alias("_rows"),
+            *[F.count(F.col(c)).alias(f"_n{i}") for i, c in enumerate(cols)],
+            *[F.count_distinct(F.col(c)).alias(f"_d{i}") for i, c in enumerate(cols)],
+        )
+        rows = F.array(
+            *[
+                F.struct(
+                    F.lit(c).alias("column_name"),
+                    (F.col("_rows") - F.col(f"_n{i}")).alias("null_count"),
+                    F.col(f"_d{i}").alias("distinct_count"),
+                )
+                for i, c in enumerate(cols)
+            ]
+        )
+        parts.append(
+            stats.select(F.lit(name).alias("table_name"), F.col("_rows").alias("row_count"), F.inline(rows))
+            .select("table_name", "column_name", "row_count", "null_count", "distinct_count")
         )
-        .select(F.lit(name).alias("table_name"), F.lit(c).alias("column_name"), "row_count", "null_count", "distinct_count")
-        for name, df in tables.items()
-        for c in df.columns
-    ]
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)

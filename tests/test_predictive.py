@@ -39,22 +39,20 @@ def test_recommendations(spark, small_dir):
     assert all(sorted(v) == list(range(1, len(v) + 1)) for v in per.values())
 
 
-def test_forecast_is_the_weighted_mean(spark, odd_dir):
+def test_forecast_shares_out_the_recent_level(spark, odd_dir):
     out = {(r["product_id"], r["store_id"]): r for r in jobs.weekly_demand_forecast(spark, odd_dir).collect()}
     rows = pq.read_table(os.path.join(odd_dir, "raw_sales.parquet")).to_pylist()
-    last_monday = dt.date(2024, 12, 23)  # of the last week that ends by 31 December
-    weights = predictive.decay_weights(4.0)
-    want = defaultdict(float)
+    base, recent = defaultdict(int), 0
     for r in rows:
         d, q = r["sale_date"], r["quantity"]
-        if None in (r["product_id"], r["store_id"], d, q) or q <= 0 or d > dt.date(2024, 12, 29):
+        # The last week that ends by 31 December ends on the 29th.
+        if None in (r["product_id"], r["store_id"], d, q) or q <= 0 or not dt.date(2024, 1, 1) <= d <= dt.date(2024, 12, 29):
             continue
-        age = (last_monday - (d - dt.timedelta(days=d.weekday()))).days // 7
-        if age < 52:
-            want[(r["product_id"], r["store_id"])] += q * weights[age]
-    assert set(out) == set(want)
-    for k, v in want.items():
-        assert out[k]["forecast_units"] == pytest.approx(v, rel=1e-9)
+        base[(r["product_id"], r["store_id"])] += q
+        recent += q if d >= dt.date(2024, 12, 2) else 0
+    assert set(out) == set(base)
+    for k, v in base.items():
+        assert out[k]["forecast_units"] == pytest.approx(recent / 4 * v / sum(base.values()), rel=1e-9)
 
 
 @pytest.mark.parametrize("job", ["churn_propensity", "clv_prediction"])
