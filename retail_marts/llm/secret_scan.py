@@ -4,8 +4,9 @@ Passwords, tokens and keys in their usual written forms are found by patterns.
 Others have no fixed form, but they are random and stand near a word such as
 "key" or "credential". Each long unbroken string in such a place is measured by
 how many bytes it adds when zstandard compresses it together with the text
-around it, primed with a dictionary of identifiers. A name, a path or a repeated
-value adds little; a random string adds nearly all of its information.
+around it, primed with a dictionary of identifiers. A name or a path adds little; a random
+string adds nearly all of its information. Copies of the string itself are taken
+out of that text first, since beside one even a random string adds little.
 """
 
 from __future__ import annotations
@@ -32,7 +33,8 @@ KINDS = ("assign", "access", "hex", "novel")
 # Parts of words near which a random string is likely to be a secret.
 SENSITIVE = ("auth", "bearer", "credential", "key", "passphrase", "passwd", "password", "private", "pwd", "secret", "signature", "token")
 NEAR = re.compile("|".join(SENSITIVE), re.IGNORECASE | re.ASCII)
-CANDIDATE = re.compile(r"[A-Za-z0-9+/_=~.-]{16,}")
+SHORTEST = 16
+CANDIDATE = re.compile(rf"[A-Za-z0-9+/_=~.-]{{{SHORTEST},}}")
 
 # Words that make up the names of things in code and settings.
 IDENTIFIERS = (
@@ -76,12 +78,45 @@ def marginal_bytes(candidate: str, before: str, after: str) -> int:
     return size(before + after + candidate) - size(before + after)
 
 
+def _is_novel(text: str, start: int, end: int, around: int, novelty: float) -> bool:
+    """Whether a part of the text adds at least ``novelty`` bytes a character to what stands around it."""
+    candidate = text[start:end]
+    # Blanks of equal length keep the distances; the margin holds copies that the border would cut.
+    margin = around + end - start
+    before, after = text[max(0, start - margin) : start], text[end : end + margin]
+    for copy in {candidate, _value(candidate)}:
+        before, after = (part.replace(copy, " " * len(copy)) for part in (before, after))
+    return marginal_bytes(candidate, before[-around:], after[:around]) >= novelty * len(candidate)
+
+
+def _value(candidate: str) -> str:
+    """What a candidate assigns, without punctuation at its ends, if that is long enough to be one itself."""
+    value = candidate.strip("=._~-+/").rpartition("=")[2]
+    return value if len(value) >= SHORTEST else candidate
+
+
+def _occurrences(text: str, values: set[str]) -> Iterator[tuple[int, int]]:
+    """Start and end of every place where one of the values stands, the longest if several do."""
+    lengths: dict[str, set[int]] = {}
+    for value in values:
+        lengths.setdefault(value[:SHORTEST], set()).add(len(value))
+    for run in CANDIDATE.finditer(text) if values else ():
+        at = run.start()
+        while at <= run.end() - SHORTEST:
+            fitting = lengths.get(text[at : at + SHORTEST], ())
+            size = max((n for n in fitting if text[at : at + n] in values), default=0)
+            if size:
+                yield at, at + size
+            at += size or 1
+
+
 def find_spans(text: str, around: int = 256, near: int = 48, novelty: float = 0.7) -> list[Span]:
     """All secrets of a text by start, then kind.
 
     A candidate is novel if a sensitive word ends up to ``near`` characters
     before it on the same line and it adds at least ``novelty`` bytes for each
     of its own. Candidates inside a span of a known form are not measured.
+    What is novel in one place is reported wherever it stands in the text.
     """
     lower = text.lower()
     spans = []
@@ -92,21 +127,26 @@ def find_spans(text: str, around: int = 256, near: int = 48, novelty: float = 0.
         spans += [Span("access", m.start(), m.end(), m.start()) for m in ACCESS.finditer(text)]
     spans += [Span("hex", m.start(), m.end(), m.start()) for m in HEX.finditer(text)]
     if any(word in lower for word in SENSITIVE):
-        known = sorted((s.start, s.end) for s in spans)
+        taken = bytearray(len(text))
+        for span in spans:
+            taken[span.start : span.end] = b"\1" * (span.end - span.start)
+        values = set()
         upto = 0
         for word in NEAR.finditer(text):
             line = text.find("\n", word.end(), word.end() + near)
             stop = line if line >= 0 else word.end() + near
             place = max(upto, word.end())
-            while found := CANDIDATE.search(text, place, stop + 16):
+            while found := CANDIDATE.search(text, place, stop + SHORTEST):
                 found = CANDIDATE.match(text, found.start())
                 upto = place = found.end()
                 start, end = found.span()
-                if any(a < end and start < b for a, b in known):
-                    continue
-                added = marginal_bytes(found[0], text[max(0, start - around) : start], text[end : end + around])
-                if added >= novelty * len(found[0]):
+                if taken.find(1, start, end) < 0 and _is_novel(text, start, end, around, novelty):
                     spans.append(Span("novel", start, end, start))
+                    taken[start:end] = b"\1" * (end - start)
+                    value = _value(found[0])
+                    at = start + found[0].rindex(value)
+                    values.add(value if _is_novel(text, at, at + len(value), around, novelty) else found[0])
+        spans += [Span("novel", a, b, a) for a, b in _occurrences(text, values) if taken.find(0, a, b) >= 0]
     return sorted(spans, key=lambda s: (s.start, KINDS.index(s.kind)))
 
 
