@@ -5,15 +5,24 @@ Others have no fixed form, but they are random and stand near a word such as
 "key" or "credential". Each long unbroken string in such a place is measured by
 how many bytes it adds when zstandard compresses it together with the text
 around it, primed with a dictionary of identifiers. A name or a path adds little; a random
-string adds nearly all of its information. Copies of the string itself are taken
-out of that text first, since beside one even a random string adds little.
+string adds nearly all of its information. Beside a copy of itself even a random
+string adds little, but so does a name that a text uses often. A string whose
+letter pairs are too rare for a name is therefore measured without its copies.
+
+Secrets are often wrapped. A word's reach therefore passes line breaks, also
+escaped ones, and goes on as long as each line brings another long string. The
+whole body of a key block, from its BEGIN line to its END line, is within reach.
+Random lines teach the compressor the letters of the next, so such lines are
+measured beside the text around their run, not beside each other.
 """
 
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator
 from functools import lru_cache
+from math import log2
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -34,7 +43,17 @@ KINDS = ("assign", "access", "hex", "novel")
 SENSITIVE = ("auth", "bearer", "credential", "key", "passphrase", "passwd", "password", "private", "pwd", "secret", "signature", "token")
 NEAR = re.compile("|".join(SENSITIVE), re.IGNORECASE | re.ASCII)
 SHORTEST = 16
-CANDIDATE = re.compile(rf"[A-Za-z0-9+/_=~.-]{{{SHORTEST},}}")
+# The letter of an escaped line break or tab belongs to no string.
+UNESCAPED = r"(?:(?<!\\)|(?![nrt]))"
+CANDIDATE = re.compile(rf"{UNESCAPED}[A-Za-z0-9+/_=~.-]{{{SHORTEST},}}")
+WRAP = re.compile(r"(?=[\W_]*?(?:\n|\\n|\\r))(?:\\[nrt]|[\W_])*+")
+
+# Key blocks: their border lines, and the pieces of their bodies, in which a slash may be escaped.
+BORDER = re.compile(r"-{4,5} ?(BEGIN|END) ([A-Z0-9 ]+?) ?-{4,5}")
+PIECE = re.compile(rf"{UNESCAPED}(?:[A-Za-z0-9+/=]|\\/)+")
+
+# Bits of surprise from which a string is no name.
+RANDOM = 5.0
 
 # Words that make up the names of things in code and settings.
 IDENTIFIERS = (
@@ -78,15 +97,41 @@ def marginal_bytes(candidate: str, before: str, after: str) -> int:
     return size(before + after + candidate) - size(before + after)
 
 
-def _is_novel(text: str, start: int, end: int, around: int, novelty: float) -> bool:
-    """Whether a part of the text adds at least ``novelty`` bytes a character to what stands around it."""
+def _folded(text: str) -> str:
+    return re.sub(r"[^a-z0]+", " ", re.sub(r"[0-9]", "0", text.lower()))
+
+
+@lru_cache(maxsize=1)
+def _pairs() -> tuple[Counter, Counter]:
+    known = _folded(IDENTIFIERS)
+    return Counter(zip(known, known[1:])), Counter(known)
+
+
+def surprise(candidate: str) -> float:
+    """Mean bits of a character after the one before it, by the identifiers: about 4 in names, over 5 in random strings."""
+    pairs, single = _pairs()
+    text = _folded(candidate)
+    bits = [-log2((pairs[a, b] + 0.1) / (single[a] + 2.8)) for a, b in zip(text, text[1:])]
+    return sum(bits) / max(1, len(bits))
+
+
+def _is_novel(text: str, start: int, end: int, run: tuple[int, int], around: int, novelty: float) -> bool:
+    """Whether a part of the text adds at least ``novelty`` bytes a character to what stands around it.
+
+    If it is no name, copies of it and the other lines of its run don't count as text around it.
+    """
     candidate = text[start:end]
+    least = novelty * len(candidate)
+    if marginal_bytes(candidate, text[max(0, start - around) : start], text[end : end + around]) >= least:
+        return True
+    if surprise(candidate) < RANDOM:
+        return False
     # Blanks of equal length keep the distances; the margin holds copies that the border would cut.
     margin = around + end - start
-    before, after = text[max(0, start - margin) : start], text[end : end + margin]
+    before, after = text[max(0, run[0] - margin) : run[0]], text[run[1] : run[1] + margin]
     for copy in {candidate, _value(candidate)}:
         before, after = (part.replace(copy, " " * len(copy)) for part in (before, after))
-    return marginal_bytes(candidate, before[-around:], after[:around]) >= novelty * len(candidate)
+    return marginal_bytes(candidate, before[-around:], after[:around]) >= least
 
 
 def _value(candidate: str) -> str:
@@ -95,6 +140,15 @@ def _value(candidate: str) -> str:
     return value if len(value) >= SHORTEST else candidate
 
 
+def _blocks(text: str) -> Iterator[tuple[int, int]]:
+    """Start and end of the body of every block whose BEGIN line holds a sensitive word."""
+    begin = None
+    for border in BORDER.finditer(text):
+        if border[1] == "END" and begin and NEAR.search(begin[2]):
+            yield begin.end(), border.start()
+        begin = border if border[1] == "BEGIN" else None
+
+
 def _occurrences(text: str, values: set[str]) -> Iterator[tuple[int, int]]:
     """Start and end of every place where one of the values stands, the longest if several do."""
     lengths: dict[str, set[int]] = {}
@@ -113,10 +167,12 @@ def _occurrences(text: str, values: set[str]) -> Iterator[tuple[int, int]]:
 def find_spans(text: str, around: int = 256, near: int = 48, novelty: float = 0.7) -> list[Span]:
     """All secrets of a text by start, then kind.
 
-    A candidate is novel if a sensitive word ends up to ``near`` characters
-    before it on the same line and it adds at least ``novelty`` bytes for each
-    of its own. Candidates inside a span of a known form are not measured.
-    What is novel in one place is reported wherever it stands in the text.
+    A candidate is novel if it is within reach of a sensitive word and adds at
+    least ``novelty`` bytes for each character of its own. A word reaches over
+    ``near`` characters, line breaks and indents not counted, and on through
+    candidates on adjoining lines; below its own line, names don't count.
+    Candidates inside a span of a known form are not measured.
+    What is novel in one place, and no name, is reported wherever it stands in the text.
     """
     lower = text.lower()
     spans = []
@@ -131,21 +187,42 @@ def find_spans(text: str, around: int = 256, near: int = 48, novelty: float = 0.
         for span in spans:
             taken[span.start : span.end] = b"\1" * (span.end - span.start)
         values = set()
+
+        def report(start: int, end: int) -> None:
+            spans.append(Span("novel", start, end, start))
+            taken[start:end] = b"\1" * (end - start)
+
+        def measure(start: int, end: int, run: tuple[int, int]) -> bool:
+            if taken.find(1, start, end) >= 0 or not _is_novel(text, start, end, run, around, novelty):
+                return False
+            report(start, end)
+            value = _value(text[start:end])
+            values.update([v for v in (value, text[start:end]) if surprise(v) >= RANDOM][:1])
+            return True
+
+        for block in _blocks(text):
+            novel = False
+            for piece in PIECE.finditer(text, *block):
+                if len(piece[0]) >= SHORTEST:
+                    novel = measure(*piece.span(), block)
+                elif novel:  # the short end of the string before it
+                    report(*piece.span())
+        reach = re.compile(rf"(?:(?:\n\s*+)?[^\n]){{0,{near}}}(?:\n\s*+)?")
         upto = 0
         for word in NEAR.finditer(text):
-            line = text.find("\n", word.end(), word.end() + near)
-            stop = line if line >= 0 else word.end() + near
-            place = max(upto, word.end())
-            while found := CANDIDATE.search(text, place, stop + SHORTEST):
-                found = CANDIDATE.match(text, found.start())
-                upto = place = found.end()
-                start, end = found.span()
-                if taken.find(1, start, end) < 0 and _is_novel(text, start, end, around, novelty):
-                    spans.append(Span("novel", start, end, start))
-                    taken[start:end] = b"\1" * (end - start)
-                    value = _value(found[0])
-                    at = start + found[0].rindex(value)
-                    values.add(value if _is_novel(text, at, at + len(value), around, novelty) else found[0])
+            stop = reach.match(text, word.end()).end()
+            upto = max(upto, word.end())
+            while found := CANDIDATE.search(text, upto, stop + SHORTEST):
+                run = []
+                while found:
+                    run.append(CANDIDATE.match(text, found.start()).span())
+                    upto = run[-1][1]
+                    wrap = WRAP.match(text, upto)
+                    found = wrap and CANDIDATE.search(text, upto, wrap.end() + SHORTEST)
+                for start, end in run:
+                    # Names are common on the lines below a word, secrets are not.
+                    if text.find("\n", word.end(), start) < 0 or surprise(text[start:end]) >= RANDOM:
+                        measure(start, end, (run[0][0], upto))
         spans += [Span("novel", a, b, a) for a, b in _occurrences(text, values) if taken.find(0, a, b) >= 0]
     return sorted(spans, key=lambda s: (s.start, KINDS.index(s.kind)))
 
