@@ -7,7 +7,9 @@ that P(grade >= k) = sigmoid(position - threshold_k). The thresholds share the
 weights, which lets rare grades learn from common ones.
 
 A text is described by which word stems and endings occur in it, whatever their
-case, by its length and by how much it repeats itself. The model is fitted on a
+case, by what stands inside longer words, by its length and by how much it
+repeats itself. Scripts without spaces and words joined by punctuation are thus
+seen whole. The model is fitted on a
 bounded sample of the rated texts (``sample_rows``) and scores every text whole.
 """
 
@@ -26,13 +28,17 @@ from retail_marts.llm.batches import filtered, sliced, text_bytes
 
 BUCKET_BITS = 18
 SCALE = 0.1
+WORD_BYTES = 16  # a longer run without white space counts as several words
+BEYOND_LATIN = 0xCE  # first bytes of Greek letters and all later scripts
 
 
 def hashed_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The distinct buckets of all texts in a row, and the n + 1 places where the texts meet.
 
     A word gives one bucket for its stem (its first four bytes) and one for its
-    ending (its last three), so that a new word is known by either. Two more
+    ending (its last three), so that a new word is known by either. More stems may
+    begin inside: at every letter beyond the Latin ones (then of six bytes), after
+    punctuation, and anywhere in a run too long for one word. Two more buckets
     tell the text's length and how much of it repeats the word before.
     """
     data, ends = text_bytes(pc.utf8_lower(texts))
@@ -56,16 +62,34 @@ def hashed_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     for k in range(3):
         at = stops - 1 - k
         ending = (ending << np.uint64(8)) | np.where(at >= begins, data[np.maximum(at, 0)], 0).astype(np.uint64)
-    both = np.concatenate([stem, ending | np.uint64(1 << 40)])
+    wordlike[begins] = False
+    plain = ((data | 0x20) - np.uint8(0x61) < 26) | (data - np.uint8(0x30) < 10) | (data >= 0x80)
+    starts = data >= BEYOND_LATIN
+    starts[1:] |= plain[1:] & ~plain[:-1]
+    step = np.zeros(len(data) + 1, np.int8)
+    long = stops - begins > WORD_BYTES
+    step[begins[long]] += 1
+    step[stops[long]] -= 1
+    starts |= (np.cumsum(step[:-1], dtype=np.int8) > 0) & (data & 0xC0 != 0x80)
+    inside = np.nonzero(starts & wordlike[:-1])[0]
+    word = np.searchsorted(begins, inside, "right") - 1
+    wide = data[inside] >= BEYOND_LATIN
+    inner = np.zeros(len(inside), np.uint64)
+    for k in range(6):
+        at = inside + k
+        byte = np.where(at < stops[word], data[np.minimum(at, len(data) - 1)], 0).astype(np.uint64)
+        inner = np.where(wide | (k < 4), (inner << np.uint64(8)) | byte, inner)
+
+    both = np.concatenate([stem, ending | np.uint64(1 << 40), inner])
     buckets = (both * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(64 - BUCKET_BITS)
 
     # The text's shape: its length, and how often a word repeats the one before, both in coarse steps.
-    words = np.bincount(owner, minlength=len(texts))
+    words = np.bincount(owner, 1 + (stops - begins - 1) // WORD_BYTES, len(texts))
     again = (stem[1:] == stem[:-1]) & (ending[1:] == ending[:-1]) & (owner[1:] == owner[:-1])
     repeats = np.bincount(owner[1:][again], minlength=len(texts)) / np.maximum(words, 1)
     shape = np.stack([np.log2(words + 1).astype(np.int64), 64 + np.ceil(8 * repeats).astype(np.int64)])
 
-    owners = np.concatenate([owner, owner, *[np.arange(len(texts))] * 2])
+    owners = np.concatenate([owner, owner, owner[word], *[np.arange(len(texts))] * 2])
     cells = np.unique((owners << BUCKET_BITS) | np.concatenate([buckets.astype(np.int64), shape.ravel()]))
     return cells & ((1 << BUCKET_BITS) - 1), np.searchsorted(cells >> BUCKET_BITS, np.arange(len(texts) + 1))
 
