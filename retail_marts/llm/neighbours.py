@@ -142,9 +142,13 @@ class SmallWorld:
 
 
 def links_within(
-    graph: SmallWorld, queries: np.ndarray, least: float, recall: float = 0.99, beam: int = 32, audited: int = 256
+    graph: SmallWorld, queries: np.ndarray, least: float, own: np.ndarray, recall: float = 0.99, beam: int = 32, audited: int = 256
 ) -> tuple[np.ndarray, np.ndarray]:
-    """(place of the query, place in the graph) with a cosine of about ``least`` or more."""
+    """(place of the query, place in the graph) with a cosine of about ``least`` or more.
+
+    ``own`` is where each query itself stands in the graph, or -1. A vector is
+    no link of its own, and finding it says nothing about the recall.
+    """
     size = len(graph.vectors)
     least = least - 1e-5  # single precision; the caller verifies
     chosen = np.unique(np.linspace(0, len(queries) - 1, min(audited, len(queries))).astype(int))
@@ -158,11 +162,19 @@ def links_within(
             found.append((rows[row], places[row, column]))
             rows, width = rows[full], min(4 * width, size)
         query, place = (np.concatenate(x) for x in zip(*found))
+        other = place != own[query]
+        query, place = query[other], place[other]
         if beam >= size:
             return query, place
         # Most vectors have no links, so the audit also takes some that have.
         audit = np.union1d(chosen, np.unique(query)[:: max(1, len(np.unique(query)) // audited)][:audited])
-        true = sum(int((queries[audit[k : k + 64]] @ graph.vectors.T >= least).sum()) for k in range(0, len(audit), 64))
+        true = 0
+        for k in range(0, len(audit), 64):
+            some = audit[k : k + 64]
+            linked = queries[some] @ graph.vectors.T >= least
+            here = np.nonzero(own[some] >= 0)[0]
+            linked[here, own[some[here]]] = False
+            true += int(linked.sum())
         if np.isin(query, audit).sum() >= recall * true:
             return query, place
         beam *= 2
@@ -215,8 +227,11 @@ def near_vectors(
         links = [np.frombuffer(b, np.int32).reshape(-1, LINKS) for b in homes.column("links").to_pylist()]
         layers = [np.stack([own[k] for own in links if len(own) > k]) for k in range(len(links[0]))]
         there, here = unit(homes), unit(asking)
-        query, place = links_within(SmallWorld(there.astype(np.float32), layers), here.astype(np.float32), least_cosine)
         ids, home_ids = asking.column("rep").to_numpy(), homes.column("rep").to_numpy()
+        order = np.argsort(home_ids)
+        at = order[np.minimum(np.searchsorted(home_ids, ids, sorter=order), len(order) - 1)]
+        own = np.where(home_ids[at] == ids, at, -1)
+        query, place = links_within(SmallWorld(there.astype(np.float32), layers), here.astype(np.float32), least_cosine, own)
         true = np.concatenate(
             [np.einsum("ij,ij->i", here[query[k : k + 4096]], there[place[k : k + 4096]]) >= least_cosine for k in range(0, len(query), 4096)] or [np.zeros(0, bool)]
         )

@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 
 from retail_marts.llm.inner_products import top_inner_products
-from retail_marts.llm.neighbours import near_vectors
+from retail_marts.llm.neighbours import SmallWorld, links_within, near_vectors
 
 
 @pytest.fixture(scope="module")
@@ -35,6 +35,25 @@ def test_links_equal_full_comparison(spark, vectors):
         assert (got[n]["n_links"], got[n]["component_id"], got[n]["kept"]) == (*want, want[1] == n)
 
 
+def test_beams_widen_until_links_between_different_vectors_are_found():
+    class Narrow(SmallWorld):
+        """Below a beam of 64 it finds only the query itself."""
+
+        def search(self, queries, beam, layer=0, filled=None):
+            cosines = queries @ self.vectors.T
+            places = np.argsort(-cosines, axis=1)[:, :beam]
+            cosines = np.take_along_axis(cosines, places, 1)
+            if beam < 64:
+                cosines[:, 1:] = -2
+            return places, cosines
+
+    x = np.random.default_rng(3).normal(size=(600, 16)).astype(np.float32)
+    x[300:303] = x[:3] + 0.001
+    x /= np.linalg.norm(x, axis=1, keepdims=True)
+    query, place = links_within(Narrow(x, []), x, 0.95, np.arange(len(x)), audited=600)
+    assert set(zip(query.tolist(), place.tolist())) == {(a, b) for n in range(3) for a, b in ((n, n + 300), (n + 300, n))}
+
+
 def test_best_matches_equal_full_comparison(spark, vectors):
     rows, valid = vectors
     steps = [(n, v and [x if x is None or not np.isfinite(x) else float(np.floor(4 * x)) for x in v]) for n, v, _ in rows]
