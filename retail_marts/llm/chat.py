@@ -29,11 +29,19 @@ def unescaped(text: Column) -> Column:
     return F.regexp_replace(text, r"<(\\*)\\\|", r"<$1|")
 
 
+def _matched(left: DataFrame, right: DataFrame, column: str, how: str = "inner") -> DataFrame:
+    """A join on ``tree``, where null equals null, and on ``column``."""
+    right = right.withColumnsRenamed({"tree": "_tree", column: "_column"})
+    same = F.col("tree").eqNullSafe(F.col("_tree")) & (F.col(column) == F.col("_column"))
+    return left.join(right, same, how).drop("_tree", "_column")
+
+
 def reply_chains(df: DataFrame, conversation: str, order: list[str]) -> DataFrame:
     """Messages of plain conversations as trees of one branch: ``tree``, ``node`` and ``parent``.
 
     All columns of ``df`` are kept beside them in the struct ``row``. Each row answers the
-    one before it in ``order``; nulls come first, and equal rows follow each other.
+    one before it in ``order``; nulls come first, and equal rows follow each other. Rows
+    without a conversation form one together.
     """
     rows = df.select(F.col(conversation).alias("tree"), F.struct(*df.columns).alias("row"))
     place = Window.partitionBy("tree").orderBy(*[F.col("row")[c].asc_nulls_first() for c in order])
@@ -50,18 +58,18 @@ def leaf_paths(messages: DataFrame) -> DataFrame:
     """
     nodes = messages.select("tree", "node", "parent")
     there = nodes.select("tree", F.col("node").alias("parent")).distinct()
-    above = written(there.join(nodes.where("parent IS NOT NULL"), ["tree", "parent"]).select("tree", "node", "parent"), "chat")
+    above = written(_matched(there, nodes.where("parent IS NOT NULL"), "parent").select("tree", "node", "parent"), "chat")
     parents = above.select("tree", F.col("parent").alias("node")).distinct()
-    paths = nodes.join(parents, ["tree", "node"], "left_anti").select(
+    paths = _matched(nodes, parents, "node", "left_anti").select(
         "tree", F.col("node").alias("leaf"), "node", F.lit(0).cast("long").alias("steps")
     )
     reach = 1
     while not above.isEmpty():
         # Everything on a path so far also leads to what lies ``reach`` steps above it.
-        further = paths.join(above, ["tree", "node"]).select("tree", "leaf", F.col("parent").alias("node"), (F.col("steps") + reach).alias("steps"))
+        further = _matched(paths, above, "node").select("tree", "leaf", F.col("parent").alias("node"), (F.col("steps") + reach).alias("steps"))
         paths = written(paths.unionByName(further), "chat")
         upper = above.select("tree", F.col("node").alias("parent"), F.col("parent").alias("higher"))
-        above = written(above.join(upper, ["tree", "parent"]).select("tree", "node", F.col("higher").alias("parent")), "chat")
+        above = written(_matched(above, upper, "parent").select("tree", "node", F.col("higher").alias("parent")), "chat")
         reach *= 2
     return paths
 
@@ -73,10 +81,10 @@ def best_paths(messages: DataFrame, branches: int | None = 1) -> DataFrame:
     """
     scores = messages.select("tree", "node", F.coalesce("score", F.lit(0.0)).alias("score"))
     paths = leaf_paths(messages)
-    means = paths.join(scores, ["tree", "node"]).groupBy("tree", "leaf").agg(F.avg("score").alias("mean"))
+    means = _matched(paths, scores, "node").groupBy("tree", "leaf").agg(F.avg("score").alias("mean"))
     ranked = means.withColumn("branch", F.row_number().over(Window.partitionBy("tree").orderBy(F.desc("mean"), "leaf")))
     chosen = ranked if branches is None else ranked.where(F.col("branch") <= branches)
-    return paths.join(chosen.drop("mean"), ["tree", "leaf"])
+    return _matched(paths, chosen.drop("mean"), "leaf")
 
 
 def format_conversations(messages: DataFrame, paths: DataFrame, learned_role: str = "assistant") -> DataFrame:
@@ -91,7 +99,7 @@ def format_conversations(messages: DataFrame, paths: DataFrame, learned_role: st
         (-F.col("steps")).alias("at"), F.concat(F.lit(START), role, F.lit(MIDDLE)).alias("head"), text.alias("body"),
         (F.coalesce(F.col("role"), F.lit("")) == learned_role).alias("learned"),
     )
-    turns = paths.join(messages, ["tree", "node"]).groupBy("tree", "leaf").agg(F.sort_array(F.collect_list(turn)).alias("turns"))
+    turns = _matched(paths, messages, "node").groupBy("tree", "leaf").agg(F.sort_array(F.collect_list(turn)).alias("turns"))
     size = lambda t: F.length(t["head"]) + F.length(t["body"]) + len(END)
     first = F.expr("named_struct('upto', 0, 'spans', cast(array() as array<struct<start:int,length:int>>))")
     spans = F.aggregate(
