@@ -168,6 +168,16 @@ def linked_fingerprints(
     return connected_components(found, "bits", "link")
 
 
+def _grouped(df: DataFrame, key: str, text: str, shingle_words: int, most_bits: int) -> tuple[DataFrame, DataFrame]:
+    """``key`` and ``bits`` of every row; ``label`` and ``component_id`` of all distinct ``bits``."""
+    own = written(fingerprints(df, key, text, shingle_words).withColumnRenamed(key, "key"), "simhash")
+    groups = written(own.groupBy("bits").agg(F.min("key").alias("least_key")), "simhash")
+    labels = linked_fingerprints(groups, most_bits)
+    labelled = groups.join(labels, "bits", "left").withColumn("label", F.coalesce("label", "bits"))
+    least = labelled.groupBy("label").agg(F.min("least_key").alias("component_id"))
+    return own, written(labelled.join(least, "label").select("bits", "label", "component_id"), "simhash")
+
+
 def near_duplicates(df: DataFrame, key: str, text: str, shingle_words: int, most_bits: int) -> DataFrame:
     """``key``, ``fingerprint`` (16 hexadecimal digits) and ``component_id`` of every row.
 
@@ -176,19 +186,28 @@ def near_duplicates(df: DataFrame, key: str, text: str, shingle_words: int, most
     included. A null text counts as empty; all texts without words share
     fingerprint 0, which links like any other. Repeated rows stay repeated.
     """
-    own = written(fingerprints(df, key, text, shingle_words).withColumnRenamed(key, "key"), "simhash")
-    groups = written(own.groupBy("bits").agg(F.min("key").alias("least_key")), "simhash")
-    labels = linked_fingerprints(groups, most_bits)
-    labelled = groups.join(labels, "bits", "left").withColumn("label", F.coalesce("label", "bits"))
-    least = labelled.groupBy("label").agg(F.min("least_key").alias("component_id"))
-    components = written(labelled.join(least, "label").select("bits", "component_id"), "simhash")
+    own, components = _grouped(df, key, text, shingle_words, most_bits)
     return own.join(components, "bits").select(
         F.col("key").alias(key), F.lower(F.lpad(F.hex("bits"), 16, "0")).alias("fingerprint"), "component_id"
     )
 
 
 def drop_near_duplicates(df: DataFrame, key: str, text: str, shingle_words: int, most_bits: int) -> DataFrame:
-    """One row of each component stays, that with the smallest key; rows without a key stay too."""
-    copies = near_duplicates(df.select(key, text), key, text, shingle_words, most_bits)
-    gone = written(copies.where(F.col(key) != F.col("component_id")).select(key), "simhash")
-    return df.join(gone, key, "left_anti").select(*df.columns)
+    """One row of each component stays, one with the smallest key; rows without a key stay too.
+
+    Different texts under one key are judged each for itself.
+    """
+    own, components = _grouped(df.select(key, text), key, text, shingle_words, most_bits)
+    keys = own.join(components, "bits").where("key IS NOT NULL").groupBy("key").agg(
+        (F.count(F.lit(1)) > 1).alias("shared"), F.max("component_id").alias("component_id")
+    )
+    gone = written(keys.where("shared OR key != component_id").select(F.col("key").alias(key), "shared"), "simhash")
+    kept = df.join(gone.select(key), key, "left_anti").select(*df.columns)
+    shared = gone.where("shared").select(key)
+    if shared.isEmpty():
+        return kept
+    # Rows that share a key need their own fingerprints to be told apart.
+    rows = df.join(shared, key, "left_semi").select(F.struct(*df.columns).alias("row"), F.col(text).alias("text"))
+    least = fingerprints(rows, "row", "text", shingle_words).join(components, "bits").where(F.col("row")[key] == F.col("component_id"))
+    one = least.groupBy("label").agg(F.min_by("row", F.coalesce(F.col("row")[text], F.lit(""))).alias("row"))
+    return kept.unionByName(one.select("row.*"))
