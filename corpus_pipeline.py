@@ -15,7 +15,7 @@ from retail_marts.session import written
 
 
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents in a known language stay; those that are null or have no letter go."""
+    """Documents with letters stay, whatever their language; those that are null or have no letter go."""
     return language.drop_undetermined(docs, jobs.language_model(docs), "text")
 
 

@@ -173,5 +173,5 @@ def predict_languages(df: DataFrame, model: LanguageModel, text: str, keys: list
 
 
 def drop_undetermined(df: DataFrame, model: LanguageModel, text: str) -> DataFrame:
-    """The rows whose text is in some learned language; texts without letters go."""
+    """The rows whose text has letters; any such text counts as the nearest learned language."""
     return filtered(df, text, lambda texts: model.predict(texts)[0] != UNDETERMINED)
