@@ -13,7 +13,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from retail_marts.llm import bpe, chat, inner_products, language, neighbours, packing, quality, secret_scan, simhash, warc
+from retail_marts.llm import bpe, chat, inner_products, language, licenses, neighbours, packing, quality, secret_scan, simhash, spelling, warc, whitening
 from retail_marts.llm.vectors import is_finite
 from retail_marts.llm.vocabulary import read_definition
 from retail_marts.session import work_folder, written
@@ -126,6 +126,56 @@ def near_duplicate_vectors(spark: SparkSession, folder: str) -> DataFrame:
     return neighbours.near_vectors(table(spark, folder, "embeddings"), "vec_id", "embedding", 0.95)
 
 
+def document_licenses(spark: SparkSession, folder: str) -> DataFrame:
+    """Licenses that every document names: places and labels of the plain phrases, all labels, and how certain they are."""
+    found = licenses.find_licenses(table(spark, folder, "documents"), "text", ["doc_id"])
+    phrases = F.filter("found", lambda d: d["kind"] == "phrase")
+    starts = F.transform(phrases, lambda d: d["start"].cast("long"))
+    listed = lambda places: F.array_join(F.array_sort(F.array_distinct(F.transform(places, lambda d: d["label"]))), ",")
+    return found.select(
+        "doc_id",
+        "n_words",
+        F.size(phrases).cast("long").alias("n_base"),
+        F.array_min(starts).alias("first_word"),
+        F.array_max(starts).alias("last_word"),
+        listed(phrases).alias("base_labels"),
+        listed(F.filter("found", lambda d: d["kept"])).alias("labels"),
+        licenses.certainty(F.col("found")).alias("score"),
+    )
+
+
+def spelling_variants(documents: DataFrame) -> DataFrame:
+    """Words of seven letters or more in all texts, each with the common word that it may be a misspelling of."""
+    return spelling.spelling_variants(spelling.count_words(documents, "text"))
+
+
+def whitened_vectors(spark: SparkSession, folder: str, components: int = 8) -> DataFrame:
+    """The leading components of every vector in steps of 1/1024, whitened: one row for each vector and component.
+
+    ``deviation`` is the squared distance from the mean times the squared number
+    of vectors, a whole number, or null if a long can't hold it. ``identity_error``
+    tells how far the covariance of the whitened vectors is from the identity.
+    """
+    vectors = table(spark, folder, "embeddings").where(is_finite("embedding"))
+    steps = vectors.select("vec_id", F.transform("embedding", lambda x: F.floor(1024 * x.cast("double")) + 100_000).alias("steps"))
+    model = whitening.learn_whitening(steps, "steps", components)
+    count, sums = F.lit(model.count).cast("long"), F.array(*[F.lit(int(s)).cast("long") for s in model.sums])
+    apart = F.zip_with("steps", sums, lambda x, s: F.try_subtract(F.try_multiply(count, x), s))
+    deviation = F.aggregate(apart, F.lit(0).cast("long"), lambda sum, x: F.try_add(sum, F.try_multiply(x, x)))
+    rows = whitening.whiten(steps.withColumn("deviation", deviation), model, "steps", ["vec_id", "deviation"])
+    whitened = written(rows, "whitened_vectors")
+    explained = F.array(*[F.lit(share) for share in model.explained]).cast("array<double>")
+    return whitened.select("vec_id", "deviation", F.posexplode("whitened").alias("place", "whitened")).select(
+        "vec_id",
+        (F.col("place") + 1).alias("component"),
+        count.alias("n"),
+        "deviation",
+        "whitened",
+        F.get(explained, F.col("place")).alias("explained"),
+        F.lit(whitening.identity_error(whitened, "whitened")).alias("identity_error"),
+    )
+
+
 def formatted_conversations(conversations: DataFrame) -> DataFrame:
     """Format every conversation, then read turns and learned text back from the result.
 
