@@ -21,25 +21,28 @@ from retail_marts.operators import (
     analytics,
     approx,
     baskets,
+    behaviour,
     builders,
     checks,
     identity,
     metrics,
+    names,
     predictive,
     quality,
     revenue_changes,
     scd2,
+    sequences,
     staging,
     upkeep,
 )
-from retail_marts.plans import incremental, quality_tables, warehouse
+from retail_marts.plans import bucketed, incremental, quality_tables, reach, warehouse
 from retail_marts.session import checkpoint_root, run_of, work_folder, written
 from retail_marts.sources import raw as raw_source
 from retail_marts.sources.raw import RawTables
 from retail_marts.sources.sinks import parquet_export as export_tables
 from retail_marts.sources.sinks import raw_table_replace as raw_replace
 from retail_marts.sources.sinks import write_table
-from retail_marts.streaming import customer_updates, sales_stream
+from retail_marts.streaming import customer_updates, sales_stream, visits
 
 
 def _raw(spark: SparkSession, folder: str) -> RawTables:
@@ -95,6 +98,14 @@ def customer_metrics(spark: SparkSession, folder: str) -> DataFrame:
     return metrics.customer_metrics(raw.sales, raw.customers)
 
 
+def bucketed_customer_metrics(spark: SparkSession, folder: str) -> DataFrame:
+    """Stores the sales lines by customer, then builds customer_metrics from the stored table without moving a line."""
+    raw = _raw(spark, folder)
+    root = work_folder(spark, "sales_by_customer")
+    stored = bucketed.store_by_customer(raw.sales, root, f"sales_by_customer_{os.path.basename(root)}", location_root=_warehouse_root(spark))
+    return stored.customer_metrics(raw.customers)
+
+
 def store_metrics(spark: SparkSession, folder: str) -> DataFrame:
     """Revenue, customer reach and trading dates of every current store row."""
     raw = _raw(spark, folder)
@@ -263,6 +274,31 @@ def pareto_customers(spark: SparkSession, folder: str) -> DataFrame:
     return analytics.pareto_customers(_raw(spark, folder).sales)
 
 
+def repeat_purchase_curves(spark: SparkSession, folder: str) -> DataFrame:
+    """Per store, the share of new customers who haven't bought again after so many days."""
+    return behaviour.repeat_purchase_curves(_raw(spark, folder).sales)
+
+
+def price_elasticity(spark: SparkSession, folder: str) -> DataFrame:
+    """How strongly each product's weekly units respond to its price."""
+    return behaviour.price_elasticity(_raw(spark, folder).sales)
+
+
+def revenue_level_shifts(spark: SparkSession, folder: str) -> DataFrame:
+    """Per store, the periods in which its usual daily revenue stayed at one level."""
+    return behaviour.revenue_level_shifts(_raw(spark, folder).sales)
+
+
+def purchase_sequences(spark: SparkSession, folder: str) -> DataFrame:
+    """Products that at least one in a hundred customers took up in the same order."""
+    return sequences.purchase_sequences(_raw(spark, folder).sales)
+
+
+def store_reach_by_period(spark: SparkSession, folder: str) -> DataFrame:
+    """Stores daily customer sketches; tells each store's reach by month, quarter and year from them."""
+    return reach.store_reach_by_period(_raw(spark, folder).sales)
+
+
 # ---- data quality --------------------------------------------------------------
 
 
@@ -472,6 +508,13 @@ def streaming_customer_updates_merge(spark: SparkSession, folder: str, run: str
     return job.result()
 
 
+def visit_sessions(spark: SparkSession, folder: str, run: str | None = None) -> DataFrame:
+    """Streams the events into visits that end after 30 quiet minutes; returns all visits."""
+    root = work_folder(spark, "visit_sessions", run or run_of(folder))
+    visits.start_visits(visits.read_events_stream(spark, os.path.join(folder, "events.parquet")), root).awaitTermination()
+    return visits.read_visits(spark, root)
+
+
 def incremental_customer_metrics(spark: SparkSession, folder: str, run: str | None = None) -> DataFrame:
     """Maintains customer_metrics month of arrivals by month; returns the final table."""
     raw = _raw(spark, folder)
@@ -591,6 +634,11 @@ def customer_identity_clusters(spark: SparkSession, folder: str) -> DataFrame:
     return identity.customer_identity_clusters(_raw(spark, folder).customers)
 
 
+def misspelled_customers(spark: SparkSession, folder: str) -> DataFrame:
+    """Pairs of customer ids with one signup date whose names differ by one or two typing errors."""
+    return names.misspelled_customers(_raw(spark, folder).customers)
+
+
 # ---- predictive jobs ------------------------------------------------------------------
 
 
@@ -601,8 +649,8 @@ def customer_segments(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def product_recommendations(spark: SparkSession, folder: str) -> DataFrame:
-    """Up to ``k`` catalog products per buying customer that the customer has not bought yet, by
-    item-to-item collaborative filtering."""
+    """Up to ``k`` catalog products per buying customer that the customer has not bought yet:
+    the best sellers of the categories that the customer buys most."""
     raw = _raw(spark, folder)
     return predictive.product_recommendations(raw.sales, raw.products)
 

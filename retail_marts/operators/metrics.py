@@ -139,15 +139,19 @@ def zero_fill(df: DataFrame, fills: dict[str, str]) -> DataFrame:
     )
 
 
-def metric_model(sales: DataFrame, dim: DataFrame, model: MetricModel) -> DataFrame:
-    """Evaluate a metric model over a sales fact and its dimension."""
+def dimension_metrics(totals: DataFrame, dim: DataFrame, model: MetricModel) -> DataFrame:
+    """Attach per-key totals to the members of a dimension, as the metric model states."""
     members = current_rows(dim) if model.current_only else dim
     members = members.select(model.key, *model.attributes)
-    joined = dimension_left_join(members, fact_totals(sales, model), model.key)
-    filled = zero_fill(joined, model.fills)
+    filled = zero_fill(dimension_left_join(members, totals, model.key), model.fills)
     return filled.select(model.key, *model.attributes, *[m.name for m in model.measures])
 
 
+def metric_model(sales: DataFrame, dim: DataFrame, model: MetricModel) -> DataFrame:
+    """Evaluate a metric model over a sales fact and its dimension."""
+    return dimension_metrics(fact_totals(sales, model), dim, model)
+
+
 def customer_metrics(sales: DataFrame, customers: DataFrame) -> DataFrame:
     """Lifetime value and purchase history of every current customer row."""
     return metric_model(sales, customers, CUSTOMER_METRICS)

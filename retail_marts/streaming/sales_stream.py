@@ -30,7 +30,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from retail_marts import schemas
-from retail_marts.functions.dates import MICROS_PER_HOUR, day_start_micros
+from retail_marts.functions.dates import MICROS_PER_HOUR, day_start_micros, utc_day
 from retail_marts.functions.money import cents_sum, from_cents
 from retail_marts.session import stream_path
 from retail_marts.sources.versioned import VersionedTables
@@ -50,25 +50,32 @@ def read_sales_stream(spark: SparkSession, source: str, max_files_per_trigger: i
     return reader.parquet(stream_path(source))
 
 
+def append_new_rows(batch: DataFrame, batch_id: int, arrived: str, schema: T.StructType, table_path: str) -> None:
+    """Append the rows of a batch that the table doesn't hold yet, each once, to its folder for the batch.
+
+    Equal rows have the same time in column ``arrived``, so only the UTC days
+    of the batch are compared, whatever the session's time zone.
+    """
+    columns = batch.columns
+    rows = batch.select("*", F.coalesce(utc_day(arrived), F.lit(dt.date(1970, 1, 1))).alias("arrival_day"))
+    days = [r[0] for r in rows.select("arrival_day").distinct().collect()]
+    marked = rows.withColumn("_known", F.lit(False))
+    if batch_id > 0:
+        earlier = batch.sparkSession.read.schema(schema).parquet(table_path).where(
+            (F.col("batch") < batch_id) & F.col("arrival_day").isin(days)
+        )
+        marked = marked.unionByName(earlier.drop("batch").withColumn("_known", F.lit(True)))
+    fresh = marked.groupBy(*columns, "arrival_day").agg(F.max("_known").alias("_known")).where(~F.col("_known"))
+    fresh.drop("_known").write.mode("overwrite").partitionBy("arrival_day").parquet(os.path.join(table_path, f"batch={batch_id}"))
+
+
 def start_sales_ingest(
     stream: DataFrame, table_path: str, checkpoint: str
 ) -> StreamingQuery:
     """Append each new distinct sales line to the clean table at ``table_path``."""
 
     def append(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        lines = batch.select(*SALES_COLUMNS, F.coalesce(F.to_date("loaded_at"), F.lit(dt.date(1970, 1, 1))).alias("arrival_day"))
-        days = [r[0] for r in lines.select("arrival_day").distinct().collect()]
-        marked = lines.withColumn("_known", F.lit(False))
-        if batch_id > 0:
-            earlier = spark.read.schema(CLEAN_SALES).parquet(table_path).where(
-                (F.col("batch") < batch_id) & F.col("arrival_day").isin(days)
-            )
-            marked = marked.unionByName(earlier.drop("batch").withColumn("_known", F.lit(True)))
-        fresh = marked.groupBy(*SALES_COLUMNS, "arrival_day").agg(F.max("_known").alias("_known")).where(~F.col("_known"))
-        fresh.drop("_known").write.mode("overwrite").partitionBy("arrival_day").parquet(
-            os.path.join(table_path, f"batch={batch_id}")
-        )
+        append_new_rows(batch.select(*SALES_COLUMNS), batch_id, "loaded_at", CLEAN_SALES, table_path)
 
     return (
         stream.writeStream.foreachBatch(append)

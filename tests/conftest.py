@@ -8,7 +8,7 @@ import duckdb
 import pytest
 from pyspark.sql import SparkSession
 
-RAW_TABLES = ("raw_sales", "raw_customers", "raw_stores", "raw_products", "raw_customer_updates")
+RAW_TABLES = ("raw_sales", "raw_customers", "raw_stores", "raw_products", "raw_customer_updates", "events")
 
 
 def data_root() -> str:

@@ -145,3 +145,26 @@ def test_lookup_fails_whichever_columns_are_read(spark):
     for read in (lambda: unknown.count(), lambda: unknown.select("amount").collect()):
         with pytest.raises(Exception, match="unknown product_id"):
             read()
+
+
+def test_store_history_with_other_changes(spark, odd_dir):
+    raw = RawTables(spark, odd_dir)
+    moved = F.col("store_id") % 2 == 0
+    out = builders.store_history(raw.stores, changed=moved, prior={"location": F.concat(F.lit("Old "), F.col("location"))}).collect()
+    now = {r["store_id"]: r for r in out if r["is_current"]}
+    before = {r["store_id"]: r for r in out if not r["is_current"]}
+    assert set(before) == {k for k in now if k % 2 == 0} and before
+    for k, r in before.items():
+        assert r["store_type"] == now[k]["store_type"] and r["valid_to"] == now[k]["valid_from"]
+        assert r["location"] == (now[k]["location"] and "Old " + now[k]["location"])
+    renamed = builders.store_history(raw.stores, changed=F.lit(True), prior={"store_type": F.lit("kiosk")}).where("not is_current").collect()
+    assert {r["store_type"] for r in renamed} == {"kiosk"} and {r["store_id"] for r in renamed} == set(now)
+    assert {r["store_id"]: r["location"] for r in renamed} == {k: r["location"] for k, r in now.items()}
+
+
+def test_product_catalog_in_another_order(spark, odd_dir):
+    products = RawTables(spark, odd_dir).products
+    order = [F.col("category").asc_nulls_first(), F.col("product_name").desc_nulls_last()]
+    got = [tuple(r)[1:] for r in builders.product_catalog(products, order).orderBy("product_id").collect()]
+    want = [tuple(r)[1:] for r in products.orderBy(*order, "product_id").select("product_id", "product_name", "category", "base_price").collect()]
+    assert got == want

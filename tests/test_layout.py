@@ -15,7 +15,7 @@ FILES = [
 ALLOWED_TOP = {
     "retail_marts", "pyspark", "py4j", "conftest", "duckdb", "pyarrow", "pandas", "pytest",
     "__future__", "argparse", "ast", "collections", "dataclasses", "datetime", "decimal", "fractions", "hashlib",
-    "importlib", "inspect", "itertools", "math", "os", "pathlib", "re", "sys", "tempfile", "uuid",
+    "importlib", "inspect", "itertools", "math", "functools", "numpy", "os", "pathlib", "random", "re", "shutil", "sys", "tempfile", "uuid",
 }
 
 

@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import os
+import shutil
 
+import numpy as np
 import pyarrow.parquet as pq
 import pytest
 
@@ -12,7 +14,7 @@ from retail_marts import jobs
 from retail_marts.operators import analytics, metrics, quality, scd2
 from retail_marts.plans import incremental
 from retail_marts.sources.raw import RawTables
-from retail_marts.streaming import customer_updates, sales_stream
+from retail_marts.streaming import customer_updates, sales_stream, visits
 
 
 def _split(src: str, dest: str, parts: int, order: str) -> None:
@@ -143,9 +145,7 @@ def test_ingest_keeps_lines_that_land_newest_first(spark, odd_dir, tmp_path):
 def test_stream_jobs_read_tables_stored_as_folders_and_resume(spark, small_dir, tmp_path):
     for name in ("raw_sales", "raw_customer_updates"):
         _split(os.path.join(small_dir, f"{name}.parquet"), str(tmp_path / f"{name}.parquet"), 3, "loaded_at" if name == "raw_sales" else "updated_at")
-    os.link(os.path.join(small_dir, "raw_customers.parquet"), tmp_path / "raw_customers.parquet") if os.stat(small_dir).st_dev == os.stat(tmp_path).st_dev else (
-        tmp_path / "raw_customers.parquet"
-    ).write_bytes(open(os.path.join(small_dir, "raw_customers.parquet"), "rb").read())
+    shutil.copyfile(os.path.join(small_dir, "raw_customers.parquet"), tmp_path / "raw_customers.parquet")
     last = tmp_path / "raw_sales.parquet" / "part-002.parquet"
     waiting = tmp_path / "waiting.parquet"
     last.rename(waiting)
@@ -170,3 +170,41 @@ def test_batches_read_their_own_lines_only(spark, small_dir, tmp_path, capsys):
     seen[0].explain()
     plan = capsys.readouterr().out
     assert "GreaterThanOrEqual(loaded_at" in plan and "LessThan(loaded_at" in plan
+
+
+def test_visits_do_not_depend_on_order_batches_or_restarts(spark, odd_dir, tmp_path):
+    events = pq.read_table(os.path.join(odd_dir, "events.parquet"))
+    order = np.random.default_rng(1).permutation(len(events))
+    source, root = tmp_path / "events.parquet", str(tmp_path / "visits")
+    os.makedirs(source)
+    for n in range(4):
+        pq.write_table(events.take(order[n::4]), source / f"part-{n:03}.parquet")
+    late = source / "part-003.parquet"
+    waiting = tmp_path / "waiting.parquet"
+    late.rename(waiting)
+    visits.start_visits(visits.read_events_stream(spark, str(source), 1), root).awaitTermination()
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        # Another time zone after the restart, and one file delivered twice.
+        spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+        waiting.rename(late)
+        shutil.copyfile(source / "part-000.parquet", source / "part-004.parquet")
+        visits.start_visits(visits.read_events_stream(spark, str(source), 1), root).awaitTermination()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+    assert_same_rows(visits.read_visits(spark, root), visits.VISIT_SESSIONS_SQL, odd_dir)
+
+
+def test_lines_delivered_again_after_a_restart_in_another_time_zone_are_dropped(spark, small_dir, tmp_path):
+    source, table, checkpoint = tmp_path / "raw_sales.parquet", str(tmp_path / "clean"), str(tmp_path / "checkpoint")
+    os.makedirs(source)
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        for n, other in enumerate(("UTC", "Asia/Tokyo", "America/Los_Angeles")):
+            spark.conf.set("spark.sql.session.timeZone", other)
+            shutil.copyfile(os.path.join(small_dir, "raw_sales.parquet"), source / f"part-{n}.parquet")
+            sales_stream.start_sales_ingest(sales_stream.read_sales_stream(spark, str(source)), table, checkpoint).awaitTermination()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+    distinct = spark.read.parquet(os.path.join(small_dir, "raw_sales.parquet")).distinct().count()
+    assert sales_stream.read_clean_sales(spark, table).count() == distinct
