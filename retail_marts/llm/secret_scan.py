@@ -14,6 +14,10 @@ escaped ones, and goes on as long as each line brings another long string. The
 whole body of a key block, from its BEGIN line to its END line, is within reach.
 Random lines teach the compressor the letters of the next, so such lines are
 measured beside the text around their run, not beside each other.
+
+Keys of one kind often share a beginning, such as the name of a service or the
+header of a signed token. Beside each other, only their random parts are novel, so
+these are measured by themselves too.
 """
 
 from __future__ import annotations
@@ -52,8 +56,11 @@ WRAP = re.compile(r"(?=[\W_]*?(?:\n|\\n|\\r))(?:\\[nrt]|[\W_])*+")
 BORDER = re.compile(r"-{4,5} ?(BEGIN|END) ([A-Z0-9 ]+?) ?-{4,5}")
 PIECE = re.compile(rf"{UNESCAPED}(?:[A-Za-z0-9+/=]|\\/)+")
 
-# Bits of surprise from which a string is no name.
+# Bits of surprise from which a string is no name. Single words vary more than whole names.
 RANDOM = 5.0
+RANDOM_PART = 5.5
+# The shortest part of a string that is judged by itself.
+SHORTEST_PART = 12
 
 # Words that make up the names of things in code and settings.
 IDENTIFIERS = (
@@ -115,6 +122,17 @@ def surprise(candidate: str) -> float:
     return sum(bits) / max(1, len(bits))
 
 
+def random_parts(candidate: str) -> list[str]:
+    """The parts of a candidate between dots or other punctuation marks that are too random for words, longest first."""
+    parts = {part for marks in (r"[.=]", r"[=._~+/-]") for part in re.split(marks, candidate) if len(part) >= SHORTEST_PART}
+    return sorted((part for part in parts if surprise(part) >= RANDOM_PART), key=lambda part: (-len(part), part))
+
+
+def is_random(candidate: str) -> bool:
+    """Whether the candidate, or a long part of it, is no name."""
+    return surprise(candidate) >= RANDOM or bool(random_parts(candidate))
+
+
 def _is_novel(text: str, start: int, end: int, run: tuple[int, int], around: int, novelty: float) -> bool:
     """Whether a part of the text adds at least ``novelty`` bytes a character to what stands around it.
 
@@ -124,14 +142,17 @@ def _is_novel(text: str, start: int, end: int, run: tuple[int, int], around: int
     least = novelty * len(candidate)
     if marginal_bytes(candidate, text[max(0, start - around) : start], text[end : end + around]) >= least:
         return True
-    if surprise(candidate) < RANDOM:
+    if not is_random(candidate):
         return False
     # Blanks of equal length keep the distances; the margin holds copies that the border would cut.
     margin = around + end - start
     before, after = text[max(0, run[0] - margin) : run[0]], text[run[1] : run[1] + margin]
     for copy in {candidate, _value(candidate)}:
         before, after = (part.replace(copy, " " * len(copy)) for part in (before, after))
-    return marginal_bytes(candidate, before[-around:], after[:around]) >= least
+    before, after = before[-around:], after[:around]
+    if marginal_bytes(candidate, before, after) >= least:
+        return True
+    return any(marginal_bytes(part, before, after) >= novelty * len(part) for part in random_parts(candidate))
 
 
 def _value(candidate: str) -> str:
@@ -197,7 +218,7 @@ def find_spans(text: str, around: int = 256, near: int = 48, novelty: float = 0.
                 return False
             report(start, end)
             value = _value(text[start:end])
-            values.update([v for v in (value, text[start:end]) if surprise(v) >= RANDOM][:1])
+            values.update([v for v in (value, text[start:end]) if is_random(v)][:1])
             return True
 
         for block in _blocks(text):
@@ -221,7 +242,7 @@ def find_spans(text: str, around: int = 256, near: int = 48, novelty: float = 0.
                     found = wrap and CANDIDATE.search(text, upto, wrap.end() + SHORTEST)
                 for start, end in run:
                     # Names are common on the lines below a word, secrets are not.
-                    if text.find("\n", word.end(), start) < 0 or surprise(text[start:end]) >= RANDOM:
+                    if text.find("\n", word.end(), start) < 0 or is_random(text[start:end]):
                         measure(start, end, (run[0][0], upto))
         spans += [Span("novel", a, b, a) for a, b in _occurrences(text, values) if taken.find(0, a, b) >= 0]
     return sorted(spans, key=lambda s: (s.start, KINDS.index(s.kind)))
