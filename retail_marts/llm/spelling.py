@@ -121,7 +121,8 @@ def _groups(words: DataFrame) -> DataFrame:
         opened = large.select("word", "n", "longest", F.explode(halves).alias("half")).select("word", "n", "longest", "half.*")
     groups = reduce(DataFrame.unionByName, settled)
     parts = groups.groupBy(*GROUP).agg(F.ceil(F.count(F.lit(1)) * F.first("longest") / GROUP_LETTERS).alias("parts"))
-    return groups.join(parts, GROUP).withColumn("part", F.pmod("shared", "parts"))
+    # Written, so that the parts of a kind are dealt anew and don't stay where the join brought the whole kind.
+    return written(groups.join(parts, GROUP).withColumn("part", F.pmod("shared", "parts")), "spelling")
 
 
 def _last_forms(forms: DataFrame) -> DataFrame:
