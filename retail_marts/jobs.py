@@ -25,6 +25,7 @@ from retail_marts.operators import (
     builders,
     checks,
     identity,
+    leading_products,
     metrics,
     names,
     predictive,
@@ -294,6 +295,16 @@ def purchase_sequences(spark: SparkSession, folder: str) -> DataFrame:
     return sequences.purchase_sequences(_raw(spark, folder).sales)
 
 
+def core_assortment(spark: SparkSession, folder: str) -> DataFrame:
+    """The few products that between them take part in 80 percent of all baskets."""
+    return leading_products.core_assortment(_raw(spark, folder).sales)
+
+
+def product_influence(spark: SparkSession, folder: str) -> DataFrame:
+    """How much each product leads customers on to further purchases."""
+    return leading_products.product_influence(_raw(spark, folder).sales)
+
+
 def store_reach_by_period(spark: SparkSession, folder: str) -> DataFrame:
     """Stores daily customer sketches; tells each store's reach by month, quarter and year from them."""
     return reach.store_reach_by_period(_raw(spark, folder).sales)
