@@ -3,17 +3,21 @@
 A graph links every vector to some near ones in diverse directions. Its upper
 layers hold ever fewer vectors, so a search crosses the space in a few long steps
 before it looks closely. Searches for many queries advance together as rows of
-NumPy arrays. Every vector asks every shard. A query whose beam is full of links
-gets a wider one; then an audit compares some queries with a full comparison,
-and all beams widen until it finds the wanted share of the true links.
+NumPy arrays. Every vector asks every shard. An audit compares some queries with
+a full comparison, and all beams widen until they find the wanted share of the
+true links. A query whose beam fills with links is compared with its whole shard,
+so that dense groups of near copies lose none.
 
-What a search finds is a candidate: its cosine is computed anew in double
-precision. Equal vectors count as one, with a number of copies, and shards report
-counts and components, not pairs.
+Searches run in single precision; a cosine too near the border to be sure of is
+computed anew in double precision. Equal vectors count as one, with a number of
+copies. Links are counted and united in portions, and shards report counts and
+components, not pairs.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -26,6 +30,8 @@ from retail_marts.session import written
 
 LINKS = 24
 BATCH = 256
+COMPARED = 1 << 22  # cosines held at a time
+ROUNDING = 1e-5  # more than single precision can err by
 
 
 class SmallWorld:
@@ -143,41 +149,52 @@ class SmallWorld:
 
 def links_within(
     graph: SmallWorld, queries: np.ndarray, least: float, own: np.ndarray, recall: float = 0.99, beam: int = 32, audited: int = 256
-) -> tuple[np.ndarray, np.ndarray]:
-    """(place of the query, place in the graph) with a cosine of about ``least`` or more.
+) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """(place of the query, place in the graph, cosine) in portions, for cosines of ``least`` or more.
 
     ``own`` is where each query itself stands in the graph, or -1. A vector is
-    no link of its own, and finding it says nothing about the recall.
+    no link of its own, and finding it says nothing about the recall. A query
+    that finds links in half its beam stands in a dense group, where a graph
+    can't tell whether it has seen all. It is compared with the whole graph.
     """
     size = len(graph.vectors)
-    least = least - 1e-5  # single precision; the caller verifies
     chosen = np.unique(np.linspace(0, len(queries) - 1, min(audited, len(queries))).astype(int))
+    dense = np.zeros(len(queries), bool)
+
+    def compared(rows: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+        step = max(1, COMPARED // size)
+        for k in range(0, len(rows), step):
+            some = rows[k : k + step]
+            cosines = queries[some] @ graph.vectors.T
+            here = np.nonzero(own[some] >= 0)[0]
+            cosines[here, own[some[here]]] = -2
+            row, place = np.nonzero(cosines >= least)
+            yield some[row], place, cosines[row, place]
+
     while True:
-        rows, width, found = np.arange(len(queries)), min(beam, size), []
-        while len(rows):
-            places, cosines = graph.search(queries[rows], width)
-            hits = cosines >= least
-            full = hits.all(1) & (width < size)
+        width, found = min(beam, size), []
+        rows, step = np.nonzero(~dense)[0], max(1, COMPARED // width)
+        for k in range(0, len(rows), step):
+            some = rows[k : k + step]
+            places, cosines = graph.search(queries[some], width)
+            hits = (cosines >= least) & (places != own[some, None])
+            full = 2 * hits.sum(1) >= width
+            dense[some[full]] = True
             row, column = np.nonzero(hits & ~full[:, None])
-            found.append((rows[row], places[row, column]))
-            rows, width = rows[full], min(4 * width, size)
-        query, place = (np.concatenate(x) for x in zip(*found))
-        other = place != own[query]
-        query, place = query[other], place[other]
-        if beam >= size:
-            return query, place
+            found.append((some[row], places[row, column], cosines[row, column]))
+        query = np.concatenate([np.zeros(0, int), *(q for q, _, _ in found)])
         # Most vectors have no links, so the audit also takes some that have.
-        audit = np.union1d(chosen, np.unique(query)[:: max(1, len(np.unique(query)) // audited)][:audited])
-        true = 0
-        for k in range(0, len(audit), 64):
-            some = audit[k : k + 64]
-            linked = queries[some] @ graph.vectors.T >= least
-            here = np.nonzero(own[some] >= 0)[0]
-            linked[here, own[some[here]]] = False
-            true += int(linked.sum())
+        linked = np.unique(query)
+        audit = np.union1d(chosen[~dense[chosen]], linked[:: max(1, len(linked) // audited)][:audited])
+        true = sum(len(place) for _, place, _ in compared(audit))
         if np.isin(query, audit).sum() >= recall * true:
-            return query, place
+            break
+        if width == size:
+            dense[:], found = True, []
+            break
         beam *= 2
+    yield from found
+    yield from compared(np.nonzero(dense)[0])
 
 
 def near_vectors(
@@ -231,18 +248,27 @@ def near_vectors(
         order = np.argsort(home_ids)
         at = order[np.minimum(np.searchsorted(home_ids, ids, sorter=order), len(order) - 1)]
         own = np.where(home_ids[at] == ids, at, -1)
-        query, place = links_within(SmallWorld(there.astype(np.float32), layers), here.astype(np.float32), least_cosine, own)
-        true = np.concatenate(
-            [np.einsum("ij,ij->i", here[query[k : k + 4096]], there[place[k : k + 4096]]) >= least_cosine for k in range(0, len(query), 4096)] or [np.zeros(0, bool)]
-        )
-        true &= ids[query] != home_ids[place]
-        query, place = query[true], place[true]
-        counts = np.bincount(query, homes.column("copies").to_numpy()[place], len(ids)).astype(np.int64)
+        copies, counts = homes.column("copies").to_numpy(), np.zeros(len(ids), np.int64)
         names, at = np.unique(np.concatenate([ids, home_ids]), return_inverse=True)
-        root = united(len(names), [(at[: len(ids)][query], at[len(ids) :][place])])
-        linked = np.unique(np.concatenate([at[: len(ids)][query], at[len(ids) :][place]]))
+        asked, held = at[: len(ids)], at[len(ids) :]
+        linked = np.zeros(len(names), bool)
+
+        def links() -> Iterator[tuple[np.ndarray, np.ndarray]]:
+            graph = SmallWorld(there.astype(np.float32), layers)
+            for query, place, cosine in links_within(graph, here.astype(np.float32), least_cosine - ROUNDING, own):
+                near = np.nonzero(cosine < least_cosine + ROUNDING)[0]
+                true = np.ones(len(query), bool)
+                for k in range(0, len(near), 4096):
+                    some = near[k : k + 4096]
+                    true[some] = np.einsum("ij,ij->i", here[query[some]], there[place[some]]) >= least_cosine
+                query, place = query[true], place[true]
+                counts[:] += np.bincount(query, copies[place], len(ids)).astype(np.int64)
+                linked[asked[query]] = linked[held[place]] = True
+                yield asked[query], held[place]
+
+        root = united(len(names), links())
         total = np.zeros(len(names), np.int64)
-        total[at[: len(ids)]] = counts
+        total[asked] = counts
         return pa.table({"rep": names[linked], "links": total[linked], "link": names[root[linked]]})
 
     left = graphs.withColumn("block", every(blocks)).groupBy("shard", "block")

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from retail_marts.llm.inner_products import top_inner_products
@@ -50,8 +51,22 @@ def test_beams_widen_until_links_between_different_vectors_are_found():
     x = np.random.default_rng(3).normal(size=(600, 16)).astype(np.float32)
     x[300:303] = x[:3] + 0.001
     x /= np.linalg.norm(x, axis=1, keepdims=True)
-    query, place = links_within(Narrow(x, []), x, 0.95, np.arange(len(x)), audited=600)
-    assert set(zip(query.tolist(), place.tolist())) == {(a, b) for n in range(3) for a, b in ((n, n + 300), (n + 300, n))}
+    found = links_within(Narrow(x, []), x, 0.95, np.arange(len(x)), audited=600)
+    assert {(a, b) for query, place, _ in found for a, b in zip(query.tolist(), place.tolist())} == {(a, b) for n in range(3) for a, b in ((n, n + 300), (n + 300, n))}
+
+
+def test_dense_groups_lose_no_link(spark):
+    """Five thousand made-up near copies of one vector, a looser group at the border, and vectors that are alone."""
+    rng = np.random.default_rng(9)
+    centre, loose = rng.normal(size=(2, 32))
+    x = np.vstack([centre + rng.normal(size=(5000, 32)) * 0.01, loose + rng.normal(size=(600, 32)) * 0.23, rng.normal(size=(1000, 32))])
+    df = spark.createDataFrame(pa.table({"vec_id": np.arange(len(x)), "v": list(x)}))
+    got = near_vectors(df, "vec_id", "v", 0.95).toPandas().sort_values("vec_id")
+    x /= np.linalg.norm(x, axis=1, keepdims=True)
+    links = (x @ x.T >= 0.95).sum(1) - 1
+    assert 50 < links[5000:5600].mean() < 550
+    assert got["n_links"].tolist() == links.tolist()
+    assert (got["component_id"][:5000] == 0).all()
 
 
 def test_best_matches_equal_full_comparison(spark, vectors):
