@@ -8,9 +8,14 @@ logarithmic in the word's length, until the root finds no pair that merges. The
 trees of many words of like length advance together, one merge in each at a
 time, as rows of NumPy arrays.
 
+A very long word has a tree to itself and merges all places of the root's rank
+at once, from left to right. Merging them one by one gives the same result if a
+merge never makes a pair of lower or equal rank, which holds where every symbol
+is made before it is merged further; in other vocabularies one place merges at a time.
+
 A word is encoded once and then remembered by the Python worker. What is
-remembered is only a saving of time: when it grows past ``REMEMBERED`` words it
-is dropped and starts anew.
+remembered is only a saving of time: when it takes more than about
+``REMEMBERED_BYTES`` it is dropped and starts anew.
 """
 
 from __future__ import annotations
@@ -28,8 +33,10 @@ from pyspark.sql import functions as F
 from retail_marts.llm.batches import sliced
 from retail_marts.llm.vocabulary import WORDS, parse
 
-REMEMBERED = 600_000
+REMEMBERED_BYTES = 1 << 27
+WORD_OVERHEAD = 180  # bytes that Python takes to remember a word and its ids, besides their own
 CELLS = 1 << 20
+LONG_WORD = 1 << 12  # bytes
 
 
 class SegmentTreeEncoder:
@@ -51,6 +58,10 @@ class SegmentTreeEncoder:
         self.newer = _newer_letters()
         self.between = regex.compile("(" + "|".join(map(regex.escape, self.special)) + ")") if self.special else None
         self.known: dict[str, bytes] = {}
+        self.known_bytes = 0
+        made = np.full(self.size, -1)
+        np.maximum.at(made, self.merged, np.arange(len(self.merged)))
+        self.in_order = bool((np.maximum(made[left], made[right]) < np.arange(len(left))).all())
 
     def ranks(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         """The rank at which two neighbours merge, or -1."""
@@ -110,11 +121,66 @@ class SegmentTreeEncoder:
         ends = np.cumsum(filled.sum(1)) * 4
         return [ids[a:b] for a, b in zip([0, *ends[:-1].tolist()], ends.tolist())]
 
+    def merge_long(self, word: bytes) -> bytes:
+        """Ids of one long word as little-endian 32-bit integers."""
+        length, no_pair = len(word), np.iinfo(np.int32).max
+        width = 1 << (length - 1).bit_length()
+        symbols = self.byte_ids[np.frombuffer(word, np.uint8)]
+        after, before = np.arange(1, length + 1), np.arange(-1, length - 1)
+        left_over = np.ones(length, bool)
+
+        def ranks(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+            rank = self.ranks(symbols[left], symbols[right])
+            return np.where(rank < 0, no_pair, rank)
+
+        tree = np.full(2 * width, no_pair, np.int32)
+        tree[width : width + length - 1] = ranks(np.arange(length - 1), np.arange(1, length))
+        level = width
+        while level > 1:
+            tree[level // 2 : level] = np.minimum(tree[level : 2 * level : 2], tree[level + 1 : 2 * level : 2])
+            level //= 2
+
+        while tree[1] < no_pair:
+            rank, nodes = tree[1], np.ones(1, np.int64)
+            while nodes[0] < width:
+                nodes = np.stack([2 * nodes, 2 * nodes + 1], axis=1).ravel()
+                nodes = nodes[tree[nodes] == rank]
+            at = nodes - width
+            if self.in_order:
+                # Where places overlap, as in "aaaa", every second one of their chain merges.
+                place = np.arange(len(at))
+                first = np.concatenate([[True], after[at[:-1]] != at[1:]])
+                at = at[(place - np.maximum.accumulate(np.where(first, place, 0))) % 2 == 0]
+            else:
+                at = at[:1]
+            gone = after[at]
+            following = after[gone]
+            symbols[at] = self.merged[rank]
+            left_over[gone] = False
+            after[at] = following
+            inner = following < length
+            before[following[inner]] = at[inner]
+            tree[width + gone] = no_pair
+            tree[width + at[~inner]] = no_pair
+            start = np.concatenate([at[inner], before[at][before[at] >= 0]])
+            tree[width + start] = ranks(start, after[start])
+            nodes = np.unique(width + np.concatenate([at, gone, start])) >> 1
+            while nodes[0]:
+                nodes = nodes[np.concatenate([[True], nodes[1:] != nodes[:-1]])]
+                tree[nodes] = np.minimum(tree[2 * nodes], tree[2 * nodes + 1])
+                nodes >>= 1
+        return symbols[left_over].astype("<u4").tobytes()
+
     def learn(self, words: Iterable[str]) -> None:
         """Encode words that are not known yet, those of like length together."""
         by_width: dict[int, list[str]] = {}
         for word in words:
-            by_width.setdefault(max(2, 1 << (len(word.encode()) - 1).bit_length()), []).append(word)
+            size = len(word.encode())
+            self.known_bytes += 5 * size + WORD_OVERHEAD
+            if size > LONG_WORD:
+                self.known[word] = self.merge_long(word.encode())
+            else:
+                by_width.setdefault(max(2, 1 << (size - 1).bit_length()), []).append(word)
         for width, group in by_width.items():
             step = max(1, CELLS // width)
             for start in range(0, len(group), step):
@@ -139,8 +205,9 @@ class SegmentTreeEncoder:
         for text in texts:
             pieces = self.between.split(text) if self.between else [text]
             parts.append([[p] if n % 2 else self.split(p) for n, p in enumerate(pieces)])
-        if len(self.known) > REMEMBERED:
+        if self.known_bytes > REMEMBERED_BYTES:
             self.known.clear()
+            self.known_bytes = 0
         known = self.known
         new = {w for text in parts for piece in text[::2] for w in piece if w not in known}
         self.learn(new)
