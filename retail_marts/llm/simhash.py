@@ -8,6 +8,8 @@ needs a side only if its border lies within reach. The upper levels of one tree,
 built on a sample, deal the fingerprints out to shards. A fingerprint lives in
 one shard and also asks in every later shard within reach of it, so each pair
 meets at least once. In its shard, a tree of its own is searched the same way.
+Far more fingerprints may ask in a shard than live there, so they are dealt out
+to portions, each with a copy of those that live there.
 
 Documents with one fingerprint count as one throughout, so a text copied a
 million times costs no more here than a single one, and shards report
@@ -122,47 +124,60 @@ def close_pairs(asking: np.ndarray, home: np.ndarray, reach: int, leaf_points: i
                 yield some[a], here[b]
 
 
+def _later_leaves(tree: VantageTree, points: np.ndarray, reach: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """(place of the point, leaf, whether it lives there) for its own leaf and all later ones within ``reach``."""
+    home = np.zeros(len(points), np.int64)
+    place, leaf = tree.leaves(points, 0)
+    home[place] = leaf
+    place, leaf = tree.leaves(points, reach)
+    later = leaf >= home[place]
+    place, leaf = place[later], leaf[later]
+    return place, leaf, leaf == home[place]
+
+
 def linked_fingerprints(
     points: DataFrame, reach: int, shard_points: int = 1 << 16, least_depth: int = 4, sample_points: int = 1 << 14
 ) -> DataFrame:
     """``bits`` and ``label`` of distinct fingerprints that others lie within ``reach`` of.
 
     The label is the least fingerprint (as a signed number) connected to it.
-    ``sample_points`` fingerprints choose the borders of the shards; they decide
-    how even the shards are, not what is found.
+    ``sample_points`` fingerprints choose the borders of the shards and the number
+    of portions; they decide how even these are, not what is found.
     """
     total = points.count()
     depth = max(least_depth, (total // shard_points).bit_length())
     some = F.pmod(F.xxhash64("bits"), F.lit(1 << 30)) <= (1 << 30) * min(1.0, sample_points / max(total, 1))
     sample = points.where(some).limit(2 * sample_points).toArrow().column("bits").to_numpy()
     tree = VantageTree(np.sort(sample.view(np.uint64)), depth)
+    visits = np.bincount(_later_leaves(tree, sample.view(np.uint64), reach)[1], minlength=1 << depth)
+    portions = 1 + (visits * (total / max(len(sample), 1)) / shard_points).astype(np.int64)
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             bits = batch.column(0).to_numpy()
-            own = bits.view(np.uint64)
-            home = np.zeros(len(own), np.int64)
-            place, leaf = tree.leaves(own, 0)
-            home[place] = leaf
-            place, leaf = tree.leaves(own, reach)
-            later = leaf >= home[place]
-            place, leaf = place[later], leaf[later]
-            columns = [pa.array(leaf), pa.array(bits[place]), pa.array(leaf == home[place])]
-            yield pa.RecordBatch.from_arrays(columns, ["shard", "bits", "lives"])
+            place, leaf, lives = _later_leaves(tree, bits.view(np.uint64), reach)
+            portion = (bits.view(np.uint64)[place] % np.uint64(8191)).astype(np.int64) % portions[leaf]
+            # Those that live in a shard go to all its portions, but ask in one.
+            copies = np.where(lives, portions[leaf], 1)
+            row = np.repeat(np.arange(len(place)), copies)
+            number = np.arange(len(row)) - np.repeat(np.cumsum(copies) - copies, copies)
+            given = np.where(lives[row], number, portion[row])
+            columns = [leaf[row], given, bits[place[row]], lives[row], given == portion[row]]
+            yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["shard", "portion", "bits", "lives", "asks"])
 
     def search(table: pa.Table) -> pa.Table:
-        bits, lives = table.column("bits").to_numpy(), table.column("lives").to_numpy()
+        bits, lives, asks = (table.column(c).to_numpy() for c in ("bits", "lives", "asks"))
         order = np.argsort(bits)  # so that the least place is the least fingerprint
-        bits, homes = bits[order], np.nonzero(lives[order])[0]
+        bits, homes, asking = bits[order], np.nonzero(lives[order])[0], np.nonzero(asks[order])[0]
         points = bits.view(np.uint64)
-        root = united(len(bits), ((a, homes[b]) for a, b in close_pairs(points, points[homes], reach)))
+        root = united(len(bits), ((asking[a], homes[b]) for a, b in close_pairs(points[asking], points[homes], reach)))
         linked = np.bincount(root, minlength=len(root))[root] > 1
         return pa.table({"bits": bits[linked], "link": bits[root[linked]]})
 
     found = (
         points.select("bits")
-        .mapInArrow(deal, "shard long, bits long, lives boolean")
-        .groupBy("shard")
+        .mapInArrow(deal, "shard long, portion long, bits long, lives boolean, asks boolean")
+        .groupBy("shard", "portion")
         .applyInArrow(search, "bits long, link long")
     )
     return connected_components(found, "bits", "link")
