@@ -6,7 +6,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from retail_marts.llm.inner_products import top_inner_products
+from retail_marts.llm.inner_products import blocks_reached, top_inner_products
 from retail_marts.llm.neighbours import SmallWorld, links_within, near_vectors
 
 
@@ -82,6 +82,27 @@ def test_best_matches_equal_full_comparison(spark, vectors):
     assert {tuple(r) for r in got} == want
 
 
+def test_best_matches_of_vectors_of_unequal_length(spark):
+    """Lengths from 1 to some thousands, many of them equal, a zero vector and repeated ones."""
+    rng = np.random.default_rng(6)
+    x = np.floor(rng.normal(size=(3000, 8)) * 2.0 ** rng.integers(1, 10, (3000, 1)))
+    x[::7], x[5], x[100:160] = np.floor(8 * np.eye(8)[rng.integers(0, 8, 429)]), 0, x[100]
+    df = spark.createDataFrame(pa.table({"vec_id": np.arange(len(x)), "v": list(x)}))
+    got = top_inner_products(df.where("vec_id % 5 = 0"), df, "vec_id", "v", 4, block_rows=200, query_rows=50, leading=3).toPandas()
+    assert len(got) == 4 * 600
+    for query, rows in got.groupby("query_id"):
+        scores = (x @ x[query]).astype(int)
+        want = [m for m in np.lexsort((np.arange(len(x)), -scores)) if m != query][:4]
+        rows = rows.sort_values("rank")
+        assert rows["vec_id"].tolist() == want and rows["score"].tolist() == scores[want].tolist()
+
+
+def test_short_candidates_are_not_reached():
+    longest = np.array([100.0, 50.0, 50.0, 2.0])
+    floor = np.array([-np.inf, 60.0, 50.0, 1000.0, 0.0, 1.0])
+    assert blocks_reached(np.array([1.0, 1.0, 1.0, 1.0, 0.0, 0.0]), floor, longest).tolist() == [4, 1, 3, 0, 4, 0]
+
+
 def test_empty_tables(spark):
     df = spark.createDataFrame([], "vec_id long, v array<float>")
     assert near_vectors(df, "vec_id", "v", 0.9).count() == 0
