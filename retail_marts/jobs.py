@@ -529,7 +529,7 @@ def visit_sessions(spark: SparkSession, folder: str, run: str | None = None) ->
 def incremental_customer_metrics(spark: SparkSession, folder: str, run: str | None = None) -> DataFrame:
     """Maintains customer_metrics month of arrivals by month; returns the final table."""
     raw = _raw(spark, folder)
-    job = incremental.IncrementalCustomerMetrics(spark, work_folder(spark, "incremental_customer_metrics", run or run_of(folder)), raw.customers)
+    job = incremental.IncrementalCustomerMetrics(spark, work_folder(spark, "customer_totals_by_batch", run or run_of(folder)), raw.customers)
     job.run(raw.sales, incremental.batch_bounds(raw.sales, "month"))
     return job.result()
 

@@ -51,14 +51,18 @@ COPY_CHUNK = 100_000
 def numbered_copies(sales: DataFrame) -> DataFrame:
     """Every line with ``_copy``, its number among the exact copies of that line.
 
-    Lines are counted per distinct row. Lines without copies keep number 1. A
+    Only 8-byte hashes of the lines are counted at first. A line whose hash stands alone has no
+    copy and keeps number 1 where it is. The others are counted per distinct row. A
     line with many copies is expanded in chunks of ``COPY_CHUNK`` numbers that
     are spread over tasks first, so even a line repeated a billion times is
     expanded in parallel.
     """
-    counted = sales.groupBy(*SALES_COLUMNS).agg(F.count(F.lit(1)).alias("_n"))
-    single = counted.where(F.col("_n") == 1).select(*SALES_COLUMNS, F.lit(1).cast("long").alias("_copy"))
-    chunks = counted.where(F.col("_n") > 1).select(
+    hashed = sales.select(*SALES_COLUMNS, F.xxhash64(*SALES_COLUMNS).alias("_hash"))
+    # Written, so that Spark joins the repeated hashes by their real size.
+    repeated = written(hashed.groupBy("_hash").agg(F.count(F.lit(1)).alias("_n")).where("_n > 1").select("_hash"), "repeated_lines")
+    single = hashed.join(repeated, "_hash", "left_anti").select(*SALES_COLUMNS, F.lit(1).cast("long").alias("_copy"))
+    counted = hashed.join(repeated, "_hash", "left_semi").groupBy(*SALES_COLUMNS).agg(F.count(F.lit(1)).alias("_n"))
+    chunks = counted.select(
         *SALES_COLUMNS, "_n",
         F.explode(F.sequence(F.lit(0).cast("long"), F.floor((F.col("_n") - 1) / COPY_CHUNK).cast("long"))).alias("_chunk"),
     )
@@ -79,7 +83,7 @@ def sales_validation(
     (walk-in sale) and a negative quantity (a return) are valid. ``repeated``
     marks every copy of an exactly repeated line but one.
 
-    Copies are counted with a hash aggregate over the whole row and expanded
+    Lines with copies are counted with a hash aggregate over the whole row and expanded
     back to one row per copy (``numbered_copies``); dimension keys are looked up
     in their distinct key sets.
     """

@@ -2,16 +2,17 @@
 
 Batches are consecutive ranges of ``loaded_at``. Exact distinct counts cannot
 be updated from totals alone, so each job keeps, next to its output, the
-per-basket partial aggregates the output is derived from:
+per-basket partial aggregates of every batch. These are append-only: a batch writes
+only the partials of its own lines.
 
-* customer metrics keep one row per (customer, basket) and batch;
-* store-day revenue keeps one row per (store, day, basket) and batch,
-  partitioned by sale month.
+* Customer metrics keep one row per (customer, basket) and batch. A batch adds its
+  sums to the totals. Earlier baskets only tell which of its own are new, so just
+  their keys are read, and only from files whose baskets lie in the batch's range.
+* Store-day revenue keeps one row per (store, day, basket) and batch, partitioned by
+  sale month. The store-days that a batch touches are derived again from the
+  partials of their months, and only their output rows are replaced.
 
-Partials are append-only: a batch writes only the partials of its own lines.
-The keys the batch touches are then re-derived from all their partials (for
-store-days, only the sale months the batch touched are read, by partition
-pruning) and only those keys' output rows are replaced. Every batch is a new
+Every batch is a new
 version with its upper ``loaded_at`` bound recorded in the commit; a batch at
 or below the recorded bound is skipped, so repeating a batch or restarting
 after a stop leaves the same final tables.
@@ -95,6 +96,7 @@ CUSTOMER_BASKETS = T.StructType(
         T.StructField("amount_count", T.LongType()),
         T.StructField("first_date", T.DateType()),
         T.StructField("last_date", T.DateType()),
+        T.StructField("is_new", T.BooleanType()),
     ]
 )
 
@@ -112,15 +114,6 @@ def _customer_basket_partials(lines: DataFrame) -> DataFrame:
     )
 
 
-def _merge_customer_baskets(parts: DataFrame) -> DataFrame:
-    return parts.groupBy("customer_id", "transaction_id").agg(
-        F.sum("amount_sum").cast(_DEC).alias("amount_sum"),
-        F.sum("amount_count").alias("amount_count"),
-        F.min("first_date").alias("first_date"),
-        F.max("last_date").alias("last_date"),
-    )
-
-
 class IncrementalCustomerMetrics(_BatchedJob):
     """The customer_metrics table, kept up to date one batch of arrivals at a time."""
 
@@ -129,8 +122,9 @@ class IncrementalCustomerMetrics(_BatchedJob):
         self.members = current_rows(customers).select("customer_id", *CUSTOMER_METRICS.attributes)
 
     def _totals(self, baskets: DataFrame) -> DataFrame:
+        """What a batch adds to each customer's totals; a basket counts in the batch that brings its first line."""
         return baskets.groupBy("customer_id").agg(
-            F.count(F.lit(1)).alias("total_purchases"),
+            F.count_if("is_new").alias("total_purchases"),
             F.sum("amount_sum").alias("_sum"),
             F.sum("amount_count").alias("_n"),
             F.min("first_date").alias("first_purchase_date"),
@@ -150,13 +144,26 @@ class IncrementalCustomerMetrics(_BatchedJob):
         )
 
     def _merge(self, batch: DataFrame, version: int | None, new_version: int, upper: int) -> None:
-        self.tables.write("partials", new_version, _customer_basket_partials(batch))
-        touched = self.tables.read("partials", new_version, CUSTOMER_BASKETS).select("customer_id").distinct()
-        history = self.tables.read_all("partials", CUSTOMER_BASKETS, new_version)
-        merged = _merge_customer_baskets(history.join(touched, "customer_id", "left_semi"))
-        totals = self._totals(merged)
+        baskets = _customer_basket_partials(batch)
         if version is not None:
-            totals = self.tables.read("totals", version).join(touched, "customer_id", "left_anti").unionByName(totals)
+            first, last = batch.agg(F.min("transaction_id"), F.max("transaction_id")).first()
+            earlier = self.tables.read_all("partials", CUSTOMER_BASKETS, version).where(
+                F.col("is_new") & F.col("transaction_id").between(first, last)
+            )
+            known = earlier.select("customer_id", "transaction_id", F.lit(True).alias("known"))
+            baskets = baskets.join(known, ["customer_id", "transaction_id"], "left")
+        else:
+            baskets = baskets.withColumn("known", F.lit(None).cast("boolean"))
+        is_new = F.col("known").isNull() & F.col("transaction_id").isNotNull()
+        self.tables.write("partials", new_version, baskets.withColumn("is_new", is_new).drop("known"))
+        totals = self._totals(self.tables.read("partials", new_version, CUSTOMER_BASKETS))
+        if version is not None:
+            both = self.tables.read("totals", version).unionByName(totals)
+            totals = both.groupBy("customer_id").agg(
+                *[F.sum(c).alias(c) for c in ("total_purchases", "_sum", "_n")],
+                F.min("first_purchase_date").alias("first_purchase_date"),
+                F.max("last_purchase_date").alias("last_purchase_date"),
+            )
         self.tables.commit(new_version, {"totals": totals}, high_water=upper)
 
     def result(self) -> DataFrame:

@@ -7,6 +7,7 @@ import pytest
 from conftest import assert_same_rows, duckdb_rows
 from retail_marts import jobs
 from retail_marts.operators import quality as Q
+from retail_marts.sources.raw import RawTables
 
 CASES = {
     "sales_dedup": Q.SALES_DEDUP_SQL,
@@ -57,3 +58,9 @@ def test_numbered_copies_in_chunks(spark, monkeypatch):
     copies = sorted(r["_copy"] for r in quality.numbered_copies(df).where("transaction_id = 1").collect())
     assert copies == list(range(1, 26))
     assert [r["_copy"] for r in quality.numbered_copies(df).where("transaction_id = 9").collect()] == [1]
+
+
+def test_lines_without_copies_stay_where_they_are(spark, small_dir):
+    plan = Q.numbered_copies(RawTables(spark, small_dir).sales)._jdf.queryExecution().executedPlan().toString()
+    kept = plan[plan.index("LeftAnti"):]
+    assert "Exchange" not in kept[: kept.index("Scan parquet")]

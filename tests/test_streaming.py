@@ -4,13 +4,14 @@ from __future__ import annotations
 
 import os
 import shutil
+from datetime import date, datetime
 
 import numpy as np
 import pyarrow.parquet as pq
 import pytest
 
 from conftest import assert_same_rows
-from retail_marts import jobs
+from retail_marts import jobs, schemas
 from retail_marts.operators import analytics, metrics, quality, scd2
 from retail_marts.plans import incremental
 from retail_marts.sources.raw import RawTables
@@ -106,6 +107,19 @@ def test_incremental_repeat_and_resume(spark, odd_dir, tmp_path, unit):
     assert_same_rows(cm.result(), metrics.CUSTOMER_METRICS_SQL, odd_dir)
 
 
+def test_baskets_split_over_batches_count_once(spark, tmp_path):
+    """Made-up lines: a basket in three batches, one without a number, one shared by two customers, one late with an old number."""
+    line = lambda day, basket, customer, amount: (basket, customer, 1, 1, date(2024, 1, day), 1, amount, amount, datetime(2024, 1, day, 12))
+    rows = [line(1, 10, 1, 2.0), line(2, 10, 1, 3.0), line(3, 10, 1, None), line(2, None, 1, 1.0), line(3, None, 1, 1.0), line(2, 10, 2, 5.0), line(3, 4, 2, 7.5)]
+    sales = spark.createDataFrame(rows, schemas.SALES_DELIVERED)
+    customers = spark.createDataFrame([(n, f"made-up {n}", True) for n in (1, 2, 3)], "customer_id long, customer_name string, is_current boolean")
+    customers = customers.selectExpr("*", "'' as email", "'' as tier", "date'2023-01-01' as signup_date")
+    job = incremental.IncrementalCustomerMetrics(spark, str(tmp_path / "split"), customers)
+    job.run(sales, incremental.batch_bounds(sales, "day"))
+    got = {r["customer_id"]: (r["total_purchases"], r["lifetime_value"], r["first_purchase_date"]) for r in job.result().collect()}
+    assert got == {1: (1, 7.0, date(2024, 1, 1)), 2: (2, 12.5, date(2024, 1, 2)), 3: (0, 0.0, None)}
+
+
 def test_store_daily_revenue_resumes_after_a_stop(spark, odd_dir, tmp_path):
     pieces = str(tmp_path / "pieces")
     _split(os.path.join(odd_dir, "raw_sales.parquet"), pieces, 6, "loaded_at")
