@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import pytest
 
-from retail_marts import jobs
+from retail_marts import jobs, schemas
+from retail_marts.operators import metrics
 from retail_marts.plans.incremental import MonthlySales, batch_bounds
 
 
@@ -18,3 +19,9 @@ def _plan(df) -> str:
 def test_distinct_counts_make_no_copies_of_the_lines(spark, small_dir, job):
     copies = [line for line in _plan(getattr(jobs, job)(spark, small_dir)).splitlines() if "Expand [" in line]
     assert not [line for line in copies if "transaction_id" in line]
+
+
+def test_metric_views_make_no_copies_of_the_lines(spark):
+    for table, schema in (("stg_sales", schemas.SALES_DELIVERED), ("stg_products", schemas.PRODUCTS)):
+        spark.createDataFrame([], schema).write.mode("overwrite").saveAsTable(f"default.{table}")
+    assert "Expand [" not in _plan(spark.sql(metrics.metric_view_sql(metrics.PRODUCT_METRICS, "default")))
