@@ -262,11 +262,13 @@ class MonthlySales(_BatchedJob):
     A batch writes the months its lines belong to, whole, as a new version. A
     commit lists the version that holds each month, so other months stay where
     they are, and a batch that was stopped leaves the earlier table readable.
+    Lists of months are short and are sent to the lines; a shuffle by month would bring
+    all lines of a month to one task.
     """
 
     def lines(self, version: int) -> DataFrame:
         stored = self.spark.read.schema(MONTHLY_LINES).parquet(os.path.join(self.tables.root, "lines"))
-        return stored.join(self.tables.read("months", version), ["month", "version"])
+        return stored.join(F.broadcast(self.tables.read("months", version)), ["month", "version"])
 
     def _merge(self, batch: DataFrame, version: int | None, new_version: int, upper: int) -> None:
         month = F.coalesce(F.substring(F.col("sale_date").cast("string"), 1, 7), F.lit("none"))
@@ -274,7 +276,7 @@ class MonthlySales(_BatchedJob):
         whole = batch.select(*columns, month.alias("month"))
         months = touched = whole.select("month").distinct().withColumn("version", F.lit(new_version).cast("long"))
         if version is not None:
-            whole = whole.unionByName(self.lines(version).join(touched.select("month"), "month", "left_semi").select(*columns, "month"))
+            whole = whole.unionByName(self.lines(version).join(F.broadcast(touched.select("month")), "month", "left_semi").select(*columns, "month"))
             months = touched.unionByName(self.tables.read("months", version).join(touched, "month", "left_anti"))
         self.tables.write("lines", new_version, whole.hint("rebalance", "month"), partition_by="month")
         self.tables.commit(new_version, {"months": months}, high_water=upper)
