@@ -206,10 +206,12 @@ def demand_forecast_backtest(sales: DataFrame, as_of: dt.date = AS_OF, weeks: in
     store) that sold in the week or its history. A week without sales still has its row.
 
     Both forecasts are a factor times the units b of the history, so the error
-    against the units a follows from the sums of a*a, a*b and b*b.
+    against the units a follows from the sums of a*a, a*b and b*b. The many sums of a pair
+    are taken over its sorted weeks, so a task holds them for one pair at a time.
     """
     units, age = F.col("_units"), F.col("_age")
-    total = lambda first, last: F.coalesce(F.sum(F.when(age.between(first, last), units)), F.lit(0)).cast("double")
+    pair = Window.partitionBy("product_id", "store_id")
+    total = lambda first, last: F.coalesce(F.sum(F.when(age.between(first, last), units)).over(pair), F.lit(0)).cast("double")
     spans = [
         F.struct(
             F.lit(week).alias("_week"), total(week, week).alias("a"),
@@ -217,7 +219,8 @@ def demand_forecast_backtest(sales: DataFrame, as_of: dt.date = AS_OF, weeks: in
         ).alias(f"_w{week}")
         for week in range(weeks)
     ]
-    pairs = weekly_units(sales, as_of, weeks + history).groupBy("product_id", "store_id").agg(*spans)
+    sold = weekly_units(sales, as_of, weeks + history)
+    pairs = sold.select("_age", F.min("_age").over(pair).alias("_latest"), *spans).where("_age = _latest")
     sums = (
         pairs.select(F.inline(F.array(*[f"_w{week}" for week in range(weeks)])))
         .where("a > 0 OR b > 0")

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import re
 
 import pytest
 
@@ -29,6 +30,11 @@ def test_metric_views_make_no_copies_of_the_lines(spark):
     assert "Expand [" not in _plan(spark.sql(metrics.metric_view_sql(metrics.PRODUCT_METRICS, "default")))
 
 
+def test_backtest_holds_the_many_sums_of_one_pair_at_a_time(spark, small_dir):
+    plan = _plan(jobs.demand_forecast_backtest(spark, small_dir))
+    assert not re.search(r"HashAggregate\(keys=\[product_id#\d+L?, store_id#\d+L?\]", plan)
+
+
 def test_stored_lines_are_not_dealt_out_by_month(spark, tmp_path):
     """Spark has no size for the list of months here, and would choose a shuffle by month."""
     moment = dt.datetime(2024, 3, 1)
