@@ -10,6 +10,7 @@ joined to that.
 from __future__ import annotations
 
 from decimal import Decimal
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -290,33 +291,20 @@ FROM d GROUP BY sale_date
 
 
 def column_profile(tables: dict[str, DataFrame]) -> DataFrame:
-    """Per (table, column): rows, NULLs and exact distinct non-NULL values."""
-    parts = []
-    for name, df in tables.items():
-        cols = df.columns
-        stats = df.agg(
-            F.count(F.lit(1)).alias("_rows"),
-            *[F.count(F.col(c)).alias(f"_n{i}") for i, c in enumerate(cols)],
-            *[F.count_distinct(F.col(c)).alias(f"_d{i}") for i, c in enumerate(cols)],
-        )
-        rows = F.array(
-            *[
-                F.struct(
-                    F.lit(c).alias("column_name"),
-                    (F.col("_rows") - F.col(f"_n{i}")).alias("null_count"),
-                    F.col(f"_d{i}").alias("distinct_count"),
-                )
-                for i, c in enumerate(cols)
-            ]
-        )
-        parts.append(
-            stats.select(F.lit(name).alias("table_name"), F.col("_rows").alias("row_count"), F.inline(rows))
-            .select("table_name", "column_name", "row_count", "null_count", "distinct_count")
-        )
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    """Per (table, column): rows, NULLs and exact distinct non-NULL values.
+
+    Each column is read and counted by itself, so a task holds values of one column only.
+    """
+    counts = [
+        df.agg(
+            F.count(F.lit(1)).alias("row_count"),
+            F.count_if(F.col(c).isNull()).alias("null_count"),
+            F.count_distinct(F.col(c)).alias("distinct_count"),
+        ).select(F.lit(name).alias("table_name"), F.lit(c).alias("column_name"), "row_count", "null_count", "distinct_count")
+        for name, df in tables.items()
+        for c in df.columns
+    ]
+    return reduce(DataFrame.unionByName, counts)
 
 
 PROFILED_TABLES = {
