@@ -20,6 +20,7 @@ from __future__ import annotations
 
 import datetime as dt
 from fractions import Fraction
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -222,23 +223,34 @@ def _catalog_lines(sales: DataFrame, products: DataFrame, *cols: str) -> DataFra
     return sales.select("product_id", *cols).join(products.select("product_id", "category"), "product_id")
 
 
+def _by_levels(lines: DataFrame, dims: list[str], levels: list[list[str]], measures: list[Column]) -> DataFrame:
+    """The measures of the lines grouped by the columns of each level, with ``_<column>_rolled`` for those summed over.
+
+    Each level is an aggregate of its own. A ROLLUP or CUBE with a distinct count makes a copy
+    of every line for each level, and a task would hold them all at once.
+    """
+    def one(kept: list[str]) -> DataFrame:
+        rolled = [F.lit(d not in kept).alias(f"_{d}_rolled") for d in dims]
+        totals = lines.groupBy(*kept, *rolled).agg(*measures)
+        return totals.withColumns({d: F.lit(None).cast(lines.schema[d].dataType) for d in dims if d not in kept})
+
+    return reduce(DataFrame.unionByName, map(one, levels))
+
+
 def monthly_category_revenue_rollup(sales: DataFrame, products: DataFrame) -> DataFrame:
     """Revenue, units and baskets by month and category, with month subtotals and a
     grand total (a ROLLUP)."""
     lines = _catalog_lines(sales, products, "sale_date", "amount", "quantity", "transaction_id")
     lines = lines.withColumn("sale_month", month_start("sale_date"))
-    level = (
-        F.when(F.col("_g") == 0, "month_category").when(F.col("_g") == 1, "month").otherwise("total")
-    )
-    return (
-        lines.rollup("sale_month", "category")
-        .agg(
-            money_total("amount").alias("revenue"),
-            F.coalesce(F.sum("quantity"), F.lit(0).cast("long")).alias("units"),
-            F.count_distinct("transaction_id").alias("transactions"),
-            F.grouping_id().alias("_g"),
-        )
-        .select(level.alias("level"), "sale_month", "category", "revenue", "units", "transactions")
+    level = F.when(F.col("_sale_month_rolled"), "total").when(F.col("_category_rolled"), "month").otherwise("month_category")
+    measures = [
+        money_total("amount").alias("revenue"),
+        F.coalesce(F.sum("quantity"), F.lit(0).cast("long")).alias("units"),
+        F.count_distinct("transaction_id").alias("transactions"),
+    ]
+    dims = ["sale_month", "category"]
+    return _by_levels(lines, dims, [dims, dims[:1], []], measures).select(
+        level.alias("level"), "sale_month", "category", "revenue", "units", "transactions"
     )
 
 
