@@ -408,20 +408,16 @@ def store_type_location_cube(sales: DataFrame, stores: DataFrame) -> DataFrame:
     location (a CUBE), including subtotals and the grand total.
 
     Each store has one type and location, so the store counts come from a cube
-    over the stores alone; only revenue and distinct baskets need the cube over
-    baskets, which keeps the expansion of the basket rows to the four grouping
-    sets.
+    over the stores alone; only revenue and distinct baskets need the sales lines.
     """
     attrs = latest_current_attributes(stores, "store_id", ["store_type", "location"], [])
-    baskets = sales.groupBy("store_id", "transaction_id").agg(_cents().alias("_amt"))
-    joined = baskets.join(attrs, "store_id")
+    lines = sales.select("store_id", "transaction_id", "amount").join(attrs, "store_id")
     selling = attrs.join(sales.select("store_id").distinct(), "store_id", "left_semi")
     dims = ["store_type", "location"]
     flags = [(F.grouping("store_type") == 1).alias("type_rolled"), (F.grouping("location") == 1).alias("location_rolled")]
-    money = joined.cube(*dims).agg(
-        _money(_or_zero(F.sum("_amt"))).alias("revenue"),
-        F.count_distinct("transaction_id").alias("transactions"),
-        *flags,
+    measures = [money_total("amount").alias("revenue"), F.count_distinct("transaction_id").alias("transactions")]
+    money = _by_levels(lines, dims, [dims, dims[:1], dims[1:], []], measures).withColumnsRenamed(
+        {"_store_type_rolled": "type_rolled", "_location_rolled": "location_rolled"}
     )
     counted = selling.cube(*dims).agg(
         F.count(F.lit(1)).alias("stores"), *flags

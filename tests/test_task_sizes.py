@@ -17,7 +17,7 @@ def _plan(df) -> str:
 
 
 @pytest.mark.parametrize(
-    "job", ["product_sales", "product_metrics", "column_profile", "monthly_category_revenue_rollup"]
+    "job", ["product_sales", "product_metrics", "column_profile", "monthly_category_revenue_rollup", "store_type_location_cube"]
 )
 def test_distinct_counts_make_no_copies_of_the_lines(spark, small_dir, job):
     copies = [line for line in _plan(getattr(jobs, job)(spark, small_dir)).splitlines() if "Expand [" in line]
