@@ -284,7 +284,8 @@ def whiten(df: DataFrame, whitening: Whitening, vector: str, keys: list[str]) ->
             column = batch.columns[-1]
             there = column.is_valid().to_numpy(zero_copy_only=False)
             out = np.zeros((len(batch), axes.shape[1]))
-            out[there] = (matrix(column.drop_null(), width) - mean) @ axes
+            if out.size:
+                out[there] = (matrix(column.drop_null(), width) - mean) @ axes
             ends = pa.array(np.arange(len(batch) + 1) * axes.shape[1], pa.int32())
             lists = pa.ListArray.from_arrays(ends, pa.array(out.ravel()), mask=pa.array(~there))
             yield pa.RecordBatch.from_arrays([*batch.columns[:-1], lists], [*keys, "whitened"])
