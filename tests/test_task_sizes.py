@@ -9,6 +9,7 @@ import pytest
 
 from retail_marts import jobs, schemas
 from retail_marts.operators import metrics
+from retail_marts.operators.names import similar_names
 from retail_marts.plans.incremental import MonthlySales, batch_bounds
 
 
@@ -35,6 +36,13 @@ def test_backtest_holds_the_many_sums_of_one_pair_at_a_time(spark, small_dir):
     assert not re.search(r"HashAggregate\(keys=\[product_id#\d+L?, store_id#\d+L?\]", plan)
 
 
+def test_forms_of_names_are_not_sent_to_every_task(spark):
+    names = spark.createDataFrame([(1, "ann lee"), (1, "anne lee"), (2, "ann lee")], "day int, name string")
+    found = similar_names(names, "day", "name")
+    assert [tuple(r) for r in found.collect()] == [(1, "ann lee", "anne lee", 1)]
+    assert "BroadcastHashJoin" not in _plan(found)
+
+
 def test_stored_lines_are_not_dealt_out_by_month(spark, tmp_path):
     """Spark has no size for the list of months here, and would choose a shuffle by month."""
     moment = dt.datetime(2024, 3, 1)
