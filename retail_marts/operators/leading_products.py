@@ -2,92 +2,159 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from heapq import heapify, heappop, heapreplace
+
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from retail_marts.session import written
 
-# Candidates of one round, and the most combinations of them that the driver looks at. So many as
-# SURELY_FEW candidates can't have more.
-CANDIDATES = 2000
-COMBINATIONS = 1 << 17
-SURELY_FEW = 17
+# Products whose gains are followed from round to round, and the most combinations of candidates that the
+# driver looks at in a round. So many as SURELY_FEW candidates can't have more.
+CANDIDATES = 200_000
+COMBINATIONS = 1 << 20
+SURELY_FEW = 20
 
 
 def next_products(
-    combinations: list[list[int]], counts: list[int], products: list[int], best_other: tuple[int, int] | None, wanted: int
+    combinations: pa.ListArray, counts: np.ndarray, products: np.ndarray, best_other: tuple[int, int] | None, wanted: int
 ) -> list[tuple[int, int]]:
     """(product, new baskets) of the next products in greedy order, until ``wanted`` baskets are added.
 
-    ``combinations`` lists, by their places in ``products``, which products are in a basket, and ``counts`` how many such
+    ``combinations`` lists which of ``products`` are in a basket, and ``counts`` how many such
     baskets there are. ``best_other`` (negative gain, product) is the best of all other products. Its gain may have
     shrunk since it was counted but can't have grown, so a candidate that is better than it was is best of all.
     """
-    owner = np.repeat(np.arange(len(combinations)), [len(c) for c in combinations])
-    place = np.array([p for c in combinations for p in c], int)
-    left, ids = np.array(counts, np.int64), np.array(products)
-    order = np.argsort(place, kind="stable")
-    ends = np.searchsorted(place[order], np.arange(len(products) + 1))
-    member = np.split(order, ends[1:-1])
-    within = np.searchsorted(owner, np.arange(len(combinations) + 1))
-    gains = np.bincount(place, left[owner], len(products)).astype(np.int64)
+    ids, left = np.sort(products), counts.copy()
+    sizes = combinations.value_lengths().to_numpy(zero_copy_only=False)
+    starts = np.cumsum(sizes) - sizes
+    place = np.searchsorted(ids, combinations.flatten().to_numpy())
+    owner = np.repeat(np.arange(len(sizes)), sizes)
+    holders = owner[np.argsort(place, kind="stable")]
+    ends = np.cumsum(np.bincount(place, minlength=len(ids)))
+    gains = np.zeros(len(ids), np.int64)
+    np.add.at(gains, place, left[owner])
+    # The heap may hold a gain from before it shrank; a product counts as best only with its present one.
+    heap = [(-gain, product, n) for n, (gain, product) in enumerate(zip(gains.tolist(), ids.tolist()))]
+    heapify(heap)
     taken: list[tuple[int, int]] = []
-    while wanted > 0:
-        best = np.flatnonzero(gains == gains.max())
-        best = best[ids[best].argmin()]
-        gain, product = int(gains[best]), int(ids[best])
+    while wanted > 0 and heap:
+        noted, product, n = heap[0]
+        gain = int(gains[n])
+        if -noted != gain:
+            heapreplace(heap, (-gain, product, n))
+            continue
         if gain == 0 or (best_other and best_other < (-gain, product)):
             break
+        heappop(heap)
         taken.append((product, gain))
         wanted -= gain
-        for combination in owner[member[best]]:
-            gains[place[within[combination] : within[combination + 1]]] -= left[combination]
-            left[combination] = 0
+        covered = holders[ends[n - 1] if n else 0 : ends[n]]
+        covered = covered[left[covered] > 0]
+        size = sizes[covered]
+        members = np.arange(size.sum()) + np.repeat(starts[covered] - (np.cumsum(size) - size), size)
+        np.subtract.at(gains, place[members], np.repeat(left[covered], size))
+        left[covered] = 0
     return taken
 
 
+def uncovered(baskets: DataFrame, chosen: np.ndarray, only: np.ndarray | None = None) -> DataFrame:
+    """The baskets without a ``chosen`` product; with ``only``, just these of their products, where there are any."""
+    if only is None and not len(chosen):
+        return baskets
+    chosen, only = np.sort(chosen), None if only is None else np.sort(only)
+
+    def is_in(values: np.ndarray, ordered: np.ndarray) -> np.ndarray:
+        if not len(ordered):
+            return np.zeros(len(values), bool)
+        return ordered[np.minimum(np.searchsorted(ordered, values), len(ordered) - 1)] == values
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            column = batch.column(0)
+            sizes = column.value_lengths().to_numpy(zero_copy_only=False)
+            owner, values = np.repeat(np.arange(len(sizes)), sizes), column.flatten().to_numpy()
+            covered = np.zeros(len(sizes), bool)
+            covered[owner[is_in(values, chosen)]] = True
+            keep = ~covered[owner]
+            if only is not None:
+                keep &= is_in(values, only)
+            sizes = np.bincount(owner[keep], minlength=len(sizes))
+            offsets = np.concatenate([[0], np.cumsum(sizes[sizes > 0])]).astype(np.int32)
+            yield pa.RecordBatch.from_arrays([pa.ListArray.from_arrays(offsets, values[keep])], ["products"])
+
+    return baskets.mapInArrow(run, "products array<long>")
+
+
 def core_assortment(sales: DataFrame, share: float = 0.8) -> DataFrame:
     """The products that, chosen greedily, soonest take part in ``share`` of all baskets.
 
     Next comes always the product in the most baskets without a chosen one, the smaller id if several tie.
-    In each round the gains of all products are counted anew, but only the best are
-    looked at closely: their combinations in baskets tell how each choice lowers the others'
-    gains, and several products can be chosen before the next count.
+    In each round the gains of the leading products are counted anew, and those of all products once few of
+    these still lead. The best are looked at closely: their combinations in baskets tell how each choice lowers the
+    others' gains, and many products can be chosen before the next count. A basket is one row, so that a round
+    shuffles counts and no baskets. Those left are written anew only when they have become half as many.
     """
     spark = sales.sparkSession
-    is_in = sales.select("transaction_id", "product_id").dropna().distinct()
-    uncovered = written(is_in, "core_assortment")
-    baskets = uncovered.select("transaction_id").distinct().count()
+    lines = sales.select("transaction_id", "product_id").dropna()
+    baskets = lines.groupBy("transaction_id").agg(F.array_sort(F.collect_set("product_id")).alias("products"))
+    stored = written(baskets.select("products"), "core_assortment")
+    total = in_store = stored.count()
     # The least whole number of baskets whose share, as a double, is large enough.
-    needed = next((n for n in range(max(0, int(share * baskets) - 1), baskets + 1) if baskets and n / baskets >= share), 0)
+    needed = next((n for n in range(max(0, int(share * total) - 1), total + 1) if total and n / total >= share), 0)
     chosen: list[tuple[int, int]] = []
     covered = 0
+    since_stored = np.array([], np.int64)
+    followed, best_left_out = None, None
+    # How many baskets the candidates of a round may be in, all added up.
+    reach = 4 * COMBINATIONS
     while covered < needed:
-        gains = uncovered.groupBy("product_id").agg(F.count(F.lit(1)).alias("gain"))
-        best = [(-r["gain"], r["product_id"]) for r in gains.orderBy(F.desc("gain"), "product_id").limit(CANDIDATES + 1).collect()]
-        size = min(CANDIDATES, len(best))
+        sold = uncovered(stored, since_stored, followed).select(F.explode("products").alias("product_id"))
+        gains = sold.groupBy("product_id").agg(F.count(F.lit(1)).alias("gain"))
+        best = gains.orderBy(F.desc("gain"), "product_id").limit(CANDIDATES + 1).toArrow()
+        products, gain = best["product_id"].to_numpy(), best["gain"].to_numpy()
+        if followed is None:
+            best_left_out = (-int(gain[-1]), int(products[-1])) if len(products) > CANDIDATES else None
+            products, gain = products[:CANDIDATES], gain[:CANDIDATES]
+            followed, leading = products, len(products)
+        else:
+            leading = int((gain > -best_left_out[0]).sum()) if best_left_out else len(products)
+            if best_left_out and 4 * leading < len(followed):
+                followed = None
+                continue
+        held = np.cumsum(gain)
         while True:
-            places = spark.createDataFrame([(p, n) for n, (_, p) in enumerate(best[:size])], "product_id long, place int")
-            held = uncovered.join(F.broadcast(places), "product_id").groupBy("transaction_id")
-            combinations = held.agg(F.array_sort(F.collect_list("place")).alias("places")).groupBy("places").agg(F.count(F.lit(1)).alias("baskets"))
-            rows = combinations.limit(COMBINATIONS + 1).collect()
+            size = min(leading, max(SURELY_FEW, int(np.searchsorted(held, reach))))
+            combinations = uncovered(stored, since_stored, products[:size]).groupBy("products").agg(F.count(F.lit(1)).alias("baskets"))
+            rows = combinations.limit(COMBINATIONS + 1).toArrow().combine_chunks()
             if len(rows) <= COMBINATIONS:
                 break
-            size = max(SURELY_FEW, size // 4)
-        other = best[size] if size < len(best) else None
-        taken = next_products([r["places"] for r in rows], [r["baskets"] for r in rows], [p for _, p in best[:size]], other, needed - covered)
+            reach = int(held[size - 1]) // 2
+        # Combinations grow faster than the baskets they are in, about as pairs do.
+        reach = int(held[size - 1] * (0.7 * COMBINATIONS / len(rows)) ** 0.5)
+        others = [(-int(gain[size]), int(products[size]))] if size < len(products) else []
+        other = min(others + [best_left_out] if best_left_out else others, default=None)
+        lists = rows["products"].combine_chunks()
+        taken = next_products(lists, rows["baskets"].to_numpy(), products[:size], other, needed - covered)
         chosen += taken
         covered += sum(gain for _, gain in taken)
-        if covered < needed:
-            done = spark.createDataFrame([(p,) for p, _ in taken], "product_id long")
-            finished = uncovered.join(F.broadcast(done), "product_id", "left_semi").select("transaction_id")
-            uncovered = written(uncovered.join(finished, "transaction_id", "left_anti"), "core_assortment")
-    upto = np.cumsum([gain for _, gain in chosen]).tolist()
-    rows = [(n + 1, product, gain, total, total / baskets) for n, ((product, gain), total) in enumerate(zip(chosen, upto))]
-    return spark.createDataFrame(
-        rows, "position long, product_id long, new_baskets long, covered_baskets long, covered_share double"
-    )
+        since_stored = np.concatenate([since_stored, np.array([p for p, _ in taken], np.int64)])
+        if covered < needed and 2 * (total - covered) <= in_store:
+            stored = written(uncovered(stored, since_stored), "core_assortment")
+            in_store, since_stored = total - covered, np.array([], np.int64)
+    ids, new = np.array(chosen, np.int64).reshape(-1, 2).T
+    upto = np.cumsum(new)
+    columns = {
+        "position": np.arange(1, len(ids) + 1),
+        "product_id": ids,
+        "new_baskets": new,
+        "covered_baskets": upto,
+        "covered_share": upto / max(1, total),
+    }
+    return spark.createDataFrame(pa.table(columns))
 
 
 def product_influence(sales: DataFrame, follow: float = 0.85, error: float = 1e-7) -> DataFrame:

@@ -39,6 +39,25 @@ def test_assortment_equals_plain_greedy_cover(spark, monkeypatch, candidates):
     assert got == plain_cover(rows, 0.8) and len(got) > 10
 
 
+def test_baskets_are_not_written_in_every_round(spark, monkeypatch):
+    """Made-up baskets; however many rounds there are, all that is written is less than twice the baskets."""
+    monkeypatch.setattr(leading_products, "CANDIDATES", 5)
+    rows_written = []
+
+    def written(df, job):
+        kept = df.localCheckpoint()
+        rows_written.append(kept.count())
+        return kept
+
+    monkeypatch.setattr(leading_products, "written", written)
+    rng = random.Random(3)
+    rows = [(basket, product) for basket in range(300) for product in {int(50 * rng.random() ** 2) for _ in range(2)}]
+    df = spark.createDataFrame(rows, "transaction_id long, product_id long")
+    got = [tuple(r) for r in leading_products.core_assortment(df, 0.9).orderBy("position").collect()]
+    assert got == plain_cover(rows, 0.9)
+    assert sum(rows_written) < 2 * 300
+
+
 def test_no_baskets(spark):
     df = spark.createDataFrame([(1, None)], "transaction_id long, product_id long")
     assert leading_products.core_assortment(df).count() == 0
