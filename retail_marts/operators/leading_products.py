@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
-from heapq import heapify, heappop, heapreplace
 
 import numpy as np
 import pyarrow as pa
@@ -37,19 +36,12 @@ def next_products(
     ends = np.cumsum(np.bincount(place, minlength=len(ids)))
     gains = np.zeros(len(ids), np.int64)
     np.add.at(gains, place, left[owner])
-    # The heap may hold a gain from before it shrank; a product counts as best only with its present one.
-    heap = [(-gain, product, n) for n, (gain, product) in enumerate(zip(gains.tolist(), ids.tolist()))]
-    heapify(heap)
     taken: list[tuple[int, int]] = []
-    while wanted > 0 and heap:
-        noted, product, n = heap[0]
-        gain = int(gains[n])
-        if -noted != gain:
-            heapreplace(heap, (-gain, product, n))
-            continue
+    while wanted > 0:
+        n = int(gains.argmax())  # the first of several, which has the smallest id
+        gain, product = int(gains[n]), int(ids[n])
         if gain == 0 or (best_other and best_other < (-gain, product)):
             break
-        heappop(heap)
         taken.append((product, gain))
         wanted -= gain
         covered = holders[ends[n - 1] if n else 0 : ends[n]]
