incremental_customer_metrics: read the lines of waiting batches once

Symptom: Each batch of arrivals read the sales table twice and the basket keys of all batches before it, so reads grew with the number of batches times the table.
Evidence: On 464,687 lines in 16 monthly batches the job read 11,442,871 rows, shuffled 43 MB and took 1749 CPU seconds a GB; its plans had 81 exchanges.
Fix: One pass sums the baskets of all waiting batches and stores them by batch, marked where a basket comes first. Batches are then added one by one as before. Batch bounds take one read instead of two, and new baskets join the totals in one aggregation.
Effect: at 1 GB of input CPU 920 -> 562 s, shuffle 5.09 -> 3.33 GB, spill 0.00 -> 0.00 GB, read 5.77 -> 2.19 GB, longest task 3 -> 6 s, peak JVM execution memory of a task 235 -> 369 MB; at 6 GB of input CPU 3325 -> 1876 s, shuffle 30.49 -> 21.02 GB, spill 0.00 -> 0.00 GB, read 33.60 -> 13.43 GB, longest task 5 -> 6 s, peak JVM execution memory of a task 572 -> 336 MB; with hot keys, at 1 GB of input CPU 1016 -> 587 s, shuffle 5.28 -> 3.54 GB, spill 0.00 -> 0.00 GB, read 6.14 -> 2.20 GB, longest task 3 -> 7 s, peak JVM execution memory of a task 252 -> 369 MB.

@@ -8,6 +8,7 @@ only the partials of its own lines.
 * Customer metrics keep one row per (customer, basket) and batch. A batch adds its
   sums to the totals. Earlier baskets only tell which of its own are new, so just
   their keys are read, and only from files whose baskets lie in the batch's range.
+  Where several batches wait, one pass over the lines sums the baskets of them all.
 * Store-day revenue keeps one row per (store, day, basket) and batch, partitioned by
   sale month. The store-days that a batch touches are derived again from the
   partials of their months, and only their output rows are replaced.
@@ -21,8 +22,9 @@ after a stop leaves the same final tables.
 from __future__ import annotations
 
 import os
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -42,11 +44,23 @@ def batch_bounds(sales: DataFrame, unit: str = "month") -> list[int]:
     batches that together cover the table, one per calendar ``unit`` (day or
     month) with arrivals. Only the bounds reach the driver: one value per batch."""
     start = F.unix_micros(F.date_trunc(unit, F.col("loaded_at")))
-    starts = [r[0] for r in sales.select(start.alias("_s")).distinct().orderBy("_s").collect()]
-    if not starts:
+    units = sales.groupBy(start.alias("start")).agg(F.max(F.unix_micros("loaded_at")).alias("last")).orderBy("start").collect()
+    if not units:
         return []
-    last = sales.agg(F.max(F.unix_micros("loaded_at"))).first()[0]
-    return starts[1:] + [last + 1]
+    return [r["start"] for r in units[1:]] + [units[-1]["last"] + 1]
+
+
+def _moment(micros: int) -> Column:
+    return F.timestamp_micros(F.lit(micros))
+
+
+def _arrived(sales: DataFrame, lower: int, upper: int) -> DataFrame:
+    """Lines loaded from ``lower`` (all earlier ones if negative) to before ``upper``.
+
+    Bounds as timestamps reach the Parquet scan, which can skip other lines.
+    """
+    lines = sales.where(F.col("loaded_at") < _moment(upper))
+    return lines.where(F.col("loaded_at") >= _moment(lower)) if lower >= 0 else lines
 
 
 class _BatchedJob:
@@ -72,13 +86,8 @@ class _BatchedJob:
         version, lower = self.high_water()
         if upper <= lower:
             return False
-        # Bounds as timestamps reach the Parquet scan, so a batch reads its own lines only.
-        loaded, moment = F.col("loaded_at"), lambda micros: F.timestamp_micros(F.lit(micros))
-        batch = sales.where(loaded < moment(upper))
-        if lower >= 0:
-            batch = batch.where(loaded >= moment(lower))
         new_version = 0 if version is None else version + 1
-        self._merge(batch, version, new_version, upper)
+        self._merge(_arrived(sales, lower, upper), version, new_version, upper)
         self._state = (new_version, upper)
         return True
 
@@ -101,10 +110,16 @@ CUSTOMER_BASKETS = T.StructType(
 )
 
 
-def _customer_basket_partials(lines: DataFrame) -> DataFrame:
+# Baskets of several batches: the upper bound of each one's batch, and whether it is the first of them with this basket.
+WAITING_BASKETS = T.StructType(
+    [*CUSTOMER_BASKETS.fields[:-1], T.StructField("is_first", T.BooleanType()), T.StructField("batch", T.LongType())]
+)
+
+
+def _customer_basket_partials(lines: DataFrame, *by: str) -> DataFrame:
     return (
         lines.where(F.col("customer_id").isNotNull())
-        .groupBy("customer_id", "transaction_id")
+        .groupBy("customer_id", "transaction_id", *by)
         .agg(
             cents_sum("amount").alias("amount_sum"),
             F.count("amount").alias("amount_count"),
@@ -121,14 +136,20 @@ class IncrementalCustomerMetrics(_BatchedJob):
         super().__init__(spark, root)
         self.members = current_rows(customers).select("customer_id", *CUSTOMER_METRICS.attributes)
 
-    def _totals(self, baskets: DataFrame) -> DataFrame:
-        """What a batch adds to each customer's totals; a basket counts in the batch that brings its first line."""
-        return baskets.groupBy("customer_id").agg(
-            F.count_if("is_new").alias("total_purchases"),
-            F.sum("amount_sum").alias("_sum"),
-            F.sum("amount_count").alias("_n"),
-            F.min("first_date").alias("first_purchase_date"),
-            F.max("last_date").alias("last_purchase_date"),
+    def _totals(self, baskets: DataFrame, before: DataFrame | None = None) -> DataFrame:
+        """Each customer's totals with a batch added to those before it; a basket counts in the batch that brings its first line."""
+        added = baskets.select(
+            "customer_id",
+            F.col("is_new").cast("long").alias("total_purchases"),
+            F.col("amount_sum").alias("_sum"),
+            F.col("amount_count").alias("_n"),
+            F.col("first_date").alias("first_purchase_date"),
+            F.col("last_date").alias("last_purchase_date"),
+        )
+        return (added if before is None else before.unionByName(added)).groupBy("customer_id").agg(
+            *[F.sum(c).alias(c) for c in ("total_purchases", "_sum", "_n")],
+            F.min("first_purchase_date").alias("first_purchase_date"),
+            F.max("last_purchase_date").alias("last_purchase_date"),
         )
 
     def _metrics_for(self, totals: DataFrame) -> DataFrame:
@@ -143,27 +164,55 @@ class IncrementalCustomerMetrics(_BatchedJob):
             F.coalesce(F.try_divide(value, F.col("_n").cast("double")), F.lit(0.0)).alias("avg_purchase_amount"),
         )
 
+    def run(self, sales: DataFrame, bounds: list[int]) -> None:
+        """Apply every batch whose upper bound is above the recorded one, in order.
+
+        Files may hold lines of many batches, so the lines of several batches are read
+        once and their baskets stored by batch.
+        """
+        self._state = None
+        stored, lower = self.high_water()
+        bounds = sorted({upper for upper in bounds if upper > lower})
+        if len(bounds) < 2:
+            super().run(sales, bounds)
+            return
+        waiting = self._waiting_baskets(sales, lower, bounds, 0 if stored is None else stored + 1)
+        for upper in bounds:
+            version, _ = self.high_water()
+            new_version = 0 if version is None else version + 1
+            batch = waiting.where(F.col("batch") == upper)
+            baskets = self._mark_new(batch, batch, stored).withColumn("is_new", F.col("is_new") & F.col("is_first"))
+            self._add(baskets.drop("is_first", "batch"), version, new_version, upper)
+            self._state = (new_version, upper)
+
+    def _waiting_baskets(self, sales: DataFrame, lower: int, bounds: list[int], new_version: int) -> DataFrame:
+        loaded, (first, *others) = F.col("loaded_at"), bounds
+        batch = reduce(lambda c, upper: c.when(loaded < _moment(upper), upper), others, F.when(loaded < _moment(first), first))
+        baskets = _customer_basket_partials(_arrived(sales, lower, bounds[-1]).withColumn("batch", batch), "batch")
+        first_batch = F.min("batch").over(Window.partitionBy("customer_id", "transaction_id"))
+        baskets = baskets.withColumn("is_first", F.col("batch") == first_batch)
+        self.tables.write("waiting", new_version, baskets.hint("rebalance", "batch"), partition_by="batch")
+        return self.tables.read("waiting", new_version, WAITING_BASKETS)
+
+    def _mark_new(self, baskets: DataFrame, batch: DataFrame, version: int | None) -> DataFrame:
+        """Baskets of a batch with ``is_new``: no batch up to ``version`` has brought a line of it."""
+        numbered = F.col("transaction_id").isNotNull()
+        if version is None:
+            return baskets.withColumn("is_new", numbered)
+        first, last = batch.agg(F.min("transaction_id"), F.max("transaction_id")).first()
+        earlier = self.tables.read_all("partials", CUSTOMER_BASKETS, version).where(
+            F.col("is_new") & F.col("transaction_id").between(first, last)
+        )
+        known = earlier.select("customer_id", "transaction_id", F.lit(True).alias("known"))
+        return baskets.join(known, ["customer_id", "transaction_id"], "left").withColumn("is_new", F.col("known").isNull() & numbered).drop("known")
+
     def _merge(self, batch: DataFrame, version: int | None, new_version: int, upper: int) -> None:
-        baskets = _customer_basket_partials(batch)
-        if version is not None:
-            first, last = batch.agg(F.min("transaction_id"), F.max("transaction_id")).first()
-            earlier = self.tables.read_all("partials", CUSTOMER_BASKETS, version).where(
-                F.col("is_new") & F.col("transaction_id").between(first, last)
-            )
-            known = earlier.select("customer_id", "transaction_id", F.lit(True).alias("known"))
-            baskets = baskets.join(known, ["customer_id", "transaction_id"], "left")
-        else:
-            baskets = baskets.withColumn("known", F.lit(None).cast("boolean"))
-        is_new = F.col("known").isNull() & F.col("transaction_id").isNotNull()
-        self.tables.write("partials", new_version, baskets.withColumn("is_new", is_new).drop("known"))
-        totals = self._totals(self.tables.read("partials", new_version, CUSTOMER_BASKETS))
-        if version is not None:
-            both = self.tables.read("totals", version).unionByName(totals)
-            totals = both.groupBy("customer_id").agg(
-                *[F.sum(c).alias(c) for c in ("total_purchases", "_sum", "_n")],
-                F.min("first_purchase_date").alias("first_purchase_date"),
-                F.max("last_purchase_date").alias("last_purchase_date"),
-            )
+        self._add(self._mark_new(_customer_basket_partials(batch), batch, version), version, new_version, upper)
+
+    def _add(self, baskets: DataFrame, version: int | None, new_version: int, upper: int) -> None:
+        self.tables.write("partials", new_version, baskets)
+        before = None if version is None else self.tables.read("totals", version)
+        totals = self._totals(self.tables.read("partials", new_version, CUSTOMER_BASKETS), before)
         self.tables.commit(new_version, {"totals": totals}, high_water=upper)
 
     def result(self) -> DataFrame:

@@ -27,6 +27,18 @@ def _split(src: str, dest: str, parts: int, order: str) -> None:
         pq.write_table(table.slice(i * step, step), os.path.join(dest, f"part-{i:03d}.parquet"))
 
 
+def _counted(df):
+    """The same rows, and an accumulator of how many were read from them so far."""
+    read = df.sparkSession.sparkContext.accumulator(0)
+
+    def count(batches):
+        for batch in batches:
+            read.add(batch.num_rows)
+            yield batch
+
+    return df.mapInArrow(count, df.schema), read
+
+
 def test_jobs_match_reference(spark, small_dir):
     assert_same_rows(jobs.streaming_sales_ingest(spark, small_dir), quality.SALES_DEDUP_SQL, small_dir)
     assert_same_rows(
@@ -107,7 +119,22 @@ def test_incremental_repeat_and_resume(spark, odd_dir, tmp_path, unit):
     assert_same_rows(cm.result(), metrics.CUSTOMER_METRICS_SQL, odd_dir)
 
 
-def test_baskets_split_over_batches_count_once(spark, tmp_path):
+def test_lines_of_waiting_batches_are_read_once(spark, odd_dir, tmp_path):
+    raw = RawTables(spark, odd_dir)
+    lines = raw.sales.count()
+    sales, read = _counted(raw.sales)
+    bounds = incremental.batch_bounds(sales)
+    assert read.value == lines
+    for due in (bounds[: len(bounds) // 2], bounds):
+        sales, read = _counted(raw.sales)
+        job = incremental.IncrementalCustomerMetrics(spark, str(tmp_path / "waiting"), raw.customers)
+        job.run(sales, due)
+        assert read.value == lines
+    assert_same_rows(job.result(), metrics.CUSTOMER_METRICS_SQL, odd_dir)
+
+
+@pytest.mark.parametrize("runs", [(3,), (1, 3), (2, 3), (1, 2, 3)])
+def test_baskets_split_over_batches_count_once(spark, tmp_path, runs):
     """Made-up lines: a basket in three batches, one without a number, one shared by two customers, one late with an old number."""
     line = lambda day, basket, customer, amount: (basket, customer, 1, 1, date(2024, 1, day), 1, amount, amount, datetime(2024, 1, day, 12))
     rows = [line(1, 10, 1, 2.0), line(2, 10, 1, 3.0), line(3, 10, 1, None), line(2, None, 1, 1.0), line(3, None, 1, 1.0), line(2, 10, 2, 5.0), line(3, 4, 2, 7.5)]
@@ -115,7 +142,8 @@ def test_baskets_split_over_batches_count_once(spark, tmp_path):
     customers = spark.createDataFrame([(n, f"made-up {n}", True) for n in (1, 2, 3)], "customer_id long, customer_name string, is_current boolean")
     customers = customers.selectExpr("*", "'' as email", "'' as tier", "date'2023-01-01' as signup_date")
     job = incremental.IncrementalCustomerMetrics(spark, str(tmp_path / "split"), customers)
-    job.run(sales, incremental.batch_bounds(sales, "day"))
+    for due in runs:
+        job.run(sales, incremental.batch_bounds(sales, "day")[:due])
     got = {r["customer_id"]: (r["total_purchases"], r["lifetime_value"], r["first_purchase_date"]) for r in job.result().collect()}
     assert got == {1: (1, 7.0, date(2024, 1, 1)), 2: (2, 12.5, date(2024, 1, 2)), 3: (0, 0.0, None)}
 
