@@ -54,13 +54,14 @@ def append_new_rows(batch: DataFrame, batch_id: int, arrived: str, schema: T.Str
     """Append the rows of a batch that the table doesn't hold yet, each once, to its folder for the batch.
 
     Equal rows have the same time in column ``arrived``, so only the UTC days
-    of the batch are compared, whatever the session's time zone.
+    of the batch are compared, whatever the session's time zone. The first batch
+    has nothing to be compared with, so its days are not looked up.
     """
     columns = batch.columns
     rows = batch.select("*", F.coalesce(utc_day(arrived), F.lit(dt.date(1970, 1, 1))).alias("arrival_day"))
-    days = [r[0] for r in rows.select("arrival_day").distinct().collect()]
     marked = rows.withColumn("_known", F.lit(False))
     if batch_id > 0:
+        days = [r[0] for r in rows.select("arrival_day").distinct().collect()]
         earlier = batch.sparkSession.read.schema(schema).parquet(table_path).where(
             (F.col("batch") < batch_id) & F.col("arrival_day").isin(days)
         )

@@ -75,6 +75,19 @@ def test_ingest_survives_restart_in_small_batches(spark, odd_dir, tmp_path):
     assert out.exceptAll(raw.distinct()).count() == 0
 
 
+def test_first_batch_of_the_ingest_is_read_once(spark, tmp_path):
+    """Made-up lines: one delivered twice, one without any value, one that comes again in the second batch."""
+    line = lambda n: (n, 1, 1, 1, date(2024, 1, n), 1, 2.0, 2.0, datetime(2024, 1, n, 12))
+    nothing, table = (None,) * 9, str(tmp_path / "clean")
+    batch, read = _counted(spark.createDataFrame([line(1), line(1), line(2), nothing], schemas.SALES_DELIVERED))
+    sales_stream.append_new_rows(batch, 0, "loaded_at", sales_stream.CLEAN_SALES, table)
+    assert read.value == 4
+    again = spark.createDataFrame([line(2), line(3), nothing], schemas.SALES_DELIVERED)
+    sales_stream.append_new_rows(again, 1, "loaded_at", sales_stream.CLEAN_SALES, table)
+    got = [tuple(r) for r in sales_stream.read_clean_sales(spark, table).collect()]
+    assert sorted(got, key=str) == sorted([line(1), line(2), line(3), nothing], key=str)
+
+
 def test_store_daily_revenue_in_small_batches(spark, odd_dir, tmp_path):
     landing = str(tmp_path / "landing")
     _split(os.path.join(odd_dir, "raw_sales.parquet"), landing, 5, "loaded_at")
